@@ -169,14 +169,16 @@ def enrich(orders: DataFrame, inventory: DataFrame, products: DataFrame,
 
 
 def enriched_current(zone: RawZone, inventory_rule: str = "date", two_keys: bool = False,
-                     columns=None) -> DataFrame:
+                     columns=None, order_lines: DataFrame | None = None) -> DataFrame:
     """Current order lines with latest inventory and deduplicated masters attached.
 
     ``columns`` are the order line columns to keep (default: those the row
     metrics need); pass ``zone.order_lines.columns`` for all of them.
+    ``order_lines`` replaces the zone's order lines (e.g. a landing-time slice).
     """
     columns = CURRENT_VERSION_COLUMNS if columns is None else columns
-    current = (current_versions_two_keys if two_keys else current_versions)(zone.order_lines, columns)
+    lines = zone.order_lines if order_lines is None else order_lines
+    current = (current_versions_two_keys if two_keys else current_versions)(lines, columns)
     return enrich(current, inventory_latest(zone.inventory, inventory_rule),
                   product_latest_by_eol(zone.products), supplier_dedup(zone.suppliers),
                   customer_dedup(zone.customers))
@@ -210,8 +212,8 @@ def with_kpis(enriched: DataFrame) -> DataFrame:
     })
 
 
-def order_kpis_frame(zone: RawZone) -> DataFrame:
-    return with_kpis(enriched_current(zone))
+def order_kpis_frame(zone: RawZone, order_lines: DataFrame | None = None) -> DataFrame:
+    return with_kpis(enriched_current(zone, order_lines=order_lines))
 
 
 # ------------------------------------------------------------ query functions

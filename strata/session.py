@@ -46,6 +46,7 @@ def build_session(app_name: str = "strata", master: str | None = None,
         builder = builder.master(master)
     conf = recommended_conf()
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
