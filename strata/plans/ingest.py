@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators import drift as D
+from strata.sources import json_payloads as J
+
 from strata.sources import csv_text as C
 from strata.sources.tables import RawZone
 
@@ -29,3 +32,54 @@ def csv_type_inference(spark: SparkSession, base: str) -> DataFrame:
 def csv_cast_loss(spark: SparkSession, base: str) -> DataFrame:
     recs, heads = C.accepted_uploads(RawZone(spark, base).csv_uploads)
     return C.cast_loss(recs, heads, C.infer_types(recs, heads))
+
+
+# ---------------------------------------------------------------- API payloads
+
+
+
+def json_records_extract(spark: SparkSession, base: str) -> DataFrame:
+    return J.extract_records(RawZone(spark, base).api_payloads).select(
+        "payload_id", "record_index", "record")
+
+
+def _api_records(spark: SparkSession, base: str) -> DataFrame:
+    return J.extract_records(RawZone(spark, base).api_payloads).withColumn("endpoint", J.endpoint_base())
+
+
+def json_column_infer(spark: SparkSession, base: str) -> DataFrame:
+    return J.infer_columns(_api_records(spark, base), ["endpoint"])
+
+
+def payload_batch_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Schema drift between monthly batches of API records per endpoint."""
+    recs = _api_records(spark, base).withColumn("month", F.trunc(F.col("fetched_at").cast("date"), "month"))
+    cols = J.infer_columns(recs, ["endpoint", "month"])
+    batches = cols.select("endpoint", "month").distinct()
+    w = Window.partitionBy("endpoint").orderBy("month")
+    pairs = batches.select("endpoint", "month", F.lag("month").over(w).alias("prev_month")) \
+        .filter(F.col("prev_month").isNotNull())
+    listing = cols.select("endpoint", "month", F.lit("").alias("table_key"), "column_name", "data_type")
+    new = listing.join(pairs.select("endpoint", "month"), ["endpoint", "month"])
+    old = (listing.join(pairs.select("endpoint", F.col("prev_month").alias("month"), F.col("month").alias("_new")),
+                        ["endpoint", "month"])
+           .select("endpoint", F.col("_new").alias("month"), "table_key", "column_name", "data_type"))
+    return D.compare_listings(old, new, ["endpoint", "month"]).select(
+        "endpoint", "month", "change", "column_name", "old_type", "new_type")
+
+
+# Fixed target schema of the orders endpoint, by normalised key.
+ORDERS_ENDPOINT = "https://orders.market-gw.example/v1/orders/recent"
+ORDERS_TARGET = [("ID", "NUMBER"), ("REFERENCE", "VARCHAR"), ("QUANTITY", "NUMBER"), ("AMOUNT", "FLOAT"),
+                 ("STATUS", "VARCHAR"), ("UPDATED", "VARCHAR"), ("PRIORITY", "BOOLEAN")]
+
+
+def reconcile_records(records: DataFrame, target: list[tuple[str, str]]) -> DataFrame:
+    """Align records to a fixed target schema: absent keys NULL, retyped values cast or NULL, others dropped."""
+    cols = [J.typed(J.value_of(F.col("record"), name), t).alias(name.lower()) for name, t in target]
+    return records.select("payload_id", "record_index", *cols)
+
+
+def payload_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    recs = _api_records(spark, base).filter(F.col("endpoint") == ORDERS_ENDPOINT)
+    return reconcile_records(recs, ORDERS_TARGET)
