@@ -95,6 +95,11 @@ def base_type(rule: Column) -> Column:
     return F.split(rule, " ", 2)[0]
 
 
+def base_type_of(rule: str) -> str:
+    """Plain-Python form of ``base_type``."""
+    return rule.split(" ", 1)[0]
+
+
 def fits_rule(value: Column, rule: Column) -> Column:
     """Whether a trimmed non-blank value fits an already chosen rule (VARCHAR always fits)."""
     expr = F.when(rule == "VARCHAR", F.lit(True))

@@ -42,6 +42,11 @@ def mode_summary(kpis: DataFrame) -> DataFrame:
         F.avg(F.col("otif_flag").cast("double")).alias("otif_rate"))
 
 
+def mode_summary_query(spark: SparkSession, base: str) -> DataFrame:
+    """The mode summary as computed, without writing a target."""
+    return mode_summary(T.order_kpis_frame(RawZone(spark, base)))
+
+
 def supplier_product_mode_summary(spark: SparkSession, base: str) -> DataFrame:
     summary = mode_summary(T.order_kpis_frame(RawZone(spark, base)))
     wh = Warehouse(spark)
@@ -181,3 +186,30 @@ def kpi_sales_by_region(spark: SparkSession, base: str) -> DataFrame:
     write_or_merge(wh, wh.name("br", "kpi_sales_by_region"), out, ["region"], null_safe=True,
                    types=REGION_TYPES)
     return out
+
+
+# --------------------------------------------------------- customer dimension
+
+CUSTOMER_DIM_UPDATES = ["customer_name", "region", "customer_type"]
+
+
+def customer_dim_source(zone: RawZone) -> DataFrame:
+    return T.customer_dedup(zone.customers).select(
+        F.col("customerid").alias("customer_id"), "customer_name", "region", "customer_type")
+
+
+def customer_dim_upsert(spark: SparkSession, base: str, runs: int = 2) -> DataFrame:
+    """Staging upsert of the customer dimension, run ``runs`` times; the dimension afterwards.
+
+    The target is created like the source when absent (empty on the first
+    run); known ids get name, region and type from the source, new ids are
+    inserted, ids only in the target stay.
+    """
+    source = customer_dim_source(RawZone(spark, base))
+    wh = Warehouse(spark)
+    table = wh.name("stg", "customer_dim")
+    wh.create_like(table, source.schema)
+    for _ in range(runs):
+        merged = merge_upsert(wh.read(table), source, ["customer_id"], update_cols=CUSTOMER_DIM_UPDATES)
+        wh.replace(table, merged)
+    return wh.read(table)

@@ -76,8 +76,8 @@ ORDERS_TARGET = [("ID", "NUMBER"), ("REFERENCE", "VARCHAR"), ("QUANTITY", "NUMBE
 
 def reconcile_records(records: DataFrame, target: list[tuple[str, str]]) -> DataFrame:
     """Align records to a fixed target schema: absent keys NULL, retyped values cast or NULL, others dropped."""
-    cols = [J.typed(J.value_of(F.col("record"), name), t).alias(name.lower()) for name, t in target]
-    return records.select("payload_id", "record_index", *cols)
+    cols = [J.typed(J.value_of(name), t).alias(name.lower()) for name, t in target]
+    return J.with_members(records).select("payload_id", "record_index", *cols)
 
 
 def payload_reconcile(spark: SparkSession, base: str) -> DataFrame:

@@ -135,11 +135,16 @@ def I_strip(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def value_of(record: Column, name: str) -> Column:
-    """Value text of the last key of ``record`` whose normalised name is ``name``."""
-    keys = F.json_object_keys(record)
-    key = F.try_element_at(F.filter(keys, lambda k: normalize_identifier(k) == F.lit(name)), F.lit(-1))
-    return F.from_json(record, MAP_OF_TEXT)[key]
+def with_members(records: DataFrame, record: str = "record") -> DataFrame:
+    """Parse each record once: ``_keys`` (text order) and ``_members`` (key -> value text)."""
+    return records.withColumns({"_keys": F.json_object_keys(record),
+                                "_members": F.from_json(record, MAP_OF_TEXT)})
+
+
+def value_of(name: str) -> Column:
+    """Value text of the last key whose normalised name is ``name`` (after ``with_members``)."""
+    key = F.try_element_at(F.filter("_keys", lambda k: normalize_identifier(k) == F.lit(name)), F.lit(-1))
+    return F.col("_members")[key]
 
 
 def typed(value: Column, data_type: str) -> Column:
