@@ -70,7 +70,8 @@ def rule_tests(v: Column) -> dict[str, Column]:
     return tests
 
 
-RULES = list(rule_tests(F.lit("")).keys())
+RULES = (["BOOLEAN", "NUMBER", "FLOAT"] + [f"DATE {name}" for name, _, _ in DATE_LAYOUTS]
+         + [f"TIMESTAMP_NTZ {name}" for name, _, _ in TIMESTAMP_LAYOUTS])
 
 
 def flag_name(rule: str) -> str:

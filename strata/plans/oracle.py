@@ -25,6 +25,13 @@ PARSED_LINES = f"""parsed AS (
                     {_date('actual_delivery_date')} AS actual_delivery_date)
   FROM order_lines)"""
 
+# Remaining ties of the first version rule, in the order the Spark operator uses.
+CURRENT_TIES = """customerid ASC NULLS FIRST, expected_delivery_date ASC NULLS FIRST,
+             actual_delivery_date ASC NULLS FIRST, sales_quantity ASC NULLS FIRST,
+             accurate_order ASC NULLS FIRST, return_flag ASC NULLS FIRST, on_time_delivery ASC NULLS FIRST,
+             mode_of_shipping ASC NULLS FIRST, shipping_cost ASC NULLS FIRST,
+             customer_segment ASC NULLS FIRST"""
+
 CURRENT = f"""{PARSED_LINES},
 cur AS (
   SELECT sales_order_no, productid, supplierid, customerid, order_date, expected_delivery_date,
@@ -33,11 +40,7 @@ cur AS (
   FROM parsed
   QUALIFY row_number() OVER (PARTITION BY sales_order_no, productid, supplierid
     ORDER BY order_date DESC NULLS LAST, loaded_at DESC NULLS LAST, final_price DESC NULLS LAST,
-             customerid ASC NULLS FIRST, expected_delivery_date ASC NULLS FIRST,
-             actual_delivery_date ASC NULLS FIRST, sales_quantity ASC NULLS FIRST,
-             accurate_order ASC NULLS FIRST, return_flag ASC NULLS FIRST, on_time_delivery ASC NULLS FIRST,
-             mode_of_shipping ASC NULLS FIRST, shipping_cost ASC NULLS FIRST,
-             customer_segment ASC NULLS FIRST) = 1)"""
+             {CURRENT_TIES}) = 1)"""
 
 DIMENSIONS = f"""inv AS (
   SELECT product_id, supplier_id, inventory_units, in_out_stock, no_of_days_out_of_stock,
@@ -135,7 +138,10 @@ ORDER_LATEST_TWO_KEYS = f"""WITH {PARSED_LINES}
 SELECT {GRAIN}, order_date, actual_delivery_date, sales_quantity, loaded_at FROM parsed
 QUALIFY row_number() OVER (PARTITION BY {GRAIN}
   ORDER BY order_date DESC NULLS LAST, actual_delivery_date DESC NULLS LAST, loaded_at DESC NULLS LAST,
-           sales_quantity ASC NULLS FIRST) = 1"""
+           customerid ASC NULLS FIRST, expected_delivery_date ASC NULLS FIRST, sales_quantity ASC NULLS FIRST,
+           accurate_order ASC NULLS FIRST, return_flag ASC NULLS FIRST, on_time_delivery ASC NULLS FIRST,
+           mode_of_shipping ASC NULLS FIRST, shipping_cost ASC NULLS FIRST, final_price ASC NULLS FIRST,
+           customer_segment ASC NULLS FIRST) = 1"""
 
 INVENTORY_LATEST = f"WITH {DIMENSIONS}\nSELECT * FROM inv"
 PRODUCT_LATEST_BY_EOL = f"WITH {DIMENSIONS}\nSELECT * FROM prod"
@@ -367,7 +373,7 @@ r AS (SELECT n.*, l.seq, l.is_latest,
       FROM norm n JOIN listings l USING (database_name, snapshot_id))
 SELECT database_name, upper(table_key) AS table_name, column_name, min(taken_at) AS first_seen,
        max(taken_at) AS last_seen, count(*) AS listings,
-       count_if(prev_seq = seq - 1 AND prev_type <> data_type) AS type_changes, bool_or(is_latest) AS current
+       count(*) FILTER (WHERE prev_seq = seq - 1 AND prev_type <> data_type) AS type_changes, bool_or(is_latest) AS current
 FROM r GROUP BY database_name, table_key, column_name"""
 
 # ------------------------------------------------------------------ merges
@@ -378,7 +384,7 @@ _VERSIONS = "sales_order_no, productid, supplierid, order_date, sales_quantity,
 def _current_of(where: str) -> str:
     return (f"SELECT {_VERSIONS} FROM parsed WHERE {where} QUALIFY row_number() OVER (PARTITION BY {GRAIN} "
             f"ORDER BY order_date DESC NULLS LAST, loaded_at DESC NULLS LAST, final_price DESC NULLS LAST, "
-            f"sales_quantity ASC NULLS FIRST) = 1")
+            f"{CURRENT_TIES}) = 1")
 
 
 MERGE_UPSERT_FACT = f"""WITH {PARSED_LINES},
@@ -392,7 +398,7 @@ BATCH_REPLAY_MERGE = f"""WITH {PARSED_LINES},
 b AS (SELECT *, loaded_at::DATE AS batch_day FROM parsed
       QUALIFY row_number() OVER (PARTITION BY {GRAIN}, loaded_at::DATE
         ORDER BY order_date DESC NULLS LAST, loaded_at DESC NULLS LAST, final_price DESC NULLS LAST,
-                 sales_quantity ASC NULLS FIRST) = 1)
+                 {CURRENT_TIES}) = 1)
 SELECT {_VERSIONS} FROM b WHERE sales_order_no IS NULL OR productid IS NULL OR supplierid IS NULL
 UNION ALL
 SELECT {_VERSIONS} FROM b WHERE sales_order_no IS NOT NULL AND productid IS NOT NULL AND supplierid IS NOT NULL

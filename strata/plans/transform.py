@@ -36,14 +36,16 @@ def parse_order_dates(order_lines: DataFrame) -> DataFrame:
 
 
 def _needed(order_lines: DataFrame, columns, order_cols) -> DataFrame:
-    """Project to the columns a caller keeps before ranking.
+    """Project and order the columns before ranking.
 
-    Tie-breakers then range over those columns only, so the scan stays pruned,
-    and rows that remain tied are identical in the output.
+    Remaining ties of a version rule are broken by the other columns in a
+    fixed order -- the standard order line columns first, then any others the
+    caller keeps -- so every query picks the same current row for a grain,
+    whatever it projects.  Projecting first keeps the scan pruned.
     """
-    if columns is None:
-        return order_lines
-    keep = list(dict.fromkeys(list(ORDER_GRAIN) + list(order_cols) + list(columns)))
+    wanted = order_lines.columns if columns is None else list(columns)
+    standard = [c for c in CURRENT_VERSION_COLUMNS if c in order_lines.columns]
+    keep = list(dict.fromkeys(list(ORDER_GRAIN) + list(order_cols) + standard + wanted))
     return order_lines.select(*keep)
 
 
@@ -53,22 +55,24 @@ def current_versions(order_lines: DataFrame, columns=None) -> DataFrame:
     ``columns`` limits the output (and the scan) to what the caller needs.
     """
     parsed = parse_order_dates(_needed(order_lines, columns, ["order_date", "loaded_at", "final_price"]))
-    return latest_by_key(
+    out = latest_by_key(
         parsed, ORDER_GRAIN,
         [F.col("order_date").desc_nulls_last(), F.col("loaded_at").desc_nulls_last(),
          F.col("final_price").desc_nulls_last()],
         ["order_date", "loaded_at", "final_price"])
+    return out.select(*(order_lines.columns if columns is None else columns))
 
 
 def current_versions_two_keys(order_lines: DataFrame, columns=None) -> DataFrame:
     """Second version rule: latest order date, then latest actual delivery date, then landing time."""
     parsed = parse_order_dates(
         _needed(order_lines, columns, ["order_date", "actual_delivery_date", "loaded_at"]))
-    return latest_by_key(
+    out = latest_by_key(
         parsed, ORDER_GRAIN,
         [F.col("order_date").desc_nulls_last(), F.col("actual_delivery_date").desc_nulls_last(),
          F.col("loaded_at").desc_nulls_last()],
         ["order_date", "actual_delivery_date", "loaded_at"])
+    return out.select(*(order_lines.columns if columns is None else columns))
 
 
 # ----------------------------------------------------------------- dimensions
