@@ -71,13 +71,14 @@ def header_check(uploads: DataFrame, recs: DataFrame | None = None) -> DataFrame
     """Accept or reject each upload, first failing rule wins.
 
     not_csv, empty, no_header, blank_header, duplicate_columns (detail: the
-    duplicated normalised names, sorted, comma-joined), no_rows.
+    header names that normalise alike, sorted, comma-joined), no_rows.
     """
     recs = records(uploads) if recs is None else recs
     heads = header_fields(recs)
-    per_name = heads.groupBy("upload_id", "column_name").agg(F.count(F.lit(1)).alias("n"))
+    per_name = heads.groupBy("upload_id", "column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_list("header").alias("headers"))
     dups = (per_name.filter(F.col("n") > 1).groupBy("upload_id")
-            .agg(F.array_join(F.array_sort(F.collect_list("column_name")), ",").alias("dup_detail")))
+            .agg(F.array_join(F.array_sort(F.flatten(F.collect_list("headers"))), ",").alias("dup_detail")))
     blank = heads.groupBy("upload_id").agg(
         F.bool_or(strip_value(F.col("header")) == "").alias("has_blank"))
     counts = recs.groupBy("upload_id").agg(

@@ -25,28 +25,35 @@ from strata.functions.dates import parse_date
 from strata.operators.dedup import latest_by_key
 from strata.operators.merge import key_condition, merge_upsert
 from strata.operators.warehouse import Warehouse
-from strata.plans.transform import parse_order_dates
+from strata.plans.transform import CURRENT_VERSION_COLUMNS, current_versions
+
+VERSION_ORDER = ["order_date", "loaded_at", "final_price"]
 from strata.sources.tables import ORDER_GRAIN
 
 FACT_COLUMNS = [*ORDER_GRAIN, "order_date", "sales_quantity", "final_price", "loaded_at"]
-VERSION_ORDER = ["order_date", "loaded_at", "final_price"]
 
 
 def _best(df: DataFrame) -> DataFrame:
-    return latest_by_key(df, ORDER_GRAIN, [F.col(c).desc_nulls_last() for c in VERSION_ORDER], VERSION_ORDER)
+    """Current version per grain, with the same rule and tie order as the batch view."""
+    return current_versions(df, CURRENT_VERSION_COLUMNS)
 
 
 def upsert_current(wh: Warehouse, table: str, batch: DataFrame) -> None:
-    """Merge one batch of landed order lines into the current-version fact."""
-    incoming = _best(parse_order_dates(batch.select(*[c for c in batch.columns if c in
-                                                      [*FACT_COLUMNS]])).select(*FACT_COLUMNS))
+    """Merge one batch of landed order lines into the current-version fact.
+
+    The fact keeps the standard order line columns (dates as landed text is
+    not needed: it stores the parsed dates) so a re-ranking sees the same
+    columns as the batch view.
+    """
+    incoming = _best(batch.select(*CURRENT_VERSION_COLUMNS))
     if not wh.exists(table):
         wh.create(table, incoming)
         return
     fact = wh.read(table)
     keys = incoming.select(*ORDER_GRAIN)
     touched = fact.join(keys, key_condition(fact, keys, ORDER_GRAIN, True), "left_semi")
-    winners = _best(touched.unionByName(incoming))
+    winners = latest_by_key(touched.unionByName(incoming), ORDER_GRAIN,
+                            [F.col(c).desc_nulls_last() for c in VERSION_ORDER], VERSION_ORDER)
     wh.replace(table, merge_upsert(fact, winners, ORDER_GRAIN, null_safe=True, check_unique=False))
 
 
