@@ -16,30 +16,28 @@ from pyspark.sql import functions as F
 # Order-date layouts, tried in this order: day-first, ISO with two-digit parts,
 # then ISO with one- or two-digit parts optionally followed by a time that is
 # dropped.
-DMY = r"^(\d{2})-(\d{2})-(\d{4})$"
-YMD = r"^(\d{4})-(\d{2})-(\d{2})$"
+DMY = r"^\d{2}-\d{2}-\d{4}$"
+YMD = r"^\d{4}-\d{2}-\d{2}$"
 _TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d(?:\.\d{1,9})?)?"
-YMD_LOOSE_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: " + _TIME + r")?$"
+# Group 1 is the date part; the optional time is matched and dropped.
+YMD_LOOSE_TIME = r"^(\d{4}-\d{1,2}-\d{1,2})(?: " + _TIME + r")?$"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _ymd(s: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    """A date from regex groups; NULL when the text does not match or the day is impossible."""
-    parts = F.concat_ws("-", F.regexp_extract(s, pattern, y), F.regexp_extract(s, pattern, m),
-                        F.regexp_extract(s, pattern, d))
-    return F.when(s.rlike(pattern), F.try_to_date(parts, "y-M-d"))
-
-
 def parse_date(c) -> Column:
-    """dd-MM-yyyy, then yyyy-MM-dd, then yyyy-M-d with an optional time (dropped)."""
+    """dd-MM-yyyy, then yyyy-MM-dd, then yyyy-M-d with an optional time (dropped).
+
+    The regex guards make the fit whole-value; the strict date parser rejects
+    impossible days.  ``coalesce`` stops at the first layout that parses.
+    """
     s = _col(c)
     return F.coalesce(
-        _ymd(s, DMY, 3, 2, 1),
-        _ymd(s, YMD, 1, 2, 3),
-        _ymd(s, YMD_LOOSE_TIME, 1, 2, 3),
+        F.when(s.rlike(DMY), F.try_to_date(s, "dd-MM-yyyy")),
+        F.when(s.rlike(YMD), F.try_to_date(s, "yyyy-MM-dd")),
+        F.try_to_date(F.regexp_extract(s, YMD_LOOSE_TIME, 1), "yyyy-M-d"),
     )
 
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,14 +107,19 @@ def write_or_merge(warehouse, table: str, df: DataFrame, keys: Sequence[str],
     Running it twice with the same input leaves the table unchanged.
     ``create=False`` is the existing-target mode: the table must exist.
     """
-    source = conform(df, types or {})
-    if not warehouse.exists(table):
-        if not create:
-            raise ValueError(f"target table {table} does not exist")
-        assert_unique_keys(source, keys, null_safe)
-        warehouse.create(table, source)
-        return warehouse.read(table)
-    target = warehouse.read(table)
-    merged = merge_upsert(target, source, keys, update_cols, null_safe)
-    warehouse.replace(table, merged)
+    # The source feeds the key check and the write: computed once, kept on
+    # executors (memory, spilling to disk) for the two uses, then released.
+    source = conform(df, types or {}).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not warehouse.exists(table):
+            if not create:
+                raise ValueError(f"target table {table} does not exist")
+            assert_unique_keys(source, keys, null_safe)
+            warehouse.create(table, source)
+        else:
+            target = warehouse.read(table)
+            merged = merge_upsert(target, source, keys, update_cols, null_safe)
+            warehouse.replace(table, merged)
+    finally:
+        source.unpersist()
     return warehouse.read(table)
