@@ -32,6 +32,25 @@ CURRENT_TIES = """customerid ASC NULLS FIRST, expected_delivery_date ASC NULLS F
              mode_of_shipping ASC NULLS FIRST, shipping_cost ASC NULLS FIRST,
              customer_segment ASC NULLS FIRST"""
 
+def _current(where: str = "TRUE", two_keys: bool = False) -> str:
+    """Parsed order lines and their current versions (``cur``), optionally over a slice."""
+    if two_keys:
+        order = ("order_date DESC NULLS LAST, actual_delivery_date DESC NULLS LAST, loaded_at DESC NULLS LAST, "
+                 "customerid ASC NULLS FIRST, expected_delivery_date ASC NULLS FIRST, sales_quantity ASC NULLS FIRST, "
+                 "accurate_order ASC NULLS FIRST, return_flag ASC NULLS FIRST, on_time_delivery ASC NULLS FIRST, "
+                 "mode_of_shipping ASC NULLS FIRST, shipping_cost ASC NULLS FIRST, final_price ASC NULLS FIRST, "
+                 "customer_segment ASC NULLS FIRST")
+    else:
+        order = f"order_date DESC NULLS LAST, loaded_at DESC NULLS LAST, final_price DESC NULLS LAST, {CURRENT_TIES}"
+    return f"""{PARSED_LINES},
+cur AS (
+  SELECT sales_order_no, productid, supplierid, customerid, order_date, expected_delivery_date,
+         actual_delivery_date, sales_quantity, accurate_order, return_flag, on_time_delivery,
+         mode_of_shipping, shipping_cost, final_price, customer_segment, loaded_at
+  FROM parsed WHERE {where}
+  QUALIFY row_number() OVER (PARTITION BY sales_order_no, productid, supplierid ORDER BY {order}) = 1)"""
+
+
 CURRENT = f"""{PARSED_LINES},
 cur AS (
   SELECT sales_order_no, productid, supplierid, customerid, order_date, expected_delivery_date,
@@ -75,8 +94,12 @@ cust AS (
     ORDER BY customer_name ASC NULLS LAST, customer_city ASC NULLS FIRST, customer_state ASC NULLS FIRST,
              customer_country ASC NULLS FIRST, region ASC NULLS FIRST, customer_type ASC NULLS FIRST) = 1)"""
 
-ENRICHED = f"""WITH {CURRENT},
-{DIMENSIONS},
+def _enriched(current: str) -> str:
+    return ENRICHED_TEMPLATE.replace("@CURRENT@", current)
+
+
+ENRICHED_TEMPLATE = """WITH @CURRENT@,
+""" + DIMENSIONS + """,
 enr AS (
   SELECT c.*, inv.inventory_units, inv.no_of_days_out_of_stock, inv.inventory_service_costs,
          inv.storage_cost, inv.in_out_stock, inv.inventory_update_date,
@@ -127,6 +150,9 @@ kpis AS (
          COALESCE(sales_quantity, 0) * sf_constant AS carbon_constant_zero
   FROM kpi)"""
 
+ENRICHED = _enriched(CURRENT)
+
+
 GRAIN = "sales_order_no, productid, supplierid"
 
 PARSE_ORDER_DATES = f"""WITH {PARSED_LINES}
@@ -432,6 +458,106 @@ RAW_TABLE_NAMING = """SELECT upload_id, file_name,
 FROM csv_uploads WHERE lower(file_name) LIKE '%.csv'"""
 
 
+# ---------------------------------------------------------------- business
+
+SALES_ENRICHED_RECENT = f"""WITH {CURRENT},
+{DIMENSIONS}
+SELECT c.sales_order_no, c.productid, c.supplierid, c.customerid, cust.region, p.category, s.supplier_name,
+       c.order_date, c.sales_quantity AS quantity, c.final_price AS price,
+       c.sales_quantity * c.final_price AS sales_amount
+FROM cur c JOIN cust ON c.customerid = cust.customerid JOIN prod p ON c.productid = p.product_id
+JOIN sup s ON p.supplier_id = s.supplier_id
+WHERE c.order_date >= DATE '2025-10-31'"""
+
+KPI_SALES_BY_REGION = f"""WITH s AS ({SALES_ENRICHED_RECENT})
+SELECT region, sum(sales_amount) AS total_sales,
+       CASE WHEN sum(sales_amount) > 20000 THEN 1 ELSE 0 END AS sales_flag
+FROM s GROUP BY region"""
+
+
+def _mode_summary(enriched: str) -> str:
+    return f"""{enriched}
+SELECT supplierid, supplier_name, productid, product_name, mode_of_shipping,
+       sum(COALESCE(sales_quantity, 0))::BIGINT AS total_sales_quantity,
+       avg(landed_cost_per_unit) AS avg_landed_cost_per_unit, avg(last_mile_efficiency) AS avg_last_mile_efficiency,
+       avg(stockout_risk_score) AS avg_stockout_risk_score,
+       avg(order_to_cash_cycle_days) AS avg_order_to_cash_cycle_days,
+       sum(COALESCE(carbon_footprint_est, 0))::DOUBLE AS total_carbon_footprint_est, avg(otif_flag) AS otif_rate
+FROM kpis GROUP BY ALL"""
+
+
+SUPPLIER_PRODUCT_MODE_SUMMARY = _mode_summary(ENRICHED)
+
+MERGE_NULL_MODE_KEY = f"""WITH t AS (SELECT supplierid, productid, mode_of_shipping, total_sales_quantity, otif_rate
+           FROM ({_mode_summary(_enriched(_current("loaded_at < TIMESTAMP '2025-01-01 00:00:00'")))})),
+s AS (SELECT supplierid, productid, mode_of_shipping, total_sales_quantity, otif_rate
+      FROM ({SUPPLIER_PRODUCT_MODE_SUMMARY}))
+SELECT * FROM s
+UNION ALL
+SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.supplierid = t.supplierid AND s.productid = t.productid
+  AND s.mode_of_shipping IS NOT DISTINCT FROM t.mode_of_shipping)"""
+
+SUPPLIER_PRODUCT_METRICS_AVG = f"""{ENRICHED}
+SELECT supplierid, productid, sum(sales_quantity)::BIGINT AS total_sales_quantity,
+       avg(inventory_units) AS avg_inventory_units, avg(landed_cost_per_unit) AS avg_landed_cost_per_unit,
+       avg(otif_flag) AS avg_otif_rate, avg(last_mile_efficiency) AS avg_last_mile_efficiency,
+       avg(carbon_fallback_zero) AS avg_carbon_footprint_est, avg(stockout_risk_score) AS avg_stockout_risk_score,
+       avg(order_to_cash_cycle_days) AS avg_order_to_cash_cycle_days,
+       avg(carrier_lead_time_variance) AS avg_carrier_lead_time_variance,
+       CASE WHEN sum(sales_quantity) <> 0 THEN sum(return_indicator)::DOUBLE / sum(sales_quantity) END
+         AS return_to_sales_ratio,
+       avg(gmroi) AS avg_gmroi
+FROM kpis GROUP BY ALL"""
+
+SUPPLIER_PRODUCT_METRICS_TOTALS = f"""{_enriched(_current(two_keys=True))}
+SELECT supplierid, productid, sum(sales_quantity)::BIGINT AS total_sales_quantity,
+       avg(otif_flag) AS average_otif_rate, avg(landed_cost_per_unit) AS avg_landed_cost_per_unit,
+       avg(order_to_cash_cycle_days) AS avg_order_to_cash_cycle_days,
+       sum(carbon_constant_zero) AS total_carbon_footprint, sum(shipping_cost) AS total_shipping_cost,
+       sum(stockout_risk_null) AS total_stockout_risk_score, avg(gmroi) AS avg_gmroi
+FROM kpis GROUP BY ALL"""
+
+CUSTOMER_DIM_UPSERT = f"""WITH {DIMENSIONS}
+SELECT customerid AS customer_id, customer_name, region, customer_type FROM cust"""
+
+FACT_FINAL_DEDUP = f"""WITH {PARSED_LINES},
+{DIMENSIONS}
+SELECT o.sales_order_no, o.productid, o.supplierid, o.order_date, o.final_price, o.loaded_at
+FROM parsed o LEFT JOIN inv ON o.productid = inv.product_id AND o.supplierid = inv.supplier_id
+QUALIFY row_number() OVER (PARTITION BY o.sales_order_no, o.productid, o.supplierid
+  ORDER BY o.order_date DESC NULLS LAST, inv.inventory_update_date DESC NULLS LAST,
+           o.final_price DESC NULLS LAST, o.loaded_at DESC NULLS LAST) = 1"""
+
+
+def _timestamp(c: str, layouts) -> str:
+    """A timestamp text by the first fitting layout (same layouts as the Spark parser)."""
+    forms = {
+        "dd-MM-yyyy HH:mm:ss": (r"\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}", ["%d-%m-%Y %H:%M:%S"]),
+        "yyyy-MM-dd HH:mm:ss": (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", ["%Y-%m-%d %H:%M:%S"]),
+        "yyyy-MM-dd": (r"\d{4}-\d{2}-\d{2}", ["%Y-%m-%d"]),
+        "dd-MM-yyyy": (r"\d{2}-\d{2}-\d{4}", ["%d-%m-%Y"]),
+        "iso": (r"\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{1,2}(:\d{1,2}(\.\d{1,6})?)?)?",
+                ["%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M", "%Y-%m-%d"]),
+    }
+    parts = []
+    for name in layouts:
+        pattern, fmts = forms[name]
+        tries = ", ".join(f"try_strptime({c}, '{f}')" for f in fmts)
+        parts.append(f"CASE WHEN regexp_full_match({c}, '{pattern}') THEN COALESCE({tries}) END")
+    return "COALESCE(" + ", ".join(parts) + ")"
+
+
+INVENTORY_TS_ISO_FIRST = f"""SELECT product_id, supplier_id, inventory_update_date,
+  {_timestamp('inventory_update_date', ['yyyy-MM-dd HH:mm:ss', 'yyyy-MM-dd', 'dd-MM-yyyy', 'iso'])}
+    AS inventory_update_ts
+FROM inventory_snapshots"""
+
+INVENTORY_TS_DMY_FIRST = f"""SELECT product_id, supplier_id, inventory_update_date,
+  {_timestamp('inventory_update_date', ['dd-MM-yyyy HH:mm:ss', 'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-dd', 'iso'])}
+    AS inventory_update_ts
+FROM inventory_snapshots"""
+
+
 def oracle_queries() -> dict[str, str]:
     return {
         "parse_order_dates": PARSE_ORDER_DATES,
@@ -476,4 +602,14 @@ def oracle_queries() -> dict[str, str]:
         "orders_incremental_stage": ORDERS_INCREMENTAL_STAGE,
         "incremental_mark_replay": INCREMENTAL_MARK_REPLAY,
         "raw_table_naming": RAW_TABLE_NAMING,
+        "sales_enriched_recent": SALES_ENRICHED_RECENT,
+        "kpi_sales_by_region": KPI_SALES_BY_REGION,
+        "supplier_product_mode_summary": SUPPLIER_PRODUCT_MODE_SUMMARY,
+        "merge_null_mode_key": MERGE_NULL_MODE_KEY,
+        "supplier_product_metrics_avg": SUPPLIER_PRODUCT_METRICS_AVG,
+        "supplier_product_metrics_totals": SUPPLIER_PRODUCT_METRICS_TOTALS,
+        "customer_dim_upsert": CUSTOMER_DIM_UPSERT,
+        "fact_final_dedup": FACT_FINAL_DEDUP,
+        "inventory_ts_iso_first": INVENTORY_TS_ISO_FIRST,
+        "inventory_ts_dmy_first": INVENTORY_TS_DMY_FIRST,
     }

@@ -63,7 +63,7 @@ def norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, date):
@@ -72,7 +72,25 @@ def norm_value(v):
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, str(type(v).__name__), v) for v in row)
+    """Sort by exact values, floats rounded so that summation-order noise does not reorder rows."""
+    return tuple((0, "") if v is None else
+                 (1, "float", float(f"{v:.6g}")) if isinstance(v, float) else (1, str(type(v).__name__), v)
+                 for v in row)
+
+
+def _same(x, y) -> bool:
+    if len(x) != len(y):
+        return False
+    for a, b in zip(x, y):
+        if isinstance(a, float) and isinstance(b, float):
+            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+            if not math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif a != b:
+            return False
+    return True
 
 
 def normalize_rows(rows):
@@ -82,5 +100,5 @@ def normalize_rows(rows):
 def assert_same_rows(spark_rows, duck_rows, name=""):
     a, b = normalize_rows(spark_rows), normalize_rows(duck_rows)
     assert len(a) == len(b), f"{name}: {len(a)} rows from Spark, {len(b)} from the reference SQL"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
     assert not diffs, f"{name}: {len(diffs)} rows differ, first: {diffs[:3]}"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import facts, ingest, quality, reports, schema, staging, transform
+from strata.plans import business, facts, ingest, quality, reports, schema, staging, transform
 from strata.plans.oracle import oracle_queries
 from tests.conftest import assert_same_rows, duck
 
@@ -49,6 +49,16 @@ QUERIES = {
     "orders_incremental_stage": staging.orders_incremental_stage,
     "incremental_mark_replay": staging.incremental_mark_replay,
     "raw_table_naming": ingest.raw_table_naming,
+    "sales_enriched_recent": business.sales_enriched_recent,
+    "kpi_sales_by_region": business.kpi_sales_by_region,
+    "supplier_product_mode_summary": business.supplier_product_mode_summary,
+    "merge_null_mode_key": business.merge_null_mode_key,
+    "supplier_product_metrics_avg": business.supplier_product_metrics_avg,
+    "supplier_product_metrics_totals": business.supplier_product_metrics_totals,
+    "customer_dim_upsert": business.customer_dim_upsert,
+    "fact_final_dedup": transform.fact_final_dedup,
+    "inventory_ts_iso_first": transform.inventory_ts_iso_first,
+    "inventory_ts_dmy_first": transform.inventory_ts_dmy_first,
 }
 
 
