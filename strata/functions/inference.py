@@ -24,36 +24,43 @@ TRUE_WORDS = ["true", "1", "yes", "y"]
 INTEGER = r"^[+-]?\d+$"
 DECIMAL = r"(?i)^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)$"
 
-# Date layouts in the order they are tried; each: (name, regex, groups y, m, d).
+# Date layouts in the order they are tried: (name, full-match regex, positions
+# of year, month, day among the value's digit runs).
 DATE_LAYOUTS = [
-    ("yyyy-M-d", r"^(\d{4})-(\d{1,2})-(\d{1,2})$", (1, 2, 3)),
-    ("d-M-yyyy", r"^(\d{1,2})-(\d{1,2})-(\d{4})$", (3, 2, 1)),
-    ("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 1, 2)),
-    ("yyyy/M/d", r"^(\d{4})/(\d{1,2})/(\d{1,2})$", (1, 2, 3)),
+    ("yyyy-M-d", r"^\d{4}-\d{1,2}-\d{1,2}$", (0, 1, 2)),
+    ("d-M-yyyy", r"^\d{1,2}-\d{1,2}-\d{4}$", (2, 1, 0)),
+    ("M/d/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$", (2, 0, 1)),
+    ("yyyy/M/d", r"^\d{4}/\d{1,2}/\d{1,2}$", (0, 1, 2)),
 ]
-# Timestamp layouts in the order they are tried; groups y, m, d, H, M, S.
+# Timestamp layouts in the order they are tried; positions of y, m, d, H, M, S.
 TIMESTAMP_LAYOUTS = [
-    ("yyyy-M-d H:m:s", r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$", (1, 2, 3, 4, 5, 6)),
-    ("yyyy-M-d H:m:s.f", r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\.\d{1,6}$",
-     (1, 2, 3, 4, 5, 6)),
-    ("d-M-yyyy H:m:s", r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$", (3, 2, 1, 4, 5, 6)),
+    ("yyyy-M-d H:m:s", r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$", (0, 1, 2, 3, 4, 5)),
+    ("yyyy-M-d H:m:s.f", r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6}$", (0, 1, 2, 3, 4, 5)),
+    ("d-M-yyyy H:m:s", r"^\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2}:\d{1,2}$", (2, 1, 0, 3, 4, 5)),
 ]
 
 
-def _group(v: Column, pattern: str, g: int) -> Column:
-    return F.regexp_extract(v, pattern, g).try_cast("int")
+def _digits(v: Column) -> Column:
+    """The runs of digits of a value whose layout already matched."""
+    return F.split(v, r"[-/ :.]")
 
 
-def fits_date(v: Column, pattern: str, groups) -> Column:
-    y, m, d = (_group(v, pattern, g) for g in groups)
+def _part(parts: Column, i: int) -> Column:
+    return F.try_element_at(parts, F.lit(i + 1)).try_cast("int")
+
+
+def fits_date(v: Column, pattern: str, positions) -> Column:
+    parts = _digits(v)
+    y, m, d = (_part(parts, i) for i in positions)
     ok = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)).isNotNull()
-    return v.rlike(pattern) & F.coalesce(ok, F.lit(False))
+    return F.when(v.rlike(pattern), F.coalesce(ok, F.lit(False))).otherwise(F.lit(False))
 
 
-def fits_timestamp(v: Column, pattern: str, groups) -> Column:
-    y, m, d, hh, mi, ss = (_group(v, pattern, g) for g in groups)
-    ok = (F.try_make_timestamp_ntz(y, m, d, hh, mi, ss).isNotNull() & (hh < 24) & (mi < 60) & (ss < 60))
-    return v.rlike(pattern) & F.coalesce(ok, F.lit(False))
+def fits_timestamp(v: Column, pattern: str, positions) -> Column:
+    parts = _digits(v)
+    y, m, d, hh, mi, ss = (_part(parts, i) for i in positions)
+    ok = F.try_make_timestamp_ntz(y, m, d, hh, mi, ss).isNotNull() & (hh < 24) & (mi < 60) & (ss < 60)
+    return F.when(v.rlike(pattern), F.coalesce(ok, F.lit(False))).otherwise(F.lit(False))
 
 
 def rule_tests(v: Column) -> dict[str, Column]:
@@ -122,14 +129,16 @@ def cast_by_rule(value: Column, rule: str) -> Column:
         out = F.when(value.rlike(DECIMAL), value.try_cast("double"))
     elif t == "DATE":
         name = rule.split(" ", 1)[1]
-        _, pattern, groups = next(x for x in DATE_LAYOUTS if x[0] == name)
-        y, m, d = (_group(value, pattern, g) for g in groups)
-        out = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date")
-        out = F.when(value.rlike(pattern), out)
+        _, pattern, pos = next(x for x in DATE_LAYOUTS if x[0] == name)
+        parts = _digits(value)
+        y, m, d = (_part(parts, i) for i in pos)
+        out = F.when(value.rlike(pattern),
+                     F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date"))
     elif t == "TIMESTAMP_NTZ":
         name = rule.split(" ", 1)[1]
-        _, pattern, groups = next(x for x in TIMESTAMP_LAYOUTS if x[0] == name)
-        y, m, d, hh, mi, _s = (_group(value, pattern, g) for g in groups)
+        _, pattern, pos = next(x for x in TIMESTAMP_LAYOUTS if x[0] == name)
+        parts = _digits(value)
+        y, m, d, hh, mi, _s = (_part(parts, i) for i in pos)
         secs = F.regexp_extract(value, r"(\d{1,2}(?:\.\d{1,6})?)$", 1).try_cast("decimal(8,6)")
         out = F.when(value.rlike(pattern) & (secs < 60), F.try_make_timestamp_ntz(y, m, d, hh, mi, secs))
     else:

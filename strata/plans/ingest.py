@@ -25,13 +25,15 @@ def raw_table_naming(spark: SparkSession, base: str) -> DataFrame:
 
 
 def csv_type_inference(spark: SparkSession, base: str) -> DataFrame:
-    recs, heads = C.accepted_uploads(RawZone(spark, base).csv_uploads)
-    return C.infer_types(recs, heads).select("upload_id", "position", "column_name", "data_type")
+    """Column types of every accepted upload from its first 200 data records."""
+    prof = C.column_profile(C.accepted_records(RawZone(spark, base).csv_uploads))
+    return prof.select("upload_id", "position", "column_name", "data_type")
 
 
 def csv_cast_loss(spark: SparkSession, base: str) -> DataFrame:
-    recs, heads = C.accepted_uploads(RawZone(spark, base).csv_uploads)
-    return C.cast_loss(recs, heads, C.infer_types(recs, heads))
+    """Non-blank values per upload column that do not fit the type inferred from the first 200 rows."""
+    prof = C.column_profile(C.accepted_records(RawZone(spark, base).csv_uploads))
+    return prof.select("upload_id", "column_name", "data_rows", "non_blank", "lost")
 
 
 # ---------------------------------------------------------------- API payloads

@@ -43,9 +43,8 @@ def _write(wh: Warehouse, name: str, parts: list[DataFrame]) -> None:
 
 def land_csv_uploads(wh: Warehouse, uploads: DataFrame) -> DataFrame:
     """Land every accepted upload; returns one report row per landed upload."""
-    recs, heads = C.accepted_uploads(uploads)
-    recs = recs.persist()
-    types = C.infer_types(recs, heads)
+    recs = C.accepted_records(uploads).persist()
+    types = C.column_profile(recs)
     names = C.raw_table_names(uploads)
     meta_rows = (types.join(names, "upload_id")
                  .select("raw_table", "upload_id", "position", "column_name", "rule", "data_type")
@@ -68,10 +67,9 @@ def land_csv_uploads(wh: Warehouse, uploads: DataFrame) -> DataFrame:
                 exprs.append(typed.cast(I.SPARK_TYPES[final[col]]).alias(col))
             parts.append(data.select(*exprs))
         _write(wh, table, parts)
-    counts = recs.filter(F.col("record_index") > 0).groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("rows_landed"))
-    ncols = heads.groupBy("upload_id").agg(F.count(F.lit(1)).alias("columns"))
-    report = (names.join(counts, "upload_id").join(ncols, "upload_id")
+    counts = recs.filter(F.col("record_index") == 0).select(
+        "upload_id", (F.col("n_records") - 1).alias("rows_landed"), F.size("header").alias("columns"))
+    report = (names.join(counts, "upload_id")
               .select("raw_table", F.col("upload_id").alias("source_id"), F.col("file_name").alias("source"),
                       F.col("columns").cast("bigint"), F.col("rows_landed").cast("bigint")))
     return report

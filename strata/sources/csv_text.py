@@ -38,25 +38,41 @@ def strip_value(c: Column) -> Column:
 
 
 def records(uploads: DataFrame) -> DataFrame:
-    """Non-blank records of every upload: upload_id, record_index (0 = header), fields (array<string>)."""
-    text = F.regexp_replace(F.col("content"), "^﻿", "")
-    lines = uploads.select("upload_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    """Non-blank records of every upload.
+
+    Columns: upload_id, file_name, record_index (0 = header), fields
+    (array<string>), header (the header record's fields, on every record) and
+    n_records.  Header and count ride along through the same window, so the
+    upload rules and the column types need no join back to the header.
+    """
+    text = F.regexp_replace(F.col("content"), "^\ufeff", "")
+    lines = uploads.select("upload_id", "file_name",
+                           F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     w = Window.partitionBy("upload_id").orderBy("line_no")
     before = F.coalesce(F.sum(quotes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = lines.withColumn("_start", (before % 2 == 0).cast("int"))
     numbered = starts.withColumn("record_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     grouped = numbered.groupBy("upload_id", "record_no").agg(
+        F.first("file_name").alias("file_name"),
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
     joined = grouped.select(
-        "upload_id", "record_no",
+        "upload_id", "file_name", "record_no",
         F.regexp_replace(F.array_join(F.transform("_parts", lambda p: p["line"]), "\n"), "\r$", "")
         .alias("text"))
-    non_blank = joined.filter(F.col("text") != "")
+    non_blank = joined.filter(F.col("text") != "").withColumn(
+        "fields", F.transform(F.split("text", FIELD_SPLIT, -1), unquote))
     rw = Window.partitionBy("upload_id").orderBy("record_no")
-    return non_blank.select(
-        "upload_id", (F.row_number().over(rw) - 1).alias("record_index"),
-        F.transform(F.split("text", FIELD_SPLIT, -1), unquote).alias("fields"))
+    whole = Window.partitionBy("upload_id")
+    out = non_blank.select(
+        "upload_id", "file_name", (F.row_number().over(rw) - 1).alias("record_index"), "fields",
+        F.first("fields").over(rw).alias("header"), F.count(F.lit(1)).over(whole).alias("n_records"))
+    # The upload rules are evaluated once, on the header record, and shared
+    # with the upload's other records through the same partitioning.
+    verdict = F.when(F.col("record_index") == 0,
+                     _reason(F.col("file_name"), F.lit(False), F.col("header"), F.col("n_records")))
+    return out.withColumn("_verdict", F.first(verdict, ignorenulls=True).over(whole)) \
+        .withColumn("accepted", F.col("_verdict").isNull()).drop("_verdict")
 
 
 def header_fields(recs: DataFrame) -> DataFrame:
@@ -67,6 +83,25 @@ def header_fields(recs: DataFrame) -> DataFrame:
         normalize_identifier(F.col("header")).alias("column_name"))
 
 
+def _duplicate_headers(header: Column) -> Column:
+    """Header names whose normalised form occurs more than once, sorted."""
+    names = F.transform(header, lambda h: normalize_identifier(h))
+    return F.array_sort(F.filter(header, lambda h: F.size(
+        F.filter(names, lambda n: n == normalize_identifier(h))) > 1))
+
+
+def _reason(file_name: Column, empty: Column, header: Column, n_records: Column) -> Column:
+    """First failing upload rule, NULL when the upload is accepted."""
+    n = F.coalesce(n_records, F.lit(0))
+    blank = F.exists(header, lambda h: strip_value(h) == "")
+    return (F.when(~F.lower(file_name).endswith(".csv"), F.lit("not_csv"))
+            .when(empty, F.lit("empty"))
+            .when(n == 0, F.lit("no_header"))
+            .when(blank, F.lit("blank_header"))
+            .when(F.size(_duplicate_headers(header)) > 0, F.lit("duplicate_columns"))
+            .when(n < 2, F.lit("no_rows")))
+
+
 def header_check(uploads: DataFrame, recs: DataFrame | None = None) -> DataFrame:
     """Accept or reject each upload, first failing rule wins.
 
@@ -74,83 +109,60 @@ def header_check(uploads: DataFrame, recs: DataFrame | None = None) -> DataFrame
     header names that normalise alike, sorted, comma-joined), no_rows.
     """
     recs = records(uploads) if recs is None else recs
-    heads = header_fields(recs)
-    per_name = heads.groupBy("upload_id", "column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.collect_list("header").alias("headers"))
-    dups = (per_name.filter(F.col("n") > 1).groupBy("upload_id")
-            .agg(F.array_join(F.array_sort(F.flatten(F.collect_list("headers"))), ",").alias("dup_detail")))
-    blank = heads.groupBy("upload_id").agg(
-        F.bool_or(strip_value(F.col("header")) == "").alias("has_blank"))
-    counts = recs.groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("n_records"))
-    j = (uploads.select("upload_id", "file_name", "content")
-         .join(counts, "upload_id", "left").join(blank, "upload_id", "left").join(dups, "upload_id", "left"))
-    n = F.coalesce(F.col("n_records"), F.lit(0))
-    reason = (F.when(~F.lower(F.col("file_name")).endswith(".csv"), F.lit("not_csv"))
-              .when(F.col("content") == "", F.lit("empty"))
-              .when(n == 0, F.lit("no_header"))
-              .when(F.coalesce(F.col("has_blank"), F.lit(False)), F.lit("blank_header"))
-              .when(F.col("dup_detail").isNotNull(), F.lit("duplicate_columns"))
-              .when(n < 2, F.lit("no_rows")))
+    heads = recs.filter(F.col("record_index") == 0).select("upload_id", "header", "n_records")
+    j = uploads.select("upload_id", "file_name", "content").join(heads, "upload_id", "left")
+    reason = _reason(F.col("file_name"), F.col("content") == "", F.col("header"), F.col("n_records"))
     return j.select("upload_id", "file_name", reason.isNull().alias("accepted"), reason.alias("reason"),
-                    F.when(reason == "duplicate_columns", F.col("dup_detail")).alias("detail"))
+                    F.when(reason == "duplicate_columns",
+                           F.array_join(_duplicate_headers(F.col("header")), ",")).alias("detail"))
 
 
-def accepted_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records of accepted uploads, their header fields)."""
-    recs = records(uploads)
-    ok = header_check(uploads, recs).filter("accepted").select("upload_id")
-    recs = recs.join(ok, "upload_id", "left_semi")
-    return recs, header_fields(recs)
+def accepted_records(uploads: DataFrame) -> DataFrame:
+    """Records of accepted uploads only (the rules are checked on each record, no join)."""
+    # an upload with records is not empty, so the emptiness rule needs no content here
+    return records(uploads).filter("accepted")
 
 
-def data_cells(recs: DataFrame, heads: DataFrame, sample_rows: int | None = None) -> DataFrame:
-    """One row per present data cell within the header width: upload_id, record_index, position, value (trimmed).
+def column_profile(recs: DataFrame, sample_rows: int | None = SAMPLE_ROWS) -> DataFrame:
+    """One pass over the data cells of accepted uploads: type rule and cast loss per column.
 
-    Cells past the header width are dropped; missing cells of short rows are
-    simply absent (blank).
+    Every data record yields one cell per header position (missing cells of a
+    short row are blank, cells past the header are dropped).  The rule tests
+    are folded over the first ``sample_rows`` records (``bool_and``, blanks
+    ignored) and, for the loss, failures of every rule are counted over all
+    records; the loss of the chosen rule is then picked.  Output: upload_id,
+    position, column_name, rule, data_type, data_rows, non_blank, lost.
     """
     data = recs.filter(F.col("record_index") > 0)
-    if sample_rows is not None:
-        data = data.filter(F.col("record_index") <= sample_rows)
-    width = heads.groupBy("upload_id").agg(F.max("position").alias("_width"))
-    cells = data.join(width, "upload_id").select(
-        "upload_id", "record_index", "_width", F.posexplode("fields").alias("pos", "raw"))
-    return cells.filter(F.col("pos") < F.col("_width")).select(
-        "upload_id", "record_index", (F.col("pos") + 1).cast("int").alias("position"),
-        strip_value(F.col("raw")).alias("value"))
-
-
-def infer_types(recs: DataFrame, heads: DataFrame, sample_rows: int | None = SAMPLE_ROWS) -> DataFrame:
-    """Type rule per upload column from its first ``sample_rows`` data records (None: all).
-
-    Output: upload_id, position, column_name, rule ('DATE yyyy-M-d' ...), data_type.
-    """
-    cells = data_cells(recs, heads, sample_rows).filter(F.col("value") != "")
-    flags = cells.groupBy("upload_id", "position").agg(
-        F.count(F.lit(1)).alias("_non_blank"), *I.fold_rules(F.col("value")))
-    j = heads.join(flags, ["upload_id", "position"], "left")
-    rule = I.choose_rule(F.col("_non_blank"))
-    return j.select("upload_id", "position", "column_name", rule.alias("rule"),
-                    I.base_type(rule).alias("data_type"))
-
-
-def cast_loss(recs: DataFrame, heads: DataFrame, types: DataFrame) -> DataFrame:
-    """Per upload column over all data records: data_rows, non_blank values, lost (not fitting the type)."""
-    cells = data_cells(recs, heads).join(types.select("upload_id", "position", "rule"),
-                                         ["upload_id", "position"])
-    non_blank = F.col("value") != ""
-    per_col = cells.groupBy("upload_id", "position").agg(
-        F.count_if(non_blank).alias("non_blank"),
-        F.count_if(non_blank & ~I.fits_rule(F.col("value"), F.col("rule"))).alias("lost"))
-    rows = recs.filter(F.col("record_index") > 0).groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("data_rows"))
-    return (types.select("upload_id", "position", "column_name")
-            .join(rows, "upload_id", "left").join(per_col, ["upload_id", "position"], "left")
-            .select("upload_id", "column_name",
-                    F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
-                    F.coalesce("non_blank", F.lit(0)).cast("bigint").alias("non_blank"),
-                    F.coalesce("lost", F.lit(0)).cast("bigint").alias("lost")))
+    cells = data.select("upload_id", "record_index", "n_records",
+                        F.posexplode("header").alias("pos", "header_name"),
+                        "fields")
+    cells = cells.select(
+        "upload_id", "record_index", "n_records", (F.col("pos") + 1).cast("int").alias("position"),
+        "header_name", strip_value(F.coalesce(F.try_element_at("fields", F.col("pos") + 1), F.lit(""))).alias("value"))
+    v = F.col("value")
+    present = v != ""
+    sampled = present if sample_rows is None else present & (F.col("record_index") <= sample_rows)
+    tests = I.rule_tests(v)
+    # every test evaluated once per cell, then folded
+    cells = cells.select("upload_id", "position", "header_name", "n_records",
+                         present.alias("_present"), sampled.alias("_sampled_cell"),
+                         *[F.when(present, tests[r]).alias(f"_t{i}") for i, r in enumerate(I.RULES)])
+    present, sampled = F.col("_present"), F.col("_sampled_cell")
+    aggs = [F.bool_and(F.when(sampled, F.col(f"_t{i}"))).alias(I.flag_name(r)) for i, r in enumerate(I.RULES)]
+    aggs += [F.count_if(present & ~F.col(f"_t{i}")).alias(f"_fail_{i}") for i in range(len(I.RULES))]
+    prof = cells.groupBy("upload_id", "position").agg(
+        F.first("header_name").alias("header_name"), F.max("n_records").alias("_n"),
+        F.count_if(sampled).alias("_sampled"), F.count_if(present).alias("non_blank"), *aggs)
+    rule = I.choose_rule(F.col("_sampled"))
+    lost = F.when(rule == "VARCHAR", F.lit(0))
+    for i, r in enumerate(I.RULES):
+        lost = lost.when(rule == r, F.col(f"_fail_{i}"))
+    return prof.select(
+        "upload_id", "position", normalize_identifier(F.col("header_name")).alias("column_name"),
+        rule.alias("rule"), I.base_type(rule).alias("data_type"),
+        (F.col("_n") - 1).cast("bigint").alias("data_rows"), F.col("non_blank").cast("bigint"),
+        lost.cast("bigint").alias("lost"))
 
 
 def raw_table_name(file_name: Column) -> Column:

@@ -68,11 +68,9 @@ def python_records(content):
 def test_csv_types_and_loss_match_python(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     uploads = spark.read.parquet(f"{base}/csv_uploads.parquet")
-    recs, heads = C.accepted_uploads(uploads)
-    types = C.infer_types(recs, heads)
-    got_types = {(r.upload_id, r.position): (r.column_name, r.data_type) for r in types.collect()}
-    got_loss = {(r.upload_id, r.column_name): (r.data_rows, r.non_blank, r.lost)
-                for r in C.cast_loss(recs, heads, types).collect()}
+    prof = C.column_profile(C.accepted_records(uploads)).collect()
+    got_types = {(r.upload_id, r.position): (r.column_name, r.data_type) for r in prof}
+    got_loss = {(r.upload_id, r.column_name): (r.data_rows, r.non_blank, r.lost) for r in prof}
     want_types, want_loss = {}, {}
     for u in uploads.collect():
         rows = python_records(u.content)
