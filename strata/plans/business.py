@@ -72,7 +72,7 @@ def merge_null_mode_key(spark: SparkSession, base: str, cut: dt.datetime = dt.da
 
 
 def _kpi_rows(zone: RawZone, two_keys: bool = False) -> DataFrame:
-    return T.with_kpis(T.enriched_current(zone, "date", two_keys=two_keys))
+    return T.with_kpis(T.enriched_current(zone, "date", two_keys=two_keys, with_customers=False))
 
 
 def _ratio_of_sums(num, den):

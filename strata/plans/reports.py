@@ -169,8 +169,9 @@ def supplier_scorecard(spark: SparkSession, base: str) -> DataFrame:
     k = T.order_kpis_frame(RawZone(spark, base)).filter(F.col("supplierid").isNotNull())
     returned = F.sum(T.M.flag(T.M.is_true("return_flag")))
     qty = F.sum("sales_quantity")
-    return k.groupBy("supplierid").agg(
-        F.first("supplier_name", ignorenulls=True).alias("supplier_name"),
+    # supplier_name is one value per id (deduplicated dimension), so grouping by
+    # both keeps one row per supplier and lets Spark use a hash aggregate.
+    return k.groupBy("supplierid", "supplier_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.avg(F.col("otif_flag").cast("double")).alias("otif_rate"),
         F.avg("order_to_cash_cycle_days").alias("avg_cycle_days"),

@@ -139,13 +139,16 @@ def customer_dedup(customers: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- enrichment
 
 def enrich(orders: DataFrame, inventory: DataFrame, products: DataFrame,
-           suppliers: DataFrame, customers: DataFrame) -> DataFrame:
+           suppliers: DataFrame, customers: DataFrame | None) -> DataFrame:
     """Left-join deduplicated dimensions to order lines.
 
     Every dimension input must hold one row per join key, so the row count of
     ``orders`` is kept.  NULL keys find nothing.  Join strategy is left to
     Spark: a dimension under the broadcast threshold is broadcast, a larger one
     is sort-merge joined, and adaptive execution splits a skewed fact key.
+    ``customers=None`` leaves the customer join out: Spark does not remove an
+    unused left join by itself, and a large customer dimension would cost a
+    shuffle of the fact.
     """
     inv = inventory.select(
         F.col("product_id").alias("_inv_product_id"), F.col("supplier_id").alias("_inv_supplier_id"),
@@ -159,21 +162,22 @@ def enrich(orders: DataFrame, inventory: DataFrame, products: DataFrame,
         F.col("state").alias("supplier_state"), F.col("country").alias("supplier_country"),
         F.col("risk").alias("supplier_risk"),
         "road_transport_cost", "sea_transport_cost", "air_transport_cost")
-    cust = customers.select(
-        F.col("customerid").alias("_cust_customerid"), "customer_name", "customer_city",
-        "customer_state", "customer_country", "region", "customer_type")
     out = (orders
            .join(inv, (F.col("productid") == F.col("_inv_product_id"))
                  & (F.col("supplierid") == F.col("_inv_supplier_id")), "left")
            .join(prod, F.col("productid") == F.col("_prod_product_id"), "left")
-           .join(sup, F.col("supplierid") == F.col("_sup_supplier_id"), "left")
-           .join(cust, F.col("customerid") == F.col("_cust_customerid"), "left"))
-    return out.drop("_inv_product_id", "_inv_supplier_id", "_prod_product_id",
-                    "_sup_supplier_id", "_cust_customerid")
+           .join(sup, F.col("supplierid") == F.col("_sup_supplier_id"), "left"))
+    if customers is not None:
+        cust = customers.select(
+            F.col("customerid").alias("_cust_customerid"), "customer_name", "customer_city",
+            "customer_state", "customer_country", "region", "customer_type")
+        out = out.join(cust, F.col("customerid") == F.col("_cust_customerid"), "left").drop("_cust_customerid")
+    return out.drop("_inv_product_id", "_inv_supplier_id", "_prod_product_id", "_sup_supplier_id")
 
 
 def enriched_current(zone: RawZone, inventory_rule: str = "date", two_keys: bool = False,
-                     columns=None, order_lines: DataFrame | None = None) -> DataFrame:
+                     columns=None, order_lines: DataFrame | None = None,
+                     with_customers: bool = True) -> DataFrame:
     """Current order lines with latest inventory and deduplicated masters attached.
 
     ``columns`` are the order line columns to keep (default: those the row
@@ -185,7 +189,7 @@ def enriched_current(zone: RawZone, inventory_rule: str = "date", two_keys: bool
     current = (current_versions_two_keys if two_keys else current_versions)(lines, columns)
     return enrich(current, inventory_latest(zone.inventory, inventory_rule),
                   product_latest_by_eol(zone.products), supplier_dedup(zone.suppliers),
-                  customer_dedup(zone.customers))
+                  customer_dedup(zone.customers) if with_customers else None)
 
 
 # -------------------------------------------------------------------- metrics
@@ -217,7 +221,8 @@ def with_kpis(enriched: DataFrame) -> DataFrame:
 
 
 def order_kpis_frame(zone: RawZone, order_lines: DataFrame | None = None) -> DataFrame:
-    return with_kpis(enriched_current(zone, order_lines=order_lines))
+    """Current order lines with every row metric; the metrics need no customer attributes."""
+    return with_kpis(enriched_current(zone, order_lines=order_lines, with_customers=False))
 
 
 # ------------------------------------------------------------ query functions
@@ -330,9 +335,18 @@ def final_dedup(enriched: DataFrame) -> DataFrame:
 
 
 def fact_final_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """The final guard over every landed line joined to its dimensions.
+
+    Of the dimensions only the latest inventory update takes part in the
+    guard's order; the product, supplier and customer joins hold one row per
+    key and cannot change which row wins or the columns shown, so they are
+    left out of this plan.
+    """
     zone = _zone(spark, base)
     every_line = parse_order_dates(zone.order_lines.select(
-        *ORDER_GRAIN, "customerid", "order_date", "final_price", "loaded_at"))
-    joined = enrich(every_line, inventory_latest(zone.inventory), product_latest_by_eol(zone.products),
-                    supplier_dedup(zone.suppliers), customer_dedup(zone.customers))
+        *ORDER_GRAIN, "order_date", "final_price", "loaded_at"))
+    inv = inventory_latest(zone.inventory).select(
+        F.col("product_id").alias("_p"), F.col("supplier_id").alias("_s"), "inventory_update_date")
+    joined = every_line.join(inv, (F.col("productid") == F.col("_p")) & (F.col("supplierid") == F.col("_s")),
+                             "left").drop("_p", "_s")
     return final_dedup(joined).select(*ORDER_GRAIN, "order_date", "final_price", "loaded_at")
