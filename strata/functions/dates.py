@@ -78,3 +78,13 @@ def parse_timestamp(c, layouts=ISO_FIRST) -> Column:
     """First fitting layout of ``layouts`` wins; a date-only fit gives midnight."""
     s = _col(c)
     return F.coalesce(*[_timestamp_by_layout(s, name) for name in layouts])
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a Python datetime or date, independent of any time zone.
+
+    ``F.lit(datetime)`` goes through a zoned timestamp; casting its ISO text
+    keeps the wall-clock value whatever the session and process time zones are.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
+    return F.lit(text).cast("timestamp_ntz")

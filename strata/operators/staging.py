@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from strata.functions.dates import ntz_literal
 from strata.operators.warehouse import Warehouse
 
 INITIAL_MARK = dt.datetime(1900, 1, 1)
@@ -29,7 +30,7 @@ CONTROL_SCHEMA = StructType([StructField("table_name", StringType()),
 
 
 def _ts(value) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def seed_control(control: DataFrame, sources: Sequence[str], initial=INITIAL_MARK) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import metrics as M
-from strata.functions.dates import parse_date
+from strata.functions.dates import ntz_literal, parse_date
 from strata.operators.merge import merge_upsert, write_or_merge
 from strata.operators.warehouse import Warehouse
 from strata.plans import transform as T
@@ -65,7 +65,7 @@ def merge_null_mode_key(spark: SparkSession, base: str, cut: dt.datetime = dt.da
     """
     zone = RawZone(spark, base)
     cols = ["supplierid", "productid", "mode_of_shipping", "total_sales_quantity", "otif_rate"]
-    early_lines = zone.order_lines.filter(F.col("loaded_at") < F.lit(cut).cast("timestamp_ntz"))
+    early_lines = zone.order_lines.filter(F.col("loaded_at") < ntz_literal(cut))
     target = mode_summary(T.order_kpis_frame(zone, early_lines)).select(*cols)
     source = mode_summary(T.order_kpis_frame(zone)).select(*cols)
     return merge_upsert(target, source, MODE_SUMMARY_KEYS, null_safe=["mode_of_shipping"])

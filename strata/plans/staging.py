@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.dates import ntz_literal
 from strata.operators.staging import INITIAL_MARK, StagingLoader
 from strata.operators.warehouse import Warehouse
 from strata.sources.tables import RawZone
@@ -63,4 +64,4 @@ def incremental_mark_replay(spark: SparkSession, base: str) -> DataFrame:
     return runs.select(
         "run_date",
         F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"),
-        F.coalesce(F.max("day_max").over(w), F.lit(INITIAL_MARK).cast("timestamp_ntz")).alias("mark_after"))
+        F.coalesce(F.max("day_max").over(w), ntz_literal(INITIAL_MARK)).alias("mark_after"))
