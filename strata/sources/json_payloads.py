@@ -96,15 +96,21 @@ def record_values(records: DataFrame) -> DataFrame:
 
     Adds ``column_name`` and ``value`` (JSON null -> NULL, strings unquoted,
     numbers and booleans as written, nested values as JSON text) and
-    ``key_pos``, the key's position in the record text.
+    ``key_pos``, the key's position in the record text.  Keys are parsed and
+    deduplicated inside the record's row (higher-order functions), so no
+    shuffle is needed.
     """
-    kv = records.select("*", F.posexplode(F.json_object_keys("record")).alias("key_pos", "key"),
-                        F.from_json("record", MAP_OF_TEXT).alias("_m"))
-    kv = kv.select(*records.columns, "key_pos", normalize_identifier(F.col("key")).alias("column_name"),
-                   F.col("_m")[F.col("key")].alias("value"))
-    rec_key = [c for c in ("payload_id", "record_index") if c in records.columns]
-    w = Window.partitionBy(*rec_key, "column_name").orderBy(F.col("key_pos").desc())
-    return kv.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    keys = F.json_object_keys("record")
+    members = F.from_json("record", MAP_OF_TEXT)
+    parsed = records.withColumns({"_keys": keys, "_members": members}).withColumn(
+        "_names", F.transform("_keys", lambda k: normalize_identifier(k)))
+    entries = F.transform("_keys", lambda k, i: F.struct(
+        F.col("_names")[i].alias("column_name"), i.alias("key_pos"), F.col("_members")[k].alias("value")))
+    kept = F.filter(entries, lambda e, i: ~F.exists(
+        F.slice("_names", i + 2, F.greatest(F.size("_names"), F.lit(1))), lambda n: n == e["column_name"]))
+    out = parsed.select(*records.columns, F.explode(kept).alias("_e"))
+    return out.select(*records.columns, F.col("_e.column_name").alias("column_name"),
+                      F.col("_e.key_pos").alias("key_pos"), F.col("_e.value").alias("value"))
 
 
 def infer_columns(records: DataFrame, group: list[str], sample: int = 200) -> DataFrame:
@@ -114,16 +120,23 @@ def infer_columns(records: DataFrame, group: list[str], sample: int = 200) -> Da
     group; columns take the first-seen order of their normalised names; types
     come from the first ``sample`` records, NULL or absent values are blank,
     and DATE / TIMESTAMP_NTZ are reported as VARCHAR.
+
+    A group may hold most of the records, so no step ranks a whole group:
+    first-seen order is a ``min`` aggregation (combined map-side), and only the
+    sample is ranked, with ``row_number() <= sample``, which Spark limits per
+    map task before the shuffle.
     """
-    w = Window.partitionBy(*group).orderBy("fetched_at", "payload_id", "record_index")
-    numbered = records.withColumn("rec_no", F.row_number().over(w))
-    vals = record_values(numbered)
+    order = ["fetched_at", "payload_id", "record_index"]
+    vals = record_values(records)
     first = vals.groupBy(*group, "column_name").agg(
-        F.min(F.struct("rec_no", "key_pos")).alias("_first"))
+        F.min(F.struct(*order, "key_pos")).alias("_first"))
     pw = Window.partitionBy(*group).orderBy("_first")
     cols = first.select(*group, "column_name", F.row_number().over(pw).cast("int").alias("position"))
-    sampled = vals.filter(F.col("rec_no") <= sample).select(
-        *group, "column_name", I_strip(F.col("value")).alias("v")).filter(F.col("v") != "")
+    w = Window.partitionBy(*group).orderBy(*order)
+    head = records.withColumn("_rec_no", F.row_number().over(w)).filter(F.col("_rec_no") <= sample) \
+        .drop("_rec_no")
+    sampled = record_values(head).select(*group, "column_name", I_strip(F.col("value")).alias("v")) \
+        .filter(F.col("v") != "")
     flags = sampled.groupBy(*group, "column_name").agg(F.count(F.lit(1)).alias("_nb"), *I.fold_rules(F.col("v")))
     j = cols.join(flags, [*group, "column_name"], "left")
     t = I.base_type(I.choose_rule(F.col("_nb")))
