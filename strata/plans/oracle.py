@@ -558,6 +558,24 @@ INVENTORY_TS_DMY_FIRST = f"""SELECT product_id, supplier_id, inventory_update_da
 FROM inventory_snapshots"""
 
 
+DQ_VERSION_TIES = f"""WITH {PARSED_LINES},
+top AS (SELECT DISTINCT * EXCLUDE (r) FROM (
+          SELECT *, rank() OVER (PARTITION BY {GRAIN} ORDER BY order_date DESC NULLS LAST,
+                                 loaded_at DESC NULLS LAST, final_price DESC NULLS LAST) AS r FROM parsed)
+        WHERE r = 1)
+SELECT {GRAIN}, count(*) AS tied_versions FROM top GROUP BY ALL HAVING count(*) > 1"""
+
+LOAD_FRESHNESS = f"""WITH latest AS ({SCHEMA_LATEST_SNAPSHOT}),
+marks AS (SELECT upper(trim(table_name)) AS source, max(last_load_date) AS last_load_date
+          FROM load_control GROUP BY 1),
+listed AS (SELECT DISTINCT table_name AS source FROM latest)
+SELECT m.source, m.last_load_date,
+       date_diff('day', m.last_load_date::DATE, DATE '2026-01-01')::INT AS days_since_load,
+       m.last_load_date IS NULL OR date_diff('day', m.last_load_date::DATE, DATE '2026-01-01') > 30 AS stale,
+       l.source IS NOT NULL AS in_catalog
+FROM marks m LEFT JOIN listed l ON m.source = l.source"""
+
+
 def oracle_queries() -> dict[str, str]:
     return {
         "parse_order_dates": PARSE_ORDER_DATES,
@@ -612,4 +630,6 @@ def oracle_queries() -> dict[str, str]:
         "fact_final_dedup": FACT_FINAL_DEDUP,
         "inventory_ts_iso_first": INVENTORY_TS_ISO_FIRST,
         "inventory_ts_dmy_first": INVENTORY_TS_DMY_FIRST,
+        "dq_version_ties": DQ_VERSION_TIES,
+        "load_freshness": LOAD_FRESHNESS,
     }

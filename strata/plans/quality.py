@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import parse_date
@@ -103,3 +103,20 @@ def dq_scorecard(spark: SparkSession, base: str) -> DataFrame:
     checks = _union([c.select("check_name", F.col("offending_rows").cast("bigint"),
                               F.col("checked_rows").cast("bigint")) for c in [grain, nulls, orphans, loss]])
     return Q.scorecard(checks)
+
+
+def dq_version_ties(spark: SparkSession, base: str) -> DataFrame:
+    """Grains whose current version is ambiguous: distinct rows tie on the version rule.
+
+    The version rule (latest parsed order date, then landing time, then final
+    price) leaves the choice among such rows open, so a fact built from them
+    depends on the tie-break.  One row per grain (NULL parts equal) with the
+    number of distinct rows sharing the top rank.
+    """
+    lines = T.parse_order_dates(RawZone(spark, base).order_lines)
+    order = [F.col("order_date").desc_nulls_last(), F.col("loaded_at").desc_nulls_last(),
+             F.col("final_price").desc_nulls_last()]
+    w = Window.partitionBy(*ORDER_GRAIN).orderBy(*order)
+    top = lines.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank").distinct()
+    return (top.groupBy(*ORDER_GRAIN).agg(F.count(F.lit(1)).alias("tied_versions"))
+            .filter(F.col("tied_versions") > 1))

@@ -65,3 +65,25 @@ def incremental_mark_replay(spark: SparkSession, base: str) -> DataFrame:
         "run_date",
         F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"),
         F.coalesce(F.max("day_max").over(w), ntz_literal(INITIAL_MARK)).alias("mark_after"))
+
+
+def load_freshness(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                   stale_days: int = 30) -> DataFrame:
+    """Freshness of every control-table source as of ``as_of``.
+
+    One row per source name (trimmed, upper-cased, so spellings of one source
+    fold together): its latest load mark (NULL when never loaded), whole days
+    since then, ``stale`` when never loaded or older than ``stale_days``, and
+    whether the latest catalog listing of any database holds the table.
+    """
+    from strata.operators.drift import latest_listing
+    zone = RawZone(spark, base)
+    marks = (zone.load_control.groupBy(F.upper(F.trim("table_name")).alias("source"))
+             .agg(F.max("last_load_date").alias("last_load_date")))
+    listed = latest_listing(zone.schema_snapshots).select(F.col("table_name").alias("source")).distinct() \
+        .withColumn("in_catalog", F.lit(True))
+    days = F.datediff(ntz_literal(as_of).cast("date"), F.col("last_load_date").cast("date"))
+    return marks.join(listed, "source", "left").select(
+        "source", "last_load_date", days.alias("days_since_load"),
+        (F.col("last_load_date").isNull() | (days > stale_days)).alias("stale"),
+        F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"))

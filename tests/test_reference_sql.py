@@ -59,6 +59,8 @@ QUERIES = {
     "fact_final_dedup": transform.fact_final_dedup,
     "inventory_ts_iso_first": transform.inventory_ts_iso_first,
     "inventory_ts_dmy_first": transform.inventory_ts_dmy_first,
+    "dq_version_ties": quality.dq_version_ties,
+    "load_freshness": staging.load_freshness,
 }
 
 
