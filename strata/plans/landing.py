@@ -44,6 +44,13 @@ def _write(wh: Warehouse, name: str, parts: list[DataFrame]) -> None:
 def land_csv_uploads(wh: Warehouse, uploads: DataFrame) -> DataFrame:
     """Land every accepted upload; returns one report row per landed upload."""
     recs = C.accepted_records(uploads).persist()
+    try:
+        return _land_csv(wh, uploads, recs)
+    finally:
+        recs.unpersist()
+
+
+def _land_csv(wh: Warehouse, uploads: DataFrame, recs: DataFrame) -> DataFrame:
     types = C.column_profile(recs)
     names = C.raw_table_names(uploads)
     meta_rows = (types.join(names, "upload_id")
@@ -72,13 +79,21 @@ def land_csv_uploads(wh: Warehouse, uploads: DataFrame) -> DataFrame:
     report = (names.join(counts, "upload_id")
               .select("raw_table", F.col("upload_id").alias("source_id"), F.col("file_name").alias("source"),
                       F.col("columns").cast("bigint"), F.col("rows_landed").cast("bigint")))
-    return report
+    # one row per landed upload: materialise it before the records are released
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
 
 
 def land_api_records(wh: Warehouse, payloads: DataFrame) -> DataFrame:
     """Land the records of every endpoint; returns one report row per endpoint table."""
     recs = J.extract_records(payloads).withColumn("endpoint", J.endpoint_base()) \
         .withColumn("raw_table", J.api_table_name(F.col("endpoint"))).persist()
+    try:
+        return _land_api(wh, recs)
+    finally:
+        recs.unpersist()
+
+
+def _land_api(wh: Warehouse, recs: DataFrame) -> DataFrame:
     cols = J.infer_columns(recs, ["raw_table"])
     meta_rows = cols.orderBy("raw_table", "position").collect()
     by_table: dict[str, list] = defaultdict(list)
@@ -91,9 +106,11 @@ def land_api_records(wh: Warehouse, payloads: DataFrame) -> DataFrame:
     counts = recs.groupBy("raw_table").agg(F.count(F.lit(1)).alias("rows_landed"),
                                            F.min("endpoint").alias("source"))
     ncols = cols.groupBy("raw_table").agg(F.count(F.lit(1)).alias("columns"))
-    return counts.join(ncols, "raw_table").select(
+    report = counts.join(ncols, "raw_table").select(
         "raw_table", F.lit(None).cast("bigint").alias("source_id"), "source",
         F.col("columns").cast("bigint"), F.col("rows_landed").cast("bigint"))
+    # the report is small: materialise it before the records are released
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
 
 
 def csv_raw_ingest(spark: SparkSession, base: str) -> DataFrame:

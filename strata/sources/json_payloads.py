@@ -149,15 +149,18 @@ def I_strip(c: Column) -> Column:
 
 
 def with_members(records: DataFrame, record: str = "record") -> DataFrame:
-    """Parse each record once: ``_keys`` (text order) and ``_members`` (key -> value text)."""
-    return records.withColumns({"_keys": F.json_object_keys(record),
-                                "_members": F.from_json(record, MAP_OF_TEXT)})
+    """Parse each record once: ``_keys`` (text order), ``_members`` (key -> value text) and
+    ``_named`` (each key with its normalised name)."""
+    parsed = records.withColumns({"_keys": F.json_object_keys(record),
+                                  "_members": F.from_json(record, MAP_OF_TEXT)})
+    return parsed.withColumn("_named", F.transform(
+        "_keys", lambda k: F.struct(k.alias("key"), normalize_identifier(k).alias("name"))))
 
 
 def value_of(name: str) -> Column:
     """Value text of the last key whose normalised name is ``name`` (after ``with_members``)."""
-    key = F.try_element_at(F.filter("_keys", lambda k: normalize_identifier(k) == F.lit(name)), F.lit(-1))
-    return F.col("_members")[key]
+    last = F.try_element_at(F.filter("_named", lambda e: e["name"] == F.lit(name)), F.lit(-1))
+    return F.col("_members")[last["key"]]
 
 
 def typed(value: Column, data_type: str) -> Column:
