@@ -135,3 +135,70 @@ def missing_tables(requested_names: DataFrame, snapshots: DataFrame) -> DataFram
         F.collect_set("table_name").alias("present"))
     return present.select("database_name",
                           F.explode(F.array_except(requested, F.col("present"))).alias("table_name"))
+
+
+# Warehouse type names of Spark types, as catalog listings show them.
+def warehouse_type(dtype) -> str:
+    from pyspark.sql import types as T
+    if isinstance(dtype, T.StringType):
+        return "VARCHAR"
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return "NUMBER"
+    if isinstance(dtype, T.DecimalType):
+        return "NUMBER" if dtype.scale == 0 else f"NUMBER({dtype.precision},{dtype.scale})"
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return "FLOAT"
+    if isinstance(dtype, T.BooleanType):
+        return "BOOLEAN"
+    if isinstance(dtype, T.DateType):
+        return "DATE"
+    if isinstance(dtype, T.TimestampNTZType):
+        return "TIMESTAMP_NTZ"
+    if isinstance(dtype, T.TimestampType):
+        return "TIMESTAMP_LTZ"
+    return "VARIANT"
+
+
+def snapshot_tables(spark, tables: dict, database: str, snapshot_id: int, taken_at,
+                    schema_name: str = "RAW") -> DataFrame:
+    """A catalog listing of live tables, in the listing row format.
+
+    ``tables`` maps a table name to a DataFrame or a catalog table name; only
+    schemas are read (metadata, one row per column), never data.  Append the
+    result to a listing history to detect drift with ``detect_drift``.
+    """
+    rows = []
+    for name, source in tables.items():
+        schema = (spark.table(source) if isinstance(source, str) else source).schema
+        for ordinal, field in enumerate(schema.fields, start=1):
+            rows.append((snapshot_id, taken_at, database, schema_name, name.upper(), ordinal,
+                         field.name.upper(), warehouse_type(field.dataType)))
+    return spark.createDataFrame(rows, "snapshot_id bigint, taken_at timestamp_ntz, database_name string, "
+                                       "schema_name string, table_name string, ordinal int, "
+                                       "column_name string, data_type string")
+
+
+def reconcile_to_schema(df: DataFrame, target, on_new: str = "keep") -> DataFrame:
+    """Align ``df`` to a target ``StructType`` after drift.
+
+    Columns are matched case-insensitively; a target column the data lacks
+    becomes a typed NULL, a column of another type is cast with ``try_cast``
+    (values that do not fit become NULL), and columns the target lacks are
+    kept after the target columns (``on_new="keep"``) or dropped (``"drop"``).
+    """
+    by_lower = {c.lower(): c for c in df.columns}
+    out = []
+    for field in target.fields:
+        src = by_lower.get(field.name.lower())
+        if src is None:
+            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif df.schema[src].dataType == field.dataType:
+            out.append(F.col(src).alias(field.name))
+        else:
+            out.append(F.col(src).try_cast(field.dataType).alias(field.name))
+    if on_new == "keep":
+        wanted = {f.name.lower() for f in target.fields}
+        out += [F.col(c) for c in df.columns if c.lower() not in wanted]
+    elif on_new != "drop":
+        raise ValueError("on_new must be 'keep' or 'drop'")
+    return df.select(*out)

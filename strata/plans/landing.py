@@ -36,21 +36,38 @@ def _table_types(meta: list) -> dict[str, str]:
     return {c: (next(iter(ts)) if len(ts) == 1 else "VARCHAR") for c, ts in seen.items()}
 
 
-def _write(wh: Warehouse, name: str, parts: list[DataFrame]) -> None:
+class RawTableExists(ValueError):
+    """A raw table of that name exists and may not be replaced."""
+
+
+def _write(wh: Warehouse, name: str, parts: list[DataFrame], if_exists: str = "replace") -> bool:
+    """Write a raw table; returns False when it was skipped.
+
+    ``if_exists``: ``replace`` overwrites, ``skip`` keeps a table that is
+    already loaded, ``error`` refuses to replace a table that came from
+    elsewhere.
+    """
+    full = wh.name("raw", name)
+    if wh.exists(full):
+        if if_exists == "skip":
+            return False
+        if if_exists == "error":
+            raise RawTableExists(f"raw table {full} exists")
     df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    df.write.format("parquet").mode("overwrite").saveAsTable(wh.name("raw", name))
+    df.write.format("parquet").mode("overwrite").saveAsTable(full)
+    return True
 
 
-def land_csv_uploads(wh: Warehouse, uploads: DataFrame) -> DataFrame:
+def land_csv_uploads(wh: Warehouse, uploads: DataFrame, if_exists: str = "replace") -> DataFrame:
     """Land every accepted upload; returns one report row per landed upload."""
     recs = C.accepted_records(uploads).persist()
     try:
-        return _land_csv(wh, uploads, recs)
+        return _land_csv(wh, uploads, recs, if_exists)
     finally:
         recs.unpersist()
 
 
-def _land_csv(wh: Warehouse, uploads: DataFrame, recs: DataFrame) -> DataFrame:
+def _land_csv(wh: Warehouse, uploads: DataFrame, recs: DataFrame, if_exists: str) -> DataFrame:
     types = C.column_profile(recs)
     names = C.raw_table_names(uploads)
     meta_rows = (types.join(names, "upload_id")
@@ -73,7 +90,7 @@ def _land_csv(wh: Warehouse, uploads: DataFrame, recs: DataFrame) -> DataFrame:
                     typed = F.when(value != "", value)
                 exprs.append(typed.cast(I.SPARK_TYPES[final[col]]).alias(col))
             parts.append(data.select(*exprs))
-        _write(wh, table, parts)
+        _write(wh, table, parts, if_exists)
     counts = recs.filter(F.col("record_index") == 0).select(
         "upload_id", (F.col("n_records") - 1).alias("rows_landed"), F.size("header").alias("columns"))
     report = (names.join(counts, "upload_id")
@@ -83,17 +100,17 @@ def _land_csv(wh: Warehouse, uploads: DataFrame, recs: DataFrame) -> DataFrame:
     return report.sparkSession.createDataFrame(report.collect(), report.schema)
 
 
-def land_api_records(wh: Warehouse, payloads: DataFrame) -> DataFrame:
+def land_api_records(wh: Warehouse, payloads: DataFrame, if_exists: str = "replace") -> DataFrame:
     """Land the records of every endpoint; returns one report row per endpoint table."""
     recs = J.extract_records(payloads).withColumn("endpoint", J.endpoint_base()) \
         .withColumn("raw_table", J.api_table_name(F.col("endpoint"))).persist()
     try:
-        return _land_api(wh, recs)
+        return _land_api(wh, recs, if_exists)
     finally:
         recs.unpersist()
 
 
-def _land_api(wh: Warehouse, recs: DataFrame) -> DataFrame:
+def _land_api(wh: Warehouse, recs: DataFrame, if_exists: str) -> DataFrame:
     cols = J.infer_columns(recs, ["raw_table"])
     meta_rows = cols.orderBy("raw_table", "position").collect()
     by_table: dict[str, list] = defaultdict(list)
@@ -102,7 +119,7 @@ def _land_api(wh: Warehouse, recs: DataFrame) -> DataFrame:
     for table, columns in by_table.items():
         data = J.with_members(recs.filter(F.col("raw_table") == table))
         exprs = [J.typed(J.value_of(c), t).cast(I.SPARK_TYPES[t]).alias(c) for c, t in columns]
-        _write(wh, table, [data.select(*exprs)])
+        _write(wh, table, [data.select(*exprs)], if_exists)
     counts = recs.groupBy("raw_table").agg(F.count(F.lit(1)).alias("rows_landed"),
                                            F.min("endpoint").alias("source"))
     ncols = cols.groupBy("raw_table").agg(F.count(F.lit(1)).alias("columns"))

@@ -174,3 +174,18 @@ def raw_table_name(file_name: Column) -> Column:
 def raw_table_names(uploads: DataFrame) -> DataFrame:
     csv = uploads.filter(F.lower(F.col("file_name")).endswith(".csv"))
     return csv.select("upload_id", "file_name", raw_table_name(F.col("file_name")).alias("raw_table"))
+
+
+def uploads_from_files(spark, path: str) -> DataFrame:
+    """CSV files on storage as upload rows: upload_id, file_name, uploaded_at, content.
+
+    Files are read whole (``binaryFile``: one row per file, read by executors);
+    bytes that are not valid UTF-8 become U+FFFD.  ``upload_id`` is a stable
+    hash of the path, ``uploaded_at`` the file's modification time.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(
+        F.xxhash64("path").alias("upload_id"),
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
