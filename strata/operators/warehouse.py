@@ -66,3 +66,17 @@ class Warehouse:
         target_cols = self.read(full_name).columns
         materialised = df.select(*target_cols).checkpoint(eager=True)
         materialised.write.insertInto(full_name, overwrite=True)
+
+    def create_partitioned(self, full_name: str, df: DataFrame, partition_cols) -> None:
+        df.write.format("parquet").partitionBy(*partition_cols).saveAsTable(full_name)
+
+    def replace_partitions(self, full_name: str, df: DataFrame) -> None:
+        """Overwrite only the partitions present in ``df``; the others stay untouched.
+
+        ``df`` may read the table itself: it is checkpointed first, as in
+        ``replace``.
+        """
+        target_cols = self.read(full_name).columns
+        materialised = df.select(*target_cols).checkpoint(eager=True)
+        (materialised.write.option("partitionOverwriteMode", "dynamic")
+         .insertInto(full_name, overwrite=True))

@@ -38,23 +38,36 @@ def _best(df: DataFrame) -> DataFrame:
     return current_versions(df, CURRENT_VERSION_COLUMNS)
 
 
-def upsert_current(wh: Warehouse, table: str, batch: DataFrame) -> None:
+BUCKET = "_grain_bucket"
+
+
+def grain_bucket(buckets: int) -> F.Column:
+    """A stable bucket of the grain (NULL parts included) that partitions the fact."""
+    return F.pmod(F.xxhash64(*ORDER_GRAIN), F.lit(buckets)).cast("int")
+
+
+def upsert_current(wh: Warehouse, table: str, batch: DataFrame, buckets: int = 64) -> None:
     """Merge one batch of landed order lines into the current-version fact.
 
-    The fact keeps the standard order line columns (dates as landed text is
-    not needed: it stores the parsed dates) so a re-ranking sees the same
-    columns as the batch view.
+    The fact is partitioned by a hash bucket of the grain.  Only the buckets
+    the batch touches are read (the semi-join on the bucket prunes partitions)
+    and rewritten (dynamic partition overwrite); the rest of the fact is not
+    touched.  Within them, each grain keeps the better of its stored row and
+    the batch's rows under the version rule.
     """
-    incoming = _best(batch.select(*CURRENT_VERSION_COLUMNS))
+    incoming = _best(batch.select(*CURRENT_VERSION_COLUMNS)).withColumn(BUCKET, grain_bucket(buckets))
     if not wh.exists(table):
-        wh.create(table, incoming)
+        wh.create_partitioned(table, incoming, [BUCKET])
         return
-    fact = wh.read(table)
+    touched_buckets = incoming.select(BUCKET).distinct()
+    stored = wh.read(table).join(touched_buckets, BUCKET, "left_semi")
     keys = incoming.select(*ORDER_GRAIN)
-    touched = fact.join(keys, key_condition(fact, keys, ORDER_GRAIN, True), "left_semi")
-    winners = latest_by_key(touched.unionByName(incoming), ORDER_GRAIN,
-                            [F.col(c).desc_nulls_last() for c in VERSION_ORDER], VERSION_ORDER)
-    wh.replace(table, merge_upsert(fact, winners, ORDER_GRAIN, null_safe=True, check_unique=False))
+    contenders = stored.join(keys, key_condition(stored, keys, ORDER_GRAIN, True), "left_semi") \
+        .unionByName(incoming)
+    winners = latest_by_key(contenders, ORDER_GRAIN,
+                            [F.col(c).desc_nulls_last() for c in VERSION_ORDER], VERSION_ORDER + [BUCKET])
+    kept = stored.join(keys, key_condition(stored, keys, ORDER_GRAIN, True), "left_anti")
+    wh.replace_partitions(table, kept.unionByName(winners))
 
 
 def keep_current_versions(stream: DataFrame, wh: Warehouse, table: str, checkpoint: str,
