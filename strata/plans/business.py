@@ -165,7 +165,7 @@ def sales_enriched_recent_frame(zone: RawZone, as_of: dt.date = DEFAULT_AS_OF, m
 def sales_enriched_recent(spark: SparkSession, base: str) -> DataFrame:
     frame = sales_enriched_recent_frame(RawZone(spark, base))
     wh = Warehouse(spark)
-    write_or_merge(wh, wh.name("wi", "sales_enriched"), frame, ORDER_GRAIN)
+    write_or_merge(wh, wh.name("wi", "sales_enriched"), frame, ORDER_GRAIN, null_safe=True)
     return frame
 
 
