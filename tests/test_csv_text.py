@@ -25,7 +25,7 @@ ODD_UPLOADS = [
 
 
 def python_records(content: str):
-    """Reference reading: BOM dropped, csv.reader, blank records skipped."""
+    """Plain-Python reading: BOM dropped, csv.reader, blank records skipped."""
     if content.startswith("﻿"):
         content = content[1:]
     return [r for r in csv.reader(io.StringIO(content, newline="")) if r != []]
