@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.warehouse import Warehouse
-from strata.sources import csv_text as C
 from strata.sources import json_payloads as J
 from strata.streaming.sinks import write_batch_partition
 
