@@ -4,13 +4,15 @@ The four layers (raw, staging, transform, business) are Spark databases whose
 location lies under one root folder: by default a new folder under the shared
 ``spark.checkpoint.dir``, so every executor reads and writes the same storage.
 
-Tables are plain Parquet tables.  Replacing a table that the new contents were
-computed from goes through ``DataFrame.checkpoint()``: the contents are first
-materialised in reliable storage, which cuts the lineage back to the table,
-and then written over the table.  A lost executor during the write re-reads
-the checkpoint, not the half-overwritten table.  The replace is not atomic
-across the two steps; a row-level table format (Delta, Iceberg) would give
-that with ``MERGE INTO``.
+Tables are plain Parquet tables.  Replacing a table whose new contents were
+computed from the table itself writes the new contents once, as a new version
+folder under the warehouse root, and then points the table at it
+(``ALTER TABLE ... SET LOCATION``).  The old files are never overwritten
+while they are read, readers see the old version until the pointer moves, and
+a write retried after a lost executor only touches the new folder.  Older
+versions stay in storage (as snapshots of a table format would); retention is
+left to the operator.  A row-level table format (Delta, Iceberg) would do the
+same with ``MERGE INTO``.
 """
 
 from __future__ import annotations
@@ -59,13 +61,15 @@ class Warehouse:
         df.write.format("parquet").saveAsTable(full_name)
 
     def replace(self, full_name: str, df: DataFrame) -> None:
-        """Overwrite ``full_name`` with ``df``, which may read ``full_name`` itself."""
+        """Make ``df`` the contents of ``full_name``; ``df`` may read ``full_name`` itself."""
         if not self.exists(full_name):
             self.create(full_name, df)
             return
         target_cols = self.read(full_name).columns
-        materialised = df.select(*target_cols).checkpoint(eager=True)
-        materialised.write.insertInto(full_name, overwrite=True)
+        version = f"{self.root}/versions/{full_name}/{uuid.uuid4().hex}"
+        df.select(*target_cols).write.parquet(version)
+        self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{version}'")
+        self.spark.catalog.refreshTable(full_name)
 
     def create_partitioned(self, full_name: str, df: DataFrame, partition_cols) -> None:
         df.write.format("parquet").partitionBy(*partition_cols).saveAsTable(full_name)
