@@ -114,3 +114,17 @@ def test_daily_replay_report_equals_running_the_stager_each_day(spark, tmp_path)
         assert report[day] == (staged, mark), day
         day += dt.timedelta(days=1)
     assert sum(v[0] for v in report.values()) == lines.count()
+
+
+def test_failed_incremental_run_leaves_the_mark_and_restages(spark):
+    loader = StagingLoader(Warehouse(spark))
+    loader.init_control(_control(spark))
+    before = sorted(r.last_load_date for r in loader.control().filter(F.col("table_name") == "ORDERS").collect())
+    # a column that fails while the stage is written, as a lost source or a bad cast would
+    broken = _lines(spark).withColumn("id", F.when(F.col("id") == "c", F.raise_error(F.lit("boom")))
+                                      .otherwise(F.col("id")))
+    with pytest.raises(Exception):
+        loader.incremental("ORDERS", broken, "loaded_at")
+    after = sorted(r.last_load_date for r in loader.control().filter(F.col("table_name") == "ORDERS").collect())
+    assert after == before
+    assert loader.incremental("ORDERS", _lines(spark), "loaded_at").count() == 5
