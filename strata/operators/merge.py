@@ -71,8 +71,13 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     if check_unique:
         assert_unique_keys(source, keys, null_safe)
     cols = target.columns
-    src = source.select(*[F.col(c) if c in source.columns else F.lit(None).cast(target.schema[c].dataType).alias(c)
-                          for c in cols])
+    # The target's columns and types are fixed: source columns are cast to them,
+    # missing ones become typed NULLs, extra ones are not merged.
+    src = source.select(*[
+        (F.col(c) if source.schema[c].dataType == target.schema[c].dataType
+         else F.col(c).cast(target.schema[c].dataType)).alias(c) if c in source.columns
+        else F.lit(None).cast(target.schema[c].dataType).alias(c)
+        for c in cols])
     src_keys = src.select(*keys)
     inserts_or_all = src
     if update_cols is None:

@@ -128,3 +128,15 @@ def test_failed_incremental_run_leaves_the_mark_and_restages(spark):
     after = sorted(r.last_load_date for r in loader.control().filter(F.col("table_name") == "ORDERS").collect())
     assert after == before
     assert loader.incremental("ORDERS", _lines(spark), "loaded_at").count() == 5
+
+
+def test_existing_target_keeps_its_columns_and_types(spark):
+    wh = Warehouse(spark)
+    table = wh.name("br", "fixed")
+    spark.createDataFrame([("a", 1)], "k string, v bigint").write.saveAsTable(table)
+    src = spark.createDataFrame([("a", 2, "x"), ("b", 3, "y")], "k string, v int, extra string")
+    out = write_or_merge(wh, table, src, ["k"], create=False)
+    assert out.dtypes == [("k", "string"), ("v", "bigint")]
+    assert rows(out) == [("a", 2), ("b", 3)]
+    with pytest.raises(ValueError):
+        write_or_merge(wh, wh.name("br", "absent"), src, ["k"], create=False)
