@@ -87,3 +87,19 @@ def test_drift_stream_equals_batch_drift(spark, sf001, tmp_path):
     got = DS.read_drift(wh, table)
     want = schema.schema_drift(spark, sf001)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "drift")
+
+
+def test_upload_stream_lands_each_upload_once(spark, sf001, tmp_path):
+    from strata.plans.landing import land_csv_uploads
+    uploads = spark.read.parquet(f"{sf001}/csv_uploads.parquet")
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    chunk = F.pmod(F.col("upload_id"), F.lit(3))
+    wh = Warehouse(spark, root=str(tmp_path / "wh"))
+    report = wh.name("raw", "report")
+    _land(uploads, landing, chunk, [0, 1])
+    PS.land_upload_stream(_stream(spark, landing, uploads.schema), wh, report, ckpt).awaitTermination()
+    _land(uploads, landing, chunk, [2])
+    PS.land_upload_stream(_stream(spark, landing, uploads.schema), wh, report, ckpt).awaitTermination()
+    got = wh.read(report).select("raw_table", "source_id", "source", "columns", "rows_landed")
+    want = land_csv_uploads(Warehouse(spark, root=str(tmp_path / "wh2")), uploads)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "uploads")
