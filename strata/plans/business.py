@@ -48,7 +48,8 @@ def mode_summary_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def supplier_product_mode_summary(spark: SparkSession, base: str) -> DataFrame:
-    summary = mode_summary(T.order_kpis_frame(RawZone(spark, base)))
+    # computed once: the checkpoint feeds the key check, both merges and the result
+    summary = mode_summary(T.order_kpis_frame(RawZone(spark, base))).checkpoint()
     wh = Warehouse(spark)
     table = wh.name("br", "br_supplier_product_summary")
     for _ in range(2):  # the second run shows the rerun leaves the target unchanged
@@ -101,7 +102,7 @@ def supplier_product_metrics_avg(spark: SparkSession, base: str) -> DataFrame:
         F.avg("order_to_cash_cycle_days").alias("avg_order_to_cash_cycle_days"),
         F.avg("carrier_lead_time_variance").alias("avg_carrier_lead_time_variance"),
         _ratio_of_sums("return_indicator", "sales_quantity").alias("return_to_sales_ratio"),
-        F.avg("gmroi").alias("avg_gmroi"))
+        F.avg("gmroi").alias("avg_gmroi")).checkpoint()
     wh = Warehouse(spark)
     write_or_merge(wh, wh.name("br", "br_supplier_product_metrics"), out, ["supplierid", "productid"],
                    null_safe=True, types=AVG_TYPES)
@@ -125,7 +126,7 @@ def supplier_product_metrics_totals(spark: SparkSession, base: str) -> DataFrame
         F.sum("carbon_constant_zero").alias("total_carbon_footprint"),
         F.sum("shipping_cost").alias("total_shipping_cost"),
         F.sum("stockout_risk_null").alias("total_stockout_risk_score"),
-        F.avg("gmroi").alias("avg_gmroi"))
+        F.avg("gmroi").alias("avg_gmroi")).checkpoint()
     wh = Warehouse(spark)
     write_or_merge(wh, wh.name("br", "br_supplier_product_totals"), out, ["supplierid", "productid"],
                    null_safe=True, types=TOTAL_TYPES)
@@ -163,7 +164,7 @@ def sales_enriched_recent_frame(zone: RawZone, as_of: dt.date = DEFAULT_AS_OF, m
 
 
 def sales_enriched_recent(spark: SparkSession, base: str) -> DataFrame:
-    frame = sales_enriched_recent_frame(RawZone(spark, base))
+    frame = sales_enriched_recent_frame(RawZone(spark, base)).checkpoint()
     wh = Warehouse(spark)
     write_or_merge(wh, wh.name("wi", "sales_enriched"), frame, ORDER_GRAIN, null_safe=True)
     return frame
@@ -181,7 +182,7 @@ def region_kpis(sales: DataFrame, threshold: float = 20000.0) -> DataFrame:
 
 def kpi_sales_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Total recent sales per customer region, flagged above twenty thousand."""
-    out = region_kpis(sales_enriched_recent_frame(RawZone(spark, base)))
+    out = region_kpis(sales_enriched_recent_frame(RawZone(spark, base))).checkpoint()
     wh = Warehouse(spark)
     write_or_merge(wh, wh.name("br", "kpi_sales_by_region"), out, ["region"], null_safe=True,
                    types=REGION_TYPES)
