@@ -21,7 +21,8 @@ from strata.functions import inference as I
 from strata.functions.identifiers import normalize_identifier
 
 # A comma outside quotes: an even number of quotes follows it up to the end.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Possessive quantifiers keep the look-ahead linear on long quoted fields.
+FIELD_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 SAMPLE_ROWS = 200
 
 

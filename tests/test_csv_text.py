@@ -21,6 +21,7 @@ ODD_UPLOADS = [
     (7, "notes.txt", "a,b\n1,2\n"),
     (8, "blank_lines.csv", "\n\nx,y\n\n1,2\n"),
     (9, "spaces.csv", "x, \t\n1,2\n"),
+    (10, "long_note.csv", "id,note,n\r\n1,\"" + "a, b " * 5000 + "\"\"q\"\"\",2\r\n"),
 ]
 
 
