@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import drift as D
-from strata.sources import json_payloads as J
-
 from strata.sources import csv_text as C
+from strata.sources import json_payloads as J
 from strata.sources.tables import RawZone
 
 
 def csv_header_check(spark: SparkSession, base: str) -> DataFrame:
+    """Accept or reject every upload by the upload rules, with the reason."""
     return C.header_check(RawZone(spark, base).csv_uploads)
 
 
 def identifier_normalize(spark: SparkSession, base: str) -> DataFrame:
+    """Every header field of every upload with its normalised column name."""
     return C.header_fields(C.records(RawZone(spark, base).csv_uploads))
 
 
 def raw_table_naming(spark: SparkSession, base: str) -> DataFrame:
+    """The raw table each .csv upload lands in."""
     return C.raw_table_names(RawZone(spark, base).csv_uploads)
 
 
@@ -41,6 +43,7 @@ def csv_cast_loss(spark: SparkSession, base: str) -> DataFrame:
 
 
 def json_records_extract(spark: SparkSession, base: str) -> DataFrame:
+    """The records of every stored API response, by the payload shape rules."""
     return J.extract_records(RawZone(spark, base).api_payloads).select(
         "payload_id", "record_index", "record")
 
@@ -50,6 +53,7 @@ def _api_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def json_column_infer(spark: SparkSession, base: str) -> DataFrame:
+    """Raw table columns and types of every endpoint, from its records."""
     return J.infer_columns(_api_records(spark, base), ["endpoint"])
 
 

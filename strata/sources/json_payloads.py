@@ -135,7 +135,7 @@ def infer_columns(records: DataFrame, group: list[str], sample: int = 200) -> Da
     w = Window.partitionBy(*group).orderBy(*order)
     head = records.withColumn("_rec_no", F.row_number().over(w)).filter(F.col("_rec_no") <= sample) \
         .drop("_rec_no")
-    sampled = record_values(head).select(*group, "column_name", I_strip(F.col("value")).alias("v")) \
+    sampled = record_values(head).select(*group, "column_name", strip_text(F.col("value")).alias("v")) \
         .filter(F.col("v") != "")
     flags = sampled.groupBy(*group, "column_name").agg(F.count(F.lit(1)).alias("_nb"), *I.fold_rules(F.col("v")))
     j = cols.join(flags, [*group, "column_name"], "left")
@@ -144,7 +144,8 @@ def infer_columns(records: DataFrame, group: list[str], sample: int = 200) -> Da
     return j.select(*group, "position", "column_name", t.alias("data_type"))
 
 
-def I_strip(c: Column) -> Column:
+def strip_text(c: Column) -> Column:
+    """Trim white space of every kind at both ends."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
@@ -165,7 +166,7 @@ def value_of(name: str) -> Column:
 
 def typed(value: Column, data_type: str) -> Column:
     """Text value as a warehouse type; values that do not fit become NULL."""
-    v = I_strip(value)
+    v = strip_text(value)
     if data_type == "NUMBER":
         return F.when(v.rlike(I.INTEGER), v.try_cast("bigint"))
     if data_type == "FLOAT":
