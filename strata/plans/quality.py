@@ -35,22 +35,26 @@ def _union(frames) -> DataFrame:
 
 
 def dq_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Keys held by more than one row in the raw order, inventory and master tables."""
     zone = RawZone(spark, base)
     return _union([Q.duplicate_keys(zone.table(t), t, k) for t, k in RAW_KEYS.items()])
 
 
 def dq_null_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per raw table whose key has a NULL part."""
     zone = RawZone(spark, base)
     return _union([Q.null_keys(zone.table(t).select(*k), t, k) for t, k in RAW_KEYS.items()])
 
 
 def dq_exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per raw table that repeat another row exactly."""
     zone = RawZone(spark, base)
     tables = [TB.ORDER_LINES, TB.INVENTORY, TB.PRODUCTS, TB.SUPPLIERS, TB.CUSTOMERS, TB.API_PAYLOADS]
     return _union([Q.exact_duplicates(zone.table(t), t) for t in tables])
 
 
 def dq_join_fanout(spark: SparkSession, base: str) -> DataFrame:
+    """How much joining current lines to each undeduplicated dimension would multiply rows."""
     zone = RawZone(spark, base)
     cur = T.current_versions(zone.order_lines, [*ORDER_GRAIN, "customerid"])
     return _union([
@@ -70,12 +74,14 @@ def _orphan_frames(zone: RawZone, cur: DataFrame) -> DataFrame:
 
 
 def dq_orphan_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Current lines whose product, supplier or customer id is missing from its master."""
     zone = RawZone(spark, base)
     return _orphan_frames(zone, T.current_versions(zone.order_lines, [*ORDER_GRAIN, "customerid"])) \
         .drop("base_rows")
 
 
 def dq_date_cast_loss(spark: SparkSession, base: str) -> DataFrame:
+    """Date texts that are present but do not parse, per table and column."""
     zone = RawZone(spark, base)
     return _union([
         Q.cast_loss(zone.table(t).select(*cols), t, {c: parse_date(c) for c in cols})

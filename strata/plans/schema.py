@@ -9,21 +9,26 @@ from strata.sources.tables import RawZone
 
 
 def schema_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The latest normalised listing of every database."""
     return D.latest_listing(RawZone(spark, base).schema_snapshots)
 
 
 def schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Column drift of every listing against the previous listing of its database."""
     return D.detect_drift(RawZone(spark, base).schema_snapshots)
 
 
 def drift_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Added, removed and modified column counts per drifted table and listing."""
     return D.drift_summary(D.detect_drift(RawZone(spark, base).schema_snapshots))
 
 
 def missing_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Control-table sources absent from a database's latest listing."""
     zone = RawZone(spark, base)
     return D.missing_tables(zone.load_control, zone.schema_snapshots)
 
 
 def column_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """When each column was listed, how often retyped, whether still present."""
     return D.column_lifecycle(RawZone(spark, base).schema_snapshots)

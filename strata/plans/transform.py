@@ -232,21 +232,25 @@ def _zone(spark: SparkSession, base: str) -> RawZone:
 
 
 def parse_order_dates_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed order line with its three date texts parsed into dates."""
     return parse_order_dates(_zone(spark, base).order_lines).select(
         *ORDER_GRAIN, "loaded_at", *ORDER_DATE_COLUMNS)
 
 
 def order_latest_version(spark: SparkSession, base: str) -> DataFrame:
+    """The current version of every order line grain."""
     return current_versions(_zone(spark, base).order_lines, CURRENT_VERSION_COLUMNS)
 
 
 def order_latest_two_keys(spark: SparkSession, base: str) -> DataFrame:
+    """One version per grain by order date, then actual delivery date, then landing time."""
     return current_versions_two_keys(
         _zone(spark, base).order_lines,
         [*ORDER_GRAIN, "order_date", "actual_delivery_date", "sales_quantity", "loaded_at"])
 
 
 def inventory_latest_query(spark: SparkSession, base: str) -> DataFrame:
+    """The latest inventory snapshot per product and supplier."""
     return inventory_latest(_zone(spark, base).inventory)
 
 
@@ -257,26 +261,32 @@ def _inventory_ts(spark: SparkSession, base: str, layouts) -> DataFrame:
 
 
 def inventory_ts_iso_first(spark: SparkSession, base: str) -> DataFrame:
+    """Inventory update texts as timestamps, year-first layouts tried first."""
     return _inventory_ts(spark, base, ISO_FIRST)
 
 
 def inventory_ts_dmy_first(spark: SparkSession, base: str) -> DataFrame:
+    """Inventory update texts as timestamps, day-first with time tried first."""
     return _inventory_ts(spark, base, DMY_FIRST)
 
 
 def product_latest_by_eol_query(spark: SparkSession, base: str) -> DataFrame:
+    """One product row per id, the latest end-of-life date winning."""
     return product_latest_by_eol(_zone(spark, base).products)
 
 
 def supplier_dedup_query(spark: SparkSession, base: str) -> DataFrame:
+    """One supplier row per id, the smallest name winning."""
     return supplier_dedup(_zone(spark, base).suppliers)
 
 
 def customer_dedup_query(spark: SparkSession, base: str) -> DataFrame:
+    """One customer row per id, the smallest name winning."""
     return customer_dedup(_zone(spark, base).customers)
 
 
 def orders_enriched(spark: SparkSession, base: str) -> DataFrame:
+    """Current order lines with latest inventory, product, supplier and customer attributes."""
     return enriched_current(_zone(spark, base)).select(
         *ORDER_GRAIN, "customerid", "customer_name", "product_name", "unit_price",
         "supplier_name", "inventory_units", "inventory_update_date", "order_date")
@@ -294,14 +304,17 @@ def _ship_factor(spark: SparkSession, base: str, expr_fn, with_supplier: bool) -
 
 
 def ship_factor_supplier_cost_query(spark: SparkSession, base: str) -> DataFrame:
+    """Shipping factor per current line from the supplier's cost of the line's mode."""
     return _ship_factor(spark, base, M.ship_factor_supplier_cost, True)
 
 
 def ship_factor_fallback_query(spark: SparkSession, base: str) -> DataFrame:
+    """Shipping factor per current line, falling back to the first known transport cost."""
     return _ship_factor(spark, base, M.ship_factor_fallback, True)
 
 
 def ship_factor_constant_query(spark: SparkSession, base: str) -> DataFrame:
+    """Shipping factor per current line from fixed emission weights per mode."""
     return _ship_factor(spark, base, M.ship_factor_constant, False)
 
 
@@ -313,14 +326,17 @@ NULL_VARIANT_COLUMNS = ["dsi_estimate_null", "stockout_risk_null", "carbon_fallb
 
 
 def order_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Row metrics of every current order line, zero-defaulted inputs."""
     return order_kpis_frame(_zone(spark, base)).select(*ORDER_GRAIN, *ORDER_KPI_COLUMNS)
 
 
 def order_kpis_null_variants(spark: SparkSession, base: str) -> DataFrame:
+    """The metrics whose NULL handling differs between fact variants."""
     return order_kpis_frame(_zone(spark, base)).select(*ORDER_GRAIN, *NULL_VARIANT_COLUMNS)
 
 
 def gmroi_query(spark: SparkSession, base: str) -> DataFrame:
+    """Gross margin return on inventory per current order line."""
     return order_kpis_frame(_zone(spark, base)).select(*ORDER_GRAIN, "gmroi")
 
 
