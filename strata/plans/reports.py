@@ -165,19 +165,31 @@ def top_products_monthly(spark: SparkSession, base: str, top: int = 10) -> DataF
 
 
 def supplier_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    """One scorecard row per supplier over all current order lines."""
-    k = T.order_kpis_frame(RawZone(spark, base)).filter(F.col("supplierid").isNotNull())
+    """One scorecard row per supplier over all current order lines.
+
+    The scorecard reads only supplier attributes (name, transport costs for
+    the carbon estimate), so only the supplier dimension is joined; inventory
+    and product masters, large at scale, are not read.
+    """
+    zone = RawZone(spark, base)
+    cur = T.current_versions(zone.order_lines, T.CURRENT_VERSION_COLUMNS).filter(F.col("supplierid").isNotNull())
+    sup = T.supplier_dedup(zone.suppliers).select(
+        F.col("supplier_id").alias("_sup_id"), "supplier_name", "road_transport_cost", "sea_transport_cost",
+        "air_transport_cost")
+    k = cur.join(sup, F.col("supplierid") == F.col("_sup_id"), "left")
+    q = F.col("sales_quantity")
+    carbon = F.when(q.isNotNull(), q.cast("double") * T.M.ship_factor_supplier_cost())
     returned = F.sum(T.M.flag(T.M.is_true("return_flag")))
     qty = F.sum("sales_quantity")
     # supplier_name is one value per id (deduplicated dimension), so grouping by
     # both keeps one row per supplier and lets Spark use a hash aggregate.
     return k.groupBy("supplierid", "supplier_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.avg(F.col("otif_flag").cast("double")).alias("otif_rate"),
-        F.avg("order_to_cash_cycle_days").alias("avg_cycle_days"),
-        F.avg("carrier_lead_time_variance").alias("avg_lead_variance"),
+        F.avg(T.M.otif_flag().cast("double")).alias("otif_rate"),
+        F.avg(T.M.days_between("order_date", "actual_delivery_date")).alias("avg_cycle_days"),
+        F.avg(T.M.days_between("expected_delivery_date", "actual_delivery_date")).alias("avg_lead_variance"),
         F.when(qty.isNotNull() & (qty != 0), returned.cast("double") / qty.cast("double")).alias("return_ratio"),
-        F.coalesce(F.sum("carbon_footprint_est"), F.lit(0.0)).alias("total_carbon"))
+        F.coalesce(F.sum(carbon), F.lit(0.0)).alias("total_carbon"))
 
 
 def distinct_customers_per_supplier_approx(spark: SparkSession, base: str,
