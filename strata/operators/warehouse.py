@@ -28,6 +28,8 @@ LAYERS = ("raw", "stg", "wi", "br")
 
 
 class Warehouse:
+    """The four layer databases of one warehouse root, and table writes that are safe to repeat."""
+
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str | None = None):
         self.spark = spark
         self.root = (root or run_folder(spark, "warehouse")).rstrip("/")
@@ -77,8 +79,9 @@ class Warehouse:
     def replace_partitions(self, full_name: str, df: DataFrame) -> None:
         """Overwrite only the partitions present in ``df``; the others stay untouched.
 
-        ``df`` may read the table itself: it is checkpointed first, as in
-        ``replace``.
+        ``df`` may read the partitions it replaces: it is checkpointed first
+        (reliable storage), which cuts its lineage back to the table before the
+        partitions are overwritten.
         """
         target_cols = self.read(full_name).columns
         materialised = df.select(*target_cols).checkpoint(eager=True)
