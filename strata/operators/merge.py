@@ -78,11 +78,10 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
          else F.col(c).cast(target.schema[c].dataType)).alias(c) if c in source.columns
         else F.lit(None).cast(target.schema[c].dataType).alias(c)
         for c in cols])
-    src_keys = src.select(*keys)
-    inserts_or_all = src
     if update_cols is None:
+        src_keys = src.select(*keys)
         kept = target.join(src_keys, key_condition(target, src_keys, keys, null_safe), "left_anti")
-        return kept.unionByName(inserts_or_all)
+        return kept.unionByName(src)
     update_cols = [c for c in update_cols if c not in keys]
     renamed = src.select(*keys, *[F.col(c).alias(_SRC + c) for c in update_cols],
                          F.lit(True).alias(_MATCHED))
