@@ -336,8 +336,19 @@ def order_kpis_null_variants(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gmroi_query(spark: SparkSession, base: str) -> DataFrame:
-    """Gross margin return on inventory per current order line."""
-    return order_kpis_frame(_zone(spark, base)).select(*ORDER_GRAIN, "gmroi")
+    """Gross margin return on inventory per current order line.
+
+    Only the latest inventory and the product master take part, so only those
+    two dimensions are joined.
+    """
+    zone = _zone(spark, base)
+    cur = current_versions(zone.order_lines, CURRENT_VERSION_COLUMNS)
+    inv = inventory_latest(zone.inventory).select(
+        F.col("product_id").alias("_ip"), F.col("supplier_id").alias("_is"), "inventory_units")
+    prod = product_latest_by_eol(zone.products).select(F.col("product_id").alias("_pp"), "unit_price")
+    j = (cur.join(inv, (F.col("productid") == F.col("_ip")) & (F.col("supplierid") == F.col("_is")), "left")
+         .join(prod, F.col("productid") == F.col("_pp"), "left"))
+    return j.select(*ORDER_GRAIN, M.gmroi().alias("gmroi"))
 
 
 def final_dedup(enriched: DataFrame) -> DataFrame:
