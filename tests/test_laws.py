@@ -72,3 +72,11 @@ def test_drift_swaps_added_and_removed(spark, old, new):
          for r in detect_drift(backward).collect()}
     assert f == b
     assert detect_drift(same).count() == 0
+
+
+def test_enrichment_keeps_one_row_per_current_grain(spark, odd):
+    from strata.plans import transform
+    enriched = transform.orders_enriched(spark, odd)
+    current = transform.order_latest_version(spark, odd)
+    grain = ["sales_order_no", "productid", "supplierid"]
+    assert enriched.count() == current.count() == enriched.select(*grain).distinct().count()
