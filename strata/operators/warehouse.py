@@ -22,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from strata.session import run_folder
+from strata.session import checkpoint_root, run_folder
 
 LAYERS = ("raw", "stg", "wi", "br")
 
@@ -84,6 +84,7 @@ class Warehouse:
         partitions are overwritten.
         """
         target_cols = self.read(full_name).columns
+        checkpoint_root(self.spark)  # the checkpoint below needs the shared folder
         materialised = df.select(*target_cols).checkpoint(eager=True)
         (materialised.write.option("partitionOverwriteMode", "dynamic")
          .insertInto(full_name, overwrite=True))

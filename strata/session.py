@@ -12,6 +12,7 @@ live under the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,15 +61,19 @@ def build_session(app_name: str = "strata", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a machine-local temporary folder
-    would not survive the loss of an executor on a cluster.
+    On a cluster it must be set: a machine-local temporary folder would not
+    survive the loss of an executor.  Only in local mode (one machine, as in
+    tests) is a new scratch folder taken when none is named.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="strata-checkpoint-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
