@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ from strata.llm.common import pieces, read_table
 DROPOUT = 0.1
 SEED = 42
 MODEL_FILE = "piece_bpe_32k.model"
-LANES = 32768  # words merged side by side
+LANES = 16384  # words merged side by side
+PIECE_BYTES = 2 << 20  # bytes of text encoded at once
+COMMON = 384  # character codes below this one have a plain table of pairs
+IDS_AT_ONCE = 1 << 19  # ids decoded at once
 LONG = 200  # longer words are merged one by one with a heap
 
 
@@ -94,9 +98,28 @@ class Vocabulary:
                 found += [known] if known is not None else [self.byte_ids[b] for b in part.encode()]
         return found, seen
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a segmentation; the first space was added by encoding."""
-        return b"".join(map(self.texts.__getitem__, ids))[1:].decode(errors="replace")
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The texts of many segmentations; `counts` has the number of ids of each.
+
+        The space that encoding put first is taken off.  Ids that don't form valid text, which
+        encoding never gives, decode to replacement characters.
+        """
+        sizes = np.array([len(t) for t in self.texts], np.int32)
+        source, places = np.frombuffer(b"".join(self.texts), np.uint8), np.cumsum(sizes, dtype=np.int32) - sizes
+        starts, lengths = places[ids], sizes[ids]
+        rows = np.concatenate([[0], np.cumsum(counts)])
+        first = rows[:-1][counts > 0]
+        cut = np.minimum(lengths[first], 1)
+        starts[first] += cut
+        lengths[first] -= cut
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int32)]).astype(np.int32)
+        data = source[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1], dtype=np.int32)]
+        texts = pa.StringArray.from_buffers(len(counts), pa.py_buffer(ends[rows]), pa.py_buffer(data))
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:
+            texts = pa.array([t.decode(errors="replace") for t in texts.cast(pa.binary()).to_pylist()], pa.string())
+        return texts
 
 
 def draws(keys: np.ndarray, share: float) -> np.ndarray:
@@ -137,6 +160,11 @@ class PairTable:
             self.of_code[ord(symbol)] = number[symbol]
         pairs = [(number[p[:i]] << 20 | number[p[i:]], number[p]) for p in merged for i in range(1, len(p))
                  if p[:i] in number and p[i:] in number]
+        # Neighbours of one byte or two each are looked up in a plain table, as most first pairs are.
+        self.near = np.full((COMMON, COMMON), self.none, np.int32)
+        for p in merged:
+            if len(p) == 2 and max(p) < chr(COMMON):
+                self.near[ord(p[0]), ord(p[1])] = number[p]
         self.keys, self.values = np.full(self.SLOTS, -1, np.int64), np.full(self.SLOTS, self.none, np.int32)
         keys, values = np.array(pairs, np.int64).reshape(-1, 2).T
         slots = self._slots(keys)
@@ -150,6 +178,16 @@ class PairTable:
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
 
+    def first_pairs(self, codes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """What each character merges into with the next one."""
+        found = np.full(len(codes), self.none, np.int32)
+        left, right = codes[:-1], codes[1:]
+        rare = np.maximum(left, right) >= COMMON
+        found[:-1] = self.near[np.minimum(left, COMMON - 1), np.minimum(right, COMMON - 1)]
+        at = np.flatnonzero(rare)
+        found[at] = self.merge(symbols[at], symbols[at + 1])
+        return found
+
     def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merged symbols, `none` where a pair doesn't merge."""
         keys = left.astype(np.int64) << 20 | right
@@ -190,14 +228,17 @@ class Encoder:
         begins[texts] = True
         return np.flatnonzero(begins)
 
-    def _merge(self, symbols: np.ndarray, keys: np.ndarray) -> None:
-        """Merge the rows of a matrix in place; symbols that are used up become -1."""
+    def _merge(self, symbols: np.ndarray, pairs: np.ndarray, keys: np.ndarray) -> None:
+        """Merge the rows of a matrix in place; symbols that are used up become -1.
+
+        `pairs` holds what each symbol merges into with the next one.
+        """
         none, merge = self.pairs.none, self.pairs.merge
         count, width = symbols.shape[0], symbols.shape[1] + 2  # one empty column on either side
         flat = np.full((count, width), none, np.int32)
         flat[:, 1:-1] = symbols
         agenda = np.full((count, width), none, np.int32)
-        agenda[:, 1:-2] = merge(flat[:, 1:-2].ravel(), flat[:, 2:-1].ravel()).reshape(count, -1)
+        agenda[:, 1:-2] = pairs[:, :-1]
         grid, flat = agenda, flat.ravel()
         agenda = agenda.ravel()
         after = np.arange(1, count * width + 1, dtype=np.int32)
@@ -240,6 +281,8 @@ class Encoder:
         keys = _mixed(seeds[owner] + place * np.uint64(0xD1B54A32D192ED03))
 
         symbols = self.pairs.of_code[codes]
+        pairs = self.pairs.first_pairs(codes, symbols)
+        pairs[starts[1:] - 1] = self.pairs.none
         order = np.argsort(lengths, kind="stable")
         edges = np.searchsorted(lengths[order], [1, 4, 6, 8, 10, 12, 16, 24, 40, 80, LONG], side="right")
         for low, high in zip(edges, edges[1:]):
@@ -248,10 +291,17 @@ class Encoder:
                 width = int(lengths[words].max())
                 cells = starts[words][:, None] + np.arange(width)
                 inside = np.arange(width) < lengths[words][:, None]
-                block = np.where(inside, symbols[np.minimum(cells, len(symbols) - 1)], self.pairs.none)
-                self._merge(block, keys[words])
+                block, first_pairs = (np.where(inside, x[np.minimum(cells, len(x) - 1)], self.pairs.none) for x in (symbols, pairs))
+                self._merge(block, first_pairs, keys[words])
                 symbols[cells[inside]] = block[inside]
-        ids = np.where(symbols >= 0, self.pairs.ids[symbols], -2)  # -1: needs bytes, -2: merged away
+        used = symbols >= 0
+        ids = self.pairs.ids[symbols]
+        single = np.flatnonzero((ids < 0) & used & (codes < 0x80))
+        ids[single] = self.byte_ids[codes[single]]
+        if edges[-1] == len(order) and not (used & (ids < 0)).any():
+            before = np.concatenate([[0], np.cumsum(used, dtype=np.int32)])
+            return ids[used], np.diff(before[np.append(ends - sizes, len(codes))])
+        ids[~used] = -2  # merged away; -1 needs several bytes
         return self._with_bytes(ids, codes, order[edges[-1]:], starts, lengths, keys, ends - sizes)
 
     def _with_bytes(self, ids, codes, long_words, starts, lengths, keys, texts) -> tuple[np.ndarray, np.ndarray]:
@@ -283,8 +333,8 @@ class Encoder:
         return out, np.diff(before[np.append(texts, len(codes))])
 
 
-def _append(df: DataFrame, column: str, added: str, make, keep: list[str]) -> DataFrame:
-    """`df` with one more column, made batch by batch; `make` runs once per task."""
+def _append(df: DataFrame, column: str, added: str, make, parts, keep: list[str]) -> DataFrame:
+    """`df` with one more column; `parts` cuts batches, and `make` runs once per task."""
     new = StructType.fromDDL(added)
     kept = [c for c in keep if c.lower() != new[0].name.lower()]
     schema = StructType([df.schema[c] for c in kept] + new.fields)
@@ -292,8 +342,7 @@ def _append(df: DataFrame, column: str, added: str, make, keep: list[str]) -> Da
     def run(batches):
         work = make()
         for batch in batches:
-            parts = pieces(batch, column) if not pa.types.is_list(batch.column(column).type) else [batch]
-            for part in parts:
+            for part in parts(batch):
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), work(part.column(column))], schema.names)
 
     return df.select(*dict.fromkeys([*kept, column])).mapInArrow(run, schema)
@@ -307,10 +356,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", d
     null ids and empty texts none.  Equal texts are segmented alike.  `keep` names the columns to
     keep (default: all); a column called `piece_ids` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
     def make():
-        encoder = Encoder(shared.value, dropout, seed)
+        encoder = Encoder(vocabulary, dropout, seed)
 
         def run(texts):
             ids, counts = encoder.encode([t or "" for t in texts.to_pylist()])
@@ -319,18 +366,30 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", d
 
         return run
 
-    return _append(docs, text, "piece_ids array<int>", make, docs.columns if keep is None else keep)
+    return _append(docs, text, "piece_ids array<int>", make, lambda batch: pieces(batch, text, PIECE_BYTES),
+                   docs.columns if keep is None else keep)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", keep: list[str] | None = None) -> DataFrame:
     """Add `decoded`, the text that the ids stand for; null ids give null."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    def parts(batch):
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(ends):
+            done = ends[start - 1] if start else 0
+            end = max(int(np.searchsorted(ends, done + IDS_AT_ONCE, side="right")), start + 1)
+            yield batch.slice(start, end - start)
+            start = end
 
     def make():
-        decode = shared.value.decode
-        return lambda lists: pa.array([None if x is None else decode(x) for x in lists.to_pylist()], pa.string())
+        def run(lists):
+            counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+            texts = vocabulary.decode(lists.flatten().to_numpy(zero_copy_only=False), counts)
+            return pc.if_else(lists.is_valid(), texts, None)
+
+        return run
 
-    return _append(encoded, ids, "decoded string", make, encoded.columns if keep is None else keep)
+    return _append(encoded, ids, "decoded string", make, parts, encoded.columns if keep is None else keep)
 
 
 def default_vocabulary(folder: str | None = None) -> Vocabulary:
