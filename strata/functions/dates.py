@@ -71,7 +71,8 @@ def _timestamp_by_layout(s: Column, layout: str) -> Column:
     y, mo, d, h, mi, sec = groups
     ts = F.try_make_timestamp_ntz(part(y, "int"), part(mo, "int"), part(d, "int"),
                                   part(h, "int"), part(mi, "int"), part(sec, "decimal(16,6)"))
-    return F.when(s.rlike(pattern), ts)
+    # make_timestamp would turn a 60th second into the next minute
+    return F.when(s.rlike(pattern) & (part(sec, "decimal(16,6)") < 60), ts)
 
 
 def parse_timestamp(c, layouts=ISO_FIRST) -> Column:

@@ -10,8 +10,6 @@ returns it unchanged.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,9 +24,3 @@ def normalize_identifier(c) -> Column:
     cleaned = F.regexp_replace(F.regexp_replace(F.coalesce(s, F.lit("")), _OUTSIDE, "_"),
                                _EDGE_UNDERSCORES, "")
     return F.upper(F.when(cleaned == "", F.lit(EMPTY_NAME)).otherwise(cleaned))
-
-
-def normalize_name(name: str | None) -> str:
-    """Plain-Python form, for names held in a schema."""
-    cleaned = re.sub(_EDGE_UNDERSCORES, "", re.sub(_OUTSIDE, "_", (name or "").strip()))
-    return (cleaned or EMPTY_NAME).upper()

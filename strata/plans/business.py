@@ -53,7 +53,7 @@ def supplier_product_mode_summary(spark: SparkSession, base: str) -> DataFrame:
     summary = mode_summary(T.order_kpis_frame(RawZone(spark, base))).checkpoint()
     table = wh.name("br", "br_supplier_product_summary")
     for _ in range(2):  # the second run shows the rerun leaves the target unchanged
-        write_or_merge(wh, table, summary, MODE_SUMMARY_KEYS, null_safe=["mode_of_shipping"],
+        write_or_merge(wh, table, summary, MODE_SUMMARY_KEYS, null_safe=True,
                        types=MODE_SUMMARY_TYPES)
     return summary
 
@@ -61,15 +61,15 @@ def supplier_product_mode_summary(spark: SparkSession, base: str) -> DataFrame:
 def merge_null_mode_key(spark: SparkSession, base: str, cut: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
     """Merge the mode summary of all rows into the one of rows landed before ``cut``.
 
-    The shipping mode is matched NULL-safely (NULL equals NULL, an empty text
-    stays distinct); supplier and product by plain equality.
+    In all three keys NULL equals NULL and an empty text stays distinct, so
+    merging the same rows again changes nothing.
     """
     zone = RawZone(spark, base)
     cols = ["supplierid", "productid", "mode_of_shipping", "total_sales_quantity", "otif_rate"]
     early_lines = zone.order_lines.filter(F.col("loaded_at") < ntz_literal(cut))
     target = mode_summary(T.order_kpis_frame(zone, early_lines)).select(*cols)
     source = mode_summary(T.order_kpis_frame(zone)).select(*cols)
-    return merge_upsert(target, source, MODE_SUMMARY_KEYS, null_safe=["mode_of_shipping"])
+    return merge_upsert(target, source, MODE_SUMMARY_KEYS, null_safe=True)
 
 
 def _kpi_rows(zone: RawZone, two_keys: bool = False) -> DataFrame:

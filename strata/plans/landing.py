@@ -68,7 +68,7 @@ def land_csv_uploads(wh: Warehouse, uploads: DataFrame, if_exists: str = "replac
 
 
 def _land_csv(wh: Warehouse, uploads: DataFrame, recs: DataFrame, if_exists: str) -> DataFrame:
-    types = C.column_profile(recs)
+    types = C.column_profile(recs, sample_rows=None)  # of all rows, so that every value fits
     names = C.raw_table_names(uploads)
     meta_rows = (types.join(names, "upload_id")
                  .select("raw_table", "upload_id", "position", "column_name", "rule", "data_type")
@@ -111,7 +111,7 @@ def land_api_records(wh: Warehouse, payloads: DataFrame, if_exists: str = "repla
 
 
 def _land_api(wh: Warehouse, recs: DataFrame, if_exists: str) -> DataFrame:
-    cols = J.infer_columns(recs, ["raw_table"])
+    cols = J.infer_columns(recs, ["raw_table"], sample=None)
     meta_rows = cols.orderBy("raw_table", "position").collect()
     by_table: dict[str, list] = defaultdict(list)
     for r in meta_rows:

@@ -494,8 +494,8 @@ s AS (SELECT supplierid, productid, mode_of_shipping, total_sales_quantity, otif
       FROM ({SUPPLIER_PRODUCT_MODE_SUMMARY}))
 SELECT * FROM s
 UNION ALL
-SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.supplierid = t.supplierid AND s.productid = t.productid
-  AND s.mode_of_shipping IS NOT DISTINCT FROM t.mode_of_shipping)"""
+SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.supplierid IS NOT DISTINCT FROM t.supplierid
+  AND s.productid IS NOT DISTINCT FROM t.productid AND s.mode_of_shipping IS NOT DISTINCT FROM t.mode_of_shipping)"""
 
 SUPPLIER_PRODUCT_METRICS_AVG = f"""{ENRICHED}
 SELECT supplierid, productid, sum(sales_quantity)::BIGINT AS total_sales_quantity,

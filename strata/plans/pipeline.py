@@ -76,7 +76,7 @@ def run_layers(spark: SparkSession, base: str, wh: Warehouse | None = None,
     def business() -> int:
         summary = B.mode_summary(wh.read(fact_table))
         return write_or_merge(wh, summary_table, summary, B.MODE_SUMMARY_KEYS,
-                              null_safe=["mode_of_shipping"], types=B.MODE_SUMMARY_TYPES).count()
+                              null_safe=True, types=B.MODE_SUMMARY_TYPES).count()
 
     report, failed = [], False
     for step, (name, fn) in enumerate([("staging", staging), ("transform", transform),
@@ -90,7 +90,7 @@ def run_layers(spark: SparkSession, base: str, wh: Warehouse | None = None,
             report.append((name, step, "SUCCESS", int(rows), round(time.monotonic() - t0, 3), None))
         except Exception as exc:  # the report carries the failure; later layers are skipped
             failed = True
-            report.append((name, step, "FAILED", None, round(time.monotonic() - t0, 3), str(exc)[:1000]))
+            report.append((name, step, "FAILED", None, round(time.monotonic() - t0, 3), str(exc)))
     return report
 
 

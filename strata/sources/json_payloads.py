@@ -36,8 +36,12 @@ def _is_list_of_objects(t: Column) -> Column:
                       & F.forall(items, lambda e: _is_object_text(e)), F.lit(False))
 
 
+# White space that may stand around a JSON value.
+JSON_SPACE = " \t\r\n"
+
+
 def _valid_json(body: Column) -> Column:
-    b = F.trim(body)
+    b = F.btrim(body, F.lit(JSON_SPACE))
     closed = ((b.startswith("{") & b.endswith("}")) | (b.startswith("[") & b.endswith("]"))
               | ~(b.startswith("{") | b.startswith("[")))
     return F.try_parse_json(body).isNotNull() & closed
@@ -47,7 +51,7 @@ def classify(payloads: DataFrame) -> DataFrame:
     """Each payload once, with ``records`` (array of raw JSON texts) or a ``skip_reason``."""
     once = payloads.dropDuplicates(["payload_id"])
     body = F.col("body")
-    b = F.ltrim(body)
+    b = F.ltrim(body, F.lit(JSON_SPACE))
     items = F.from_json(body, ARRAY_OF_TEXT)
     keys = F.json_object_keys(body)
     members = F.from_json(body, MAP_OF_TEXT)
@@ -113,12 +117,12 @@ def record_values(records: DataFrame) -> DataFrame:
                       F.col("_e.key_pos").alias("key_pos"), F.col("_e.value").alias("value"))
 
 
-def infer_columns(records: DataFrame, group: list[str], sample: int = 200) -> DataFrame:
+def infer_columns(records: DataFrame, group: list[str], sample: int | None = 200) -> DataFrame:
     """Columns and types per group of records (e.g. per endpoint).
 
     Records are ordered by fetched_at, payload_id, record_index within the
     group; columns take the first-seen order of their normalised names; types
-    come from the first ``sample`` records, NULL or absent values are blank,
+    come from the first ``sample`` records (None: all), NULL or absent values are blank,
     and DATE / TIMESTAMP_NTZ are reported as VARCHAR.
 
     A group may hold most of the records, so no step ranks a whole group:
@@ -133,8 +137,8 @@ def infer_columns(records: DataFrame, group: list[str], sample: int = 200) -> Da
     pw = Window.partitionBy(*group).orderBy("_first")
     cols = first.select(*group, "column_name", F.row_number().over(pw).cast("int").alias("position"))
     w = Window.partitionBy(*group).orderBy(*order)
-    head = records.withColumn("_rec_no", F.row_number().over(w)).filter(F.col("_rec_no") <= sample) \
-        .drop("_rec_no")
+    head = records if sample is None else (
+        records.withColumn("_rec_no", F.row_number().over(w)).filter(F.col("_rec_no") <= sample).drop("_rec_no"))
     sampled = record_values(head).select(*group, "column_name", strip_text(F.col("value")).alias("v")) \
         .filter(F.col("v") != "")
     flags = sampled.groupBy(*group, "column_name").agg(F.count(F.lit(1)).alias("_nb"), *I.fold_rules(F.col("v")))

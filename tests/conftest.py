@@ -1,5 +1,6 @@
 import math
 import os
+import re
 import sys
 import tempfile
 from datetime import date, datetime
@@ -15,6 +16,12 @@ TABLES = ["order_lines", "inventory_snapshots", "product_master", "supplier_mast
           "load_control", "schema_snapshots", "csv_uploads", "api_payloads"]
 
 
+def expected_name(text: str | None) -> str:
+    """The warehouse identifier of a header: its runs of letters, digits and underscores."""
+    runs = re.findall("[0-9A-Za-z_]+", text or "")
+    return "_".join(runs).strip("_").upper() or "CSV_TABLE"
+
+
 def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 

@@ -6,9 +6,8 @@ import os
 
 import pytest
 
-from strata.functions.identifiers import normalize_name
 from strata.sources import csv_text as C
-from tests.conftest import data_dir
+from tests.conftest import data_dir, expected_name
 
 # Made-up uploads for the test: odd layouts, quoting and broken headers.
 ODD_UPLOADS = [
@@ -43,7 +42,7 @@ def expected_check(upload_id, name, content):
     head = recs[0]
     if any(h.strip() == "" for h in head):
         return (upload_id, name, False, "blank_header", None)
-    norm = [normalize_name(h) for h in head]
+    norm = [expected_name(h) for h in head]
     dups = sorted({n for n in norm if norm.count(n) > 1})
     if dups:
         return (upload_id, name, False, "duplicate_columns",
@@ -92,5 +91,5 @@ def test_identifier_normalize_laws(spark, sf001):
     rows = identifier_normalize(spark, sf001).collect()
     assert rows
     for r in rows:
-        assert normalize_name(r.column_name) == r.column_name
-        assert normalize_name(r.header.lower()) == r.column_name
+        assert expected_name(r.column_name) == r.column_name
+        assert expected_name(r.header.lower()) == r.column_name

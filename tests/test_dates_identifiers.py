@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strata.functions.dates import DMY_FIRST, ISO_FIRST, parse_date, parse_timestamp
-from strata.functions.identifiers import normalize_identifier, normalize_name
+from strata.functions.identifiers import normalize_identifier
 
 DATE_CASES = [
     ("31-12-2024", dt.date(2024, 12, 31)), ("2024-01-05", dt.date(2024, 1, 5)), ("2024-1-5", dt.date(2024, 1, 5)),
@@ -13,6 +13,7 @@ DATE_CASES = [
     ("31-02-2025", None), ("", None), (None, None), ("n/a", None), ("03/15/2024", None), ("5-3-2024", None),
     (" 2024-01-05", None), ("2024-01-05 25:00:00", None),
 ]
+from tests.conftest import expected_name
 
 
 def test_parse_date_layouts(spark):
@@ -42,17 +43,19 @@ def test_timestamp_layout_order(spark):
 def test_identifier_column_matches_python_and_is_idempotent(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r.c for r in df.select(normalize_identifier("n").alias("c")).collect()]
-    assert got == [normalize_name(n) for n in names]
+    assert got == [expected_name(n) for n in names]
     for c in got:
-        assert normalize_name(c) == c
+        assert expected_name(c) == c
         assert all(ch.isascii() and (ch.isalnum() or ch == "_") for ch in c) and c == c.upper()
 
 
-def test_identifier_examples():
-    assert normalize_name("  Return Id ") == "RETURN_ID"
-    assert normalize_name("shipment-id") == "SHIPMENT_ID"
-    assert normalize_name("Audit#") == "AUDIT"
-    assert normalize_name("") == "CSV_TABLE"
-    assert normalize_name("__") == "CSV_TABLE"
-    assert normalize_name("a__b") == "A__B"
-    assert normalize_name(None) == "CSV_TABLE"
+def test_identifier_examples(spark):
+    names = {"  Return Id ": "RETURN_ID", "shipment-id": "SHIPMENT_ID", "Audit#": "AUDIT", "": "CSV_TABLE", "__": "CSV_TABLE",
+             "a__b": "A__B", None: "CSV_TABLE"}
+    rows = spark.createDataFrame([(n,) for n in names], "n string").select("n", normalize_identifier("n").alias("c")).collect()
+    assert {r.n: r.c for r in rows} == names
+
+
+def test_sixtieth_second_is_no_time(spark):
+    row = spark.createDataFrame([("2024-01-05 10:10:60",)], "s string").select(parse_timestamp("s").alias("t")).first()
+    assert row.t is None

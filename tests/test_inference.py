@@ -9,7 +9,6 @@ import re
 
 import pytest
 
-from strata.functions.identifiers import normalize_name
 from strata.sources import csv_text as C
 from strata.sources import json_payloads as J
 
@@ -19,6 +18,7 @@ DATES = [(r"(\d{4})-(\d{1,2})-(\d{1,2})", (1, 2, 3)), (r"(\d{1,2})-(\d{1,2})-(\d
 STAMPS = [(r"(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})", (1, 2, 3, 4, 5, 6)),
           (r"(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\.\d{1,6}", (1, 2, 3, 4, 5, 6)),
           (r"(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})", (3, 2, 1, 4, 5, 6))]
+from tests.conftest import expected_name
 
 
 def _fits(v, pattern, groups):
@@ -80,10 +80,10 @@ def test_csv_types_and_loss_match_python(spark, folder):
         for pos, h in enumerate(head):
             col = [r[pos] if pos < len(r) else None for r in data]
             rule = rule_of(col[:200])
-            want_types[(u.upload_id, pos + 1)] = (normalize_name(h), type_of(rule))
+            want_types[(u.upload_id, pos + 1)] = (expected_name(h), type_of(rule))
             test = dict(TESTS).get(rule, lambda v: True)
             vals = [v.strip() for v in col if v is not None and v.strip() != ""]
-            want_loss[(u.upload_id, normalize_name(h))] = (len(data), len(vals), sum(not test(v) for v in vals))
+            want_loss[(u.upload_id, expected_name(h))] = (len(data), len(vals), sum(not test(v) for v in vals))
     assert got_types == want_types
     assert got_loss == want_loss
 
@@ -164,8 +164,8 @@ def test_json_columns_match_python(spark, sf001):
         for i, rec in enumerate(recs):
             seen = {}
             for k, v in rec.items():
-                seen[normalize_name(k)] = v
-            for name in [normalize_name(k) for k in rec]:
+                seen[expected_name(k)] = v
+            for name in [expected_name(k) for k in rec]:
                 if name not in order:
                     order.append(name)
             if i < 200:

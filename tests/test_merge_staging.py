@@ -140,3 +140,14 @@ def test_existing_target_keeps_its_columns_and_types(spark):
     assert rows(out) == [("a", 2), ("b", 3)]
     with pytest.raises(ValueError):
         write_or_merge(wh, wh.name("br", "absent"), src, ["k"], create=False)
+
+
+def test_mode_summary_merge_keeps_one_row_per_key_on_reruns(spark, odd):
+    from strata.operators.merge import merge_upsert
+    from strata.plans import business
+
+    merged = business.merge_null_mode_key(spark, odd).checkpoint()
+    keys = business.MODE_SUMMARY_KEYS
+    assert merged.count() == merged.select(*keys).distinct().count()
+    again = merge_upsert(merged, merged, keys, null_safe=True)
+    assert again.count() == merged.count()

@@ -3,12 +3,12 @@
 import json
 import re
 
-from strata.functions.identifiers import normalize_name
 from strata.plans import ingest
 from tests.test_inference import python_extract, rule_of, type_of
 
 WORDS_TRUE = {"true", "1", "yes", "y"}
 WORDS = WORDS_TRUE | {"false", "0", "no", "n"}
+from tests.conftest import expected_name
 
 
 def _text(v):
@@ -46,7 +46,7 @@ def test_reconcile_matches_python(spark, sf001):
         for i, rec in enumerate(python_extract(p.body, p.http_status) or []):
             by_name = {}
             for k, v in rec.items():
-                by_name[normalize_name(k)] = v
+                by_name[expected_name(k)] = v
             want[(p.payload_id, i)] = tuple(
                 _convert(_text(by_name.get(name)), t) for name, t in ingest.ORDERS_TARGET)
     assert got.keys() == want.keys()
@@ -72,7 +72,7 @@ def test_batch_drift_matches_python(spark, sf001):
         for i, rec in enumerate(recs):
             seen = {}
             for k, v in rec.items():
-                seen[normalize_name(k)] = v
+                seen[expected_name(k)] = v
             for name in seen:
                 values.setdefault(name, [])
             if i < 200:
