@@ -181,6 +181,7 @@ def test_mixing_meets_weights(spark, docs):
     for r in mixed.select("source", F.length("text").alias("n")).collect():
         sizes[r.source] += r.n or 0
     assert 2.5 < sizes["s1"] / sizes["s0"] < 3.5 and sizes["s2"] == 0
-    assert sorted(mixed.select("doc_id").collect()) == sorted(mixing.mix_sources(docs.repartition(7), rates).select("doc_id").collect()) \
-        if not mixed.where("doc_id IS NULL").count() else True
+    again = mixing.mix_sources(docs.repartition(7), rates)
+    ids, same = (sorted(r.doc_id for r in x.where("doc_id IS NOT NULL").collect()) for x in (mixed, again))
+    assert ids == same
     assert mixing.mix_sources(docs.limit(0), mixing.source_rates(docs.limit(0))).count() == 0
