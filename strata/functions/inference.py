@@ -22,6 +22,7 @@ BOOLEAN_WORDS = ["true", "false", "0", "1", "yes", "no", "y", "n"]
 TRUE_WORDS = ["true", "1", "yes", "y"]
 
 INTEGER = r"^[+-]?\d+$"
+TOO_LONG = r"^[+-]?\d{39,}$"  # no warehouse number holds these
 DECIMAL = r"(?i)^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)$"
 
 # Date layouts in the order they are tried: (name, full-match regex, positions

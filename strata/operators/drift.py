@@ -105,14 +105,14 @@ def column_lifecycle(snapshots: DataFrame) -> DataFrame:
     """History of every column across the listings of its database.
 
     A type change is counted when the column's type differs from its type in
-    the immediately preceding listing of the database.
+    the previous listing that holds the column.
     """
     norm = normalize_listings(snapshots)
     order = listing_order(norm)
     rows = norm.join(order.select(*LISTING, "seq", "is_latest"), LISTING)
     w = Window.partitionBy("database_name", "table_key", "column_name").orderBy("seq")
-    rows = rows.withColumn("_prev_seq", F.lag("seq").over(w)).withColumn("_prev_type", F.lag("data_type").over(w))
-    changed = (F.col("_prev_seq") == F.col("seq") - 1) & (F.col("_prev_type") != F.col("data_type"))
+    changed = F.col("_prev_type") != F.col("data_type")
+    rows = rows.withColumn("_prev_type", F.lag("data_type").over(w))
     return rows.groupBy("database_name", "table_key", "column_name").agg(
         F.min("taken_at").alias("first_seen"), F.max("taken_at").alias("last_seen"),
         F.count(F.lit(1)).alias("listings"), F.count_if(changed).alias("type_changes"),

@@ -21,12 +21,15 @@ The source must hold one row per key, else the merge is ambiguous;
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _MATCHED = "__strata_matched"
 _SRC = "__src_"
 
@@ -58,6 +61,12 @@ def assert_unique_keys(source: DataFrame, keys: Sequence[str],
         raise AmbiguousMergeError(f"merge source holds key {dup[0].asDict()} on more than one row")
 
 
+def unshared_columns(target: DataFrame, source: DataFrame) -> dict[str, list[str]]:
+    """Columns that only one side of a merge has."""
+    return {"target_only": [c for c in target.columns if c not in source.columns],
+            "source_only": [c for c in source.columns if c not in target.columns]}
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
                  update_cols: Sequence[str] | None = None,
                  null_safe: bool | Sequence[str] = False, check_unique: bool = True) -> DataFrame:
@@ -71,6 +80,9 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     if check_unique:
         assert_unique_keys(source, keys, null_safe)
     cols = target.columns
+    unshared = unshared_columns(target, source)
+    if any(unshared.values()):
+        log.warning("merge source and target differ in columns: %s", unshared)
     # The target's columns and types are fixed: source columns are cast to them,
     # missing ones become typed NULLs, extra ones are not merged.
     src = source.select(*[

@@ -95,22 +95,29 @@ class StagingLoader:
         self.wh.replace(self.control_name, stamp_control(self.control(), list(sources), as_of))
         return self.control()
 
-    def incremental(self, source: str, df: DataFrame, ts_col: str, upper=None) -> DataFrame:
-        """Stage rows with ``mark < ts_col`` (and ``ts_col < upper`` when given); advance the mark.
+    def stage_new(self, source: str, df: DataFrame, ts_col: str, upper=None) -> tuple[DataFrame, object]:
+        """Stage rows with ``mark < ts_col`` (and ``ts_col < upper`` when given).
 
-        Returns the staged rows as written.  The mark only moves after the
-        staging table is complete; with nothing staged it stays.
+        Returns the staged rows as written and the mark to ``advance`` to once
+        they are processed; it is None when nothing was staged.
         """
         self.init_control()
-        mark = read_mark(self.control(), source)
-        cond = F.col(ts_col) > _ts(mark)
+        cond = F.col(ts_col) > _ts(read_mark(self.control(), source))
         if upper is not None:
             cond = cond & (F.col(ts_col) < _ts(upper))
         stg = self.staging_name(source)
         self.wh.create_like(stg, df.schema)
         df.filter(cond).write.insertInto(stg, overwrite=True)
         staged = self.wh.read(stg)
-        new_mark = staged.agg(F.max(ts_col).alias("m")).collect()[0]["m"]
-        if new_mark is not None and new_mark > mark:
+        return staged, staged.agg(F.max(ts_col).alias("m")).collect()[0]["m"]
+
+    def advance(self, source: str, new_mark) -> None:
+        """Move the source's mark; None leaves it."""
+        if new_mark is not None:
             self.wh.replace(self.control_name, advance_control(self.control(), source, new_mark))
+
+    def incremental(self, source: str, df: DataFrame, ts_col: str, upper=None) -> DataFrame:
+        """Stage the rows landed after the mark, then advance it; the staged rows."""
+        staged, new_mark = self.stage_new(source, df, ts_col, upper)
+        self.advance(source, new_mark)
         return staged

@@ -11,7 +11,12 @@ folder under the warehouse root, and then points the table at it
 while they are read, readers see the old version until the pointer moves, and
 a write retried after a lost executor only touches the new folder.  Older
 versions stay in storage (as snapshots of a table format would); retention is
-left to the operator.  A row-level table format (Delta, Iceberg) would do the
+left to the operator.
+
+A warehouse named by root and prefix, as arguments or session settings, keeps
+its tables from run to run; Spark finds them again through its catalog, which
+has to be a persistent one (Hive) if runs are separate processes.  Without a
+name every run takes a new warehouse.  A row-level table format (Delta, Iceberg) would do the
 same with ``MERGE INTO``.
 """
 
@@ -26,14 +31,19 @@ from strata.session import checkpoint_root, run_folder
 
 LAYERS = ("raw", "stg", "wi", "br")
 
+# Session settings that name the warehouse of every job, so that later runs find its tables.
+ROOT_SETTING = "spark.strata.warehouse.root"
+PREFIX_SETTING = "spark.strata.warehouse.prefix"
+
 
 class Warehouse:
     """The four layer databases of one warehouse root, and table writes that are safe to repeat."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str | None = None):
         self.spark = spark
+        root = root or spark.conf.get(ROOT_SETTING, None)
         self.root = (root or run_folder(spark, "warehouse")).rstrip("/")
-        self.prefix = prefix or f"strata_{uuid.uuid4().hex[:8]}"
+        self.prefix = prefix or spark.conf.get(PREFIX_SETTING, None) or f"strata_{uuid.uuid4().hex[:8]}"
         for layer in LAYERS:
             db = self.database(layer)
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{db}'")

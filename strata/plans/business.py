@@ -88,11 +88,9 @@ AVG_TYPES = {c: "decimal(38,6)" for c in [
 AVG_TYPES["total_sales_quantity"] = "decimal(38,0)"
 
 
-def supplier_product_metrics_avg(spark: SparkSession, base: str) -> DataFrame:
+def pair_averages(kpis: DataFrame) -> DataFrame:
     """Averages per supplier and product with a guarded ratio of sums."""
-    wh = Warehouse(spark)
-    k = _kpi_rows(RawZone(spark, base))
-    out = k.groupBy("supplierid", "productid").agg(
+    return kpis.groupBy("supplierid", "productid").agg(
         F.sum("sales_quantity").cast("bigint").alias("total_sales_quantity"),
         F.avg("inventory_units").alias("avg_inventory_units"),
         F.avg("landed_cost_per_unit").alias("avg_landed_cost_per_unit"),
@@ -103,7 +101,13 @@ def supplier_product_metrics_avg(spark: SparkSession, base: str) -> DataFrame:
         F.avg("order_to_cash_cycle_days").alias("avg_order_to_cash_cycle_days"),
         F.avg("carrier_lead_time_variance").alias("avg_carrier_lead_time_variance"),
         _ratio_of_sums("return_indicator", "sales_quantity").alias("return_to_sales_ratio"),
-        F.avg("gmroi").alias("avg_gmroi")).checkpoint()
+        F.avg("gmroi").alias("avg_gmroi"))
+
+
+def supplier_product_metrics_avg(spark: SparkSession, base: str) -> DataFrame:
+    """Averages per supplier and product, merged into their target."""
+    wh = Warehouse(spark)
+    out = pair_averages(_kpi_rows(RawZone(spark, base))).checkpoint()
     write_or_merge(wh, wh.name("br", "br_supplier_product_metrics"), out, ["supplierid", "productid"],
                    null_safe=True, types=AVG_TYPES)
     return out

@@ -1,107 +1,217 @@
 """Landing uploaded CSV files and API records as raw tables.
 
-Each accepted CSV upload lands in ``CSV_<normalised file stem>``; uploads with
-the same name land in one table.  API records land per endpoint in
-``API_<normalised last path segment>``.  Column names are normalised
-identifiers and types come from inference; values that do not fit their
-column's type become NULL (``csv_cast_loss`` counts them).
-
-The only data brought to the driver is schema metadata: one row per landed
-column (name, type).  A table's rows are produced by a Spark job over the
-records and written by executors.
+Accepted CSV uploads land in ``CSV_<normalised file stem>``; uploads with the
+same name share one table, whose columns are the union of theirs.  API records
+land per endpoint in ``API_<normalised last path segment>``.  A column's type
+fits every value that it holds, so landing loses none.
+
+The records of CSV uploads are kept as text in one store, partitioned by table
+and upload.  Landing an upload again replaces its own partition, and each
+table that got new records is built anew from its part of the store, since a
+new value may change a column's type.  The only data brought to the driver is
+schema metadata: one row per column of those tables.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import inference as I
+from strata.functions.identifiers import normalize_identifier
 from strata.operators.warehouse import Warehouse
 from strata.sources import csv_text as C
 from strata.sources import json_payloads as J
-from strata.sources.tables import RawZone
+from strata.sources.tables import CSV_REUPLOADS, CSV_UPLOADS, RawZone
 
-REPORT_COLUMNS = ["raw_table", "source_id", "source", "columns", "rows_landed"]
+TABLES_AT_ONCE = 8
+CSV_STORE = "csv_upload_records"
+UPLOAD = ["raw_table", "source", "upload_id"]
+COLUMN_SCHEMA = "raw_table string, column_name string, rule string"
 
 
-def _table_types(meta: list) -> dict[str, str]:
-    """Per column of a table: its type when all sources agree, else VARCHAR."""
-    seen: dict[str, set] = defaultdict(set)
-    for _, col, t in meta:
-        seen[col].add(t)
-    return {c: (next(iter(ts)) if len(ts) == 1 else "VARCHAR") for c, ts in seen.items()}
+class RawTableExists(ValueError):
+    """A raw table of that name exists and may not be changed."""
 
 
-class RawTableExists(ValueError):
-    """A raw table of that name exists and may not be replaced."""
+def _may_write(wh: Warehouse, name: str, if_exists: str, ours: bool) -> bool:
+    """Whether to write a raw table: one from elsewhere is never changed, one of ours by ``if_exists``."""
+    if not wh.exists(wh.name("raw", name)):
+        return True
+    if if_exists == "error":
+        raise RawTableExists(f"raw table {wh.name('raw', name)} exists")
+    return ours and if_exists != "skip"
 
 
-def _write(wh: Warehouse, name: str, parts: list[DataFrame], if_exists: str = "replace") -> bool:
-    """Write a raw table; returns False when it was skipped.
+def upload_records(uploads: DataFrame) -> DataFrame:
+    """Data records of accepted uploads: source, upload_id, file_name, row_number (from 1), names, fields, raw_table.
 
-    ``if_exists``: ``replace`` overwrites, ``skip`` keeps a table that is
-    already loaded, ``error`` refuses to replace a table that came from
-    elsewhere.
+    ``uploads`` has a column ``source``; ids need to be unique only within one.
     """
-    full = wh.name("raw", name)
-    if wh.exists(full):
-        if if_exists == "skip":
-            return False
-        if if_exists == "error":
-            raise RawTableExists(f"raw table {full} exists")
-    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    df.write.format("parquet").mode("overwrite").saveAsTable(full)
-    return True
-
-
-def land_csv_uploads(wh: Warehouse, uploads: DataFrame, if_exists: str = "replace") -> DataFrame:
-    """Land every accepted upload; returns one report row per landed upload."""
-    recs = C.accepted_records(uploads).persist()
+    keyed = uploads.select(F.struct("source", "upload_id").alias("upload_id"), "file_name", "content")
+    recs = C.accepted_records(keyed).filter(F.col("record_index") > 0)
+    return recs.select(
+        "file_name", F.col("record_index").cast("bigint").alias("row_number"),
+        F.transform("header", lambda h: normalize_identifier(h)).alias("names"), "fields",
+        C.raw_table_name(F.col("file_name")).alias("raw_table"), "upload_id.source",
+        F.col("upload_id.upload_id").alias("upload_id"))
+
+
+def table_columns(recs: DataFrame) -> DataFrame:
+    """Columns of each raw table with the type rule that all their non-blank values fit."""
+    cells = recs.select("raw_table", F.posexplode("names").alias("pos", "column_name"), "fields").select(
+        "raw_table", "pos", "column_name",
+        C.strip_value(F.try_element_at("fields", F.col("pos") + 1)).alias("v"))
+    present = F.col("v") != ""  # NULL where a short row ends early
+    tested = cells.select("raw_table", "pos", "column_name", present.alias("_present"),
+                          (present & F.col("v").rlike(I.TOO_LONG)).alias("_long"),
+                          *[F.when(present, t).alias(I.flag_name(r)) for r, t in I.rule_tests(F.col("v")).items()])
+    folded = tested.groupBy("raw_table", "column_name").agg(
+        F.min("pos").alias("pos"), F.count_if("_present").alias("_n"), F.bool_or("_long").alias("_long"),
+        *[F.bool_and(I.flag_name(r)).alias(I.flag_name(r)) for r in I.RULES])
+    rule = F.when(F.col("_long"), F.lit("VARCHAR")).otherwise(I.choose_rule(F.col("_n")))
+    return folded.select("raw_table", "column_name", "pos", rule.alias("rule"))
+
+
+def _field(name: Column) -> Column:
+    """The text that a record holds for a column; NULL if its upload or the row lacks it."""
+    position = F.array_position("names", name).cast("int")
+    return F.when(position > 0, F.try_element_at("fields", F.greatest(position, F.lit(1))))
+
+
+def _store_records(wh: Warehouse, recs: DataFrame) -> DataFrame:
+    """Keep the records of each upload as its own partition; the whole store."""
+    store = wh.name("raw", CSV_STORE)
+    if not wh.exists(store):
+        wh.create_partitioned(store, recs, UPLOAD)
+    else:
+        (recs.select(*wh.read(store).columns).write.option("partitionOverwriteMode", "dynamic")
+         .insertInto(store, overwrite=True))
+    return wh.read(store)
+
+
+def _land_csv(wh: Warehouse, uploads: DataFrame, if_exists: str) -> tuple[DataFrame, DataFrame]:
+    """Land uploads; what landed, and the columns of the tables written."""
+    spark = wh.spark
+    if "source" not in uploads.columns:
+        uploads = uploads.withColumn("source", F.lit(CSV_UPLOADS))
+    recs = upload_records(uploads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _land_csv(wh, uploads, recs, if_exists)
+        store = wh.name("raw", CSV_STORE)
+        ours = {r.raw_table for r in wh.read(store).select("raw_table").distinct().collect()} if wh.exists(store) else set()
+        found = [r.raw_table for r in recs.select("raw_table").distinct().collect()]
+        tables = [t for t in found if _may_write(wh, t, if_exists, t in ours)]
+        landing = recs.filter(F.col("raw_table").isin(tables))
+        stored = _store_records(wh, landing).filter(F.col("raw_table").isin(tables))
+        report = landing.groupBy(*UPLOAD, "file_name").agg(
+            F.max(F.size("names")).cast("bigint").alias("columns"), F.count(F.lit(1)).alias("rows_landed")).select(
+            "raw_table", F.col("upload_id").alias("source_id"), F.col("file_name").alias("source"),
+            "columns", "rows_landed").checkpoint()
     finally:
         recs.unpersist()
+    columns = table_columns(stored).orderBy("raw_table", "pos", "column_name").collect()
+    by_table = defaultdict(list)
+    for c in columns:
+        by_table[c.raw_table].append(c)
 
+    def write_table(table: str) -> None:
+        rows = stored.filter(F.col("raw_table") == table)
+        typed = [(_field(F.lit(c.column_name)) if c.rule == "VARCHAR"
+                  else I.cast_by_rule(C.strip_value(_field(F.lit(c.column_name))), c.rule)).alias(c.column_name)
+                 for c in by_table[table]]
+        rows.select(*typed).write.format("parquet").mode("overwrite").saveAsTable(wh.name("raw", table))
 
-def _land_csv(wh: Warehouse, uploads: DataFrame, recs: DataFrame, if_exists: str) -> DataFrame:
-    types = C.column_profile(recs, sample_rows=None)  # of all rows, so that every value fits
-    names = C.raw_table_names(uploads)
-    meta_rows = (types.join(names, "upload_id")
-                 .select("raw_table", "upload_id", "position", "column_name", "rule", "data_type")
-                 .orderBy("raw_table", "upload_id", "position").collect())
-    by_table: dict[str, dict[int, list]] = defaultdict(lambda: defaultdict(list))
-    for r in meta_rows:
-        by_table[r.raw_table][r.upload_id].append((r.position, r.column_name, r.rule))
-    for table, uploads_meta in by_table.items():
-        final = _table_types([(p, c, I.base_type_of(rule)) for cols in uploads_meta.values()
-                              for p, c, rule in cols])
-        parts = []
-        for upload_id, cols in uploads_meta.items():
-            data = recs.filter((F.col("upload_id") == upload_id) & (F.col("record_index") > 0))
-            exprs = []
-            for pos, col, rule in cols:
-                value = C.strip_value(F.try_element_at("fields", F.lit(pos)))
-                typed = I.cast_by_rule(value, rule)
-                if final[col] != I.base_type_of(rule):
-                    typed = F.when(value != "", value)
-                exprs.append(typed.cast(I.SPARK_TYPES[final[col]]).alias(col))
-            parts.append(data.select(*exprs))
-        _write(wh, table, parts, if_exists)
-    counts = recs.filter(F.col("record_index") == 0).select(
-        "upload_id", (F.col("n_records") - 1).alias("rows_landed"), F.size("header").alias("columns"))
-    report = (names.join(counts, "upload_id")
-              .select("raw_table", F.col("upload_id").alias("source_id"), F.col("file_name").alias("source"),
-                      F.col("columns").cast("bigint"), F.col("rows_landed").cast("bigint")))
-    # one row per landed upload: materialise it before the records are released
-    return report.sparkSession.createDataFrame(report.collect(), report.schema)
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:  # each table is a small Spark job of its own
+        list(pool.map(write_table, by_table))
+    return report, spark.createDataFrame([(c.raw_table, c.column_name, c.rule) for c in columns], COLUMN_SCHEMA)
+
+
+def land_csv_uploads(wh: Warehouse, uploads: DataFrame, if_exists: str = "append") -> DataFrame:
+    """Land every accepted upload; one report row per landed upload.
+
+    ``if_exists`` says what happens to a table that earlier uploads made: ``append`` adds to it,
+    ``skip`` leaves it, ``error`` raises.  A table that came from elsewhere is never changed; its
+    uploads don't land and aren't reported.
+    """
+    return _land_csv(wh, uploads, if_exists)[0]
+
+
+TYPES = ["VARCHAR", "BOOLEAN", "NUMBER", "FLOAT", "DATE", "TIMESTAMP_NTZ"]
+
+
+def typed_cells(recs: DataFrame, columns: DataFrame) -> DataFrame:
+    """One row per record and column of its table, the value in the column named for its type."""
+    of_table = columns.groupBy("raw_table").agg(F.collect_list(F.struct("column_name", "rule")).alias("_columns"))
+    cells = recs.join(of_table, "raw_table").select(
+        *UPLOAD, "row_number", "names", "fields", F.explode("_columns").alias("_c")).select(
+        *UPLOAD, "row_number", "_c.column_name", "_c.rule", _field(F.col("_c.column_name")).alias("text"))
+    cells = cells.withColumn("_v", C.strip_value(F.col("text")))
+
+    def value(data_type: str) -> Column:
+        rules = [r for r in I.RULES if I.base_type_of(r) == data_type]
+        typed = F.coalesce(*[F.when(F.col("rule") == r, I.cast_by_rule(F.col("_v"), r)) for r in rules]) \
+            if rules else F.when(F.col("rule") == "VARCHAR", F.col("text"))
+        return typed.cast(I.SPARK_TYPES[data_type]).alias(data_type.removesuffix("_NTZ").lower() + "_value")
+
+    return cells.select(*UPLOAD, "row_number", "column_name", I.base_type(F.col("rule")).alias("data_type"),
+                        *[value(t) for t in TYPES])
+
+
+def all_uploads(zone: RawZone) -> DataFrame:
+    """Uploads of both upload tables, with the table that holds them as ``source``."""
+    first, again = (zone.table(t).withColumn("source", F.lit(t)) for t in (CSV_UPLOADS, CSV_REUPLOADS))
+    return first.unionByName(again)
+
+
+def csv_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Land the files of both upload tables; every landed cell with its type."""
+    wh = Warehouse(spark)
+    _, columns = _land_csv(wh, all_uploads(RawZone(spark, base)), "append")
+    return typed_cells(wh.read(wh.name("raw", CSV_STORE)), columns)
+
+
+def landing_plan(uploads: DataFrame, listings: DataFrame, custom_names: dict[str, str]) -> DataFrame:
+    """What landing each upload does: reject, collision, create or append.
+
+    A raw table collides if any catalog listing had it before its first accepted upload: then it
+    came from elsewhere.  ``custom_names`` maps file names to names that replace their stems.
+    """
+    keyed = uploads.select(F.struct("source", "upload_id").alias("upload_id"), "file_name", "uploaded_at", "content")
+    stem = C.file_stem(F.col("file_name"))
+    for file_name, name in custom_names.items():
+        stem = F.when(F.col("file_name") == file_name, F.lit(name)).otherwise(stem)
+    named = keyed.select("upload_id", "uploaded_at", F.when(
+        F.lower("file_name").endswith(".csv"), C.table_name(stem)).alias("raw_table"))
+    checked = C.header_check(keyed).select("upload_id", "file_name", "accepted").join(named, "upload_id")
+    # one row per raw table: its first accepted upload
+    first = checked.filter("accepted").groupBy("raw_table").agg(
+        F.min(F.struct("uploaded_at", "upload_id")).alias("_first"))
+    listed = listings.groupBy(F.upper(C.strip_value(F.col("table_name"))).alias("raw_table")).agg(
+        F.min("taken_at").alias("_listed"))
+    planned = checked.join(first.join(listed, "raw_table", "left"), "raw_table", "left")
+    action = (F.when(~F.col("accepted"), F.lit("reject"))
+              .when(F.col("_listed") < F.col("_first.uploaded_at"), F.lit("collision"))
+              .when(F.col("upload_id") == F.col("_first.upload_id"), F.lit("create")).otherwise(F.lit("append")))
+    return planned.select("upload_id.source", F.col("upload_id.upload_id").alias("upload_id"), "file_name",
+                          "raw_table", action.alias("action"))
+
+
+def csv_landing_plan(spark: SparkSession, base: str, custom_names: dict[str, str] | None = None) -> DataFrame:
+    """What landing each file of both upload tables does; price lists go to a table of their own name."""
+    zone = RawZone(spark, base)
+    names = {"price_list.csv": " Current prices"} if custom_names is None else custom_names
+    return landing_plan(all_uploads(zone), zone.schema_snapshots, names)
 
 
 def land_api_records(wh: Warehouse, payloads: DataFrame, if_exists: str = "replace") -> DataFrame:
-    """Land the records of every endpoint; returns one report row per endpoint table."""
+    """Land the records of every endpoint; one report row per table written.
+
+    ``if_exists``: ``replace`` overwrites a table, ``skip`` keeps it, ``error`` raises.
+    """
     recs = J.extract_records(payloads).withColumn("endpoint", J.endpoint_base()) \
         .withColumn("raw_table", J.api_table_name(F.col("endpoint"))).persist()
     try:
@@ -112,15 +222,15 @@ def land_api_records(wh: Warehouse, payloads: DataFrame, if_exists: str = "repla
 
 def _land_api(wh: Warehouse, recs: DataFrame, if_exists: str) -> DataFrame:
     cols = J.infer_columns(recs, ["raw_table"], sample=None)
-    meta_rows = cols.orderBy("raw_table", "position").collect()
     by_table: dict[str, list] = defaultdict(list)
-    for r in meta_rows:
+    for r in cols.orderBy("raw_table", "position").collect():
         by_table[r.raw_table].append((r.column_name, r.data_type))
+    by_table = {t: c for t, c in by_table.items() if _may_write(wh, t, if_exists, True)}
     for table, columns in by_table.items():
         data = J.with_members(recs.filter(F.col("raw_table") == table))
-        exprs = [J.typed(J.value_of(c), t).cast(I.SPARK_TYPES[t]).alias(c) for c, t in columns]
-        _write(wh, table, [data.select(*exprs)], if_exists)
-    counts = recs.groupBy("raw_table").agg(F.count(F.lit(1)).alias("rows_landed"),
+        exprs = [J.typed(J.value_of(c), t, I.SPARK_TYPES["NUMBER"]).cast(I.SPARK_TYPES[t]).alias(c) for c, t in columns]
+        data.select(*exprs).write.format("parquet").mode("overwrite").saveAsTable(wh.name("raw", table))
+    counts = recs.filter(F.col("raw_table").isin(list(by_table))).groupBy("raw_table").agg(F.count(F.lit(1)).alias("rows_landed"),
                                            F.min("endpoint").alias("source"))
     ncols = cols.groupBy("raw_table").agg(F.count(F.lit(1)).alias("columns"))
     report = counts.join(ncols, "raw_table").select(

@@ -393,13 +393,12 @@ WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.database_name = d.database_name
 
 COLUMN_LIFECYCLE = f"""WITH {NORMALIZED_LISTINGS},
 r AS (SELECT n.*, l.seq, l.is_latest,
-             lag(l.seq) OVER (PARTITION BY n.database_name, n.table_key, n.column_name ORDER BY l.seq) AS prev_seq,
              lag(n.data_type) OVER (PARTITION BY n.database_name, n.table_key, n.column_name ORDER BY l.seq)
                AS prev_type
       FROM norm n JOIN listings l USING (database_name, snapshot_id))
 SELECT database_name, upper(table_key) AS table_name, column_name, min(taken_at) AS first_seen,
        max(taken_at) AS last_seen, count(*) AS listings,
-       count(*) FILTER (WHERE prev_seq = seq - 1 AND prev_type <> data_type) AS type_changes, bool_or(is_latest) AS current
+       count(*) FILTER (WHERE prev_type <> data_type) AS type_changes, bool_or(is_latest) AS current
 FROM r GROUP BY database_name, table_key, column_name"""
 
 # ------------------------------------------------------------------ merges
@@ -576,6 +575,42 @@ SELECT m.source, m.last_load_date,
 FROM marks m LEFT JOIN listed l ON m.source = l.source"""
 
 
+SALES_AS_REPORTED = f"""WITH {PARSED_LINES},
+reports AS (
+  SELECT unnest(generate_series(date_trunc('month', min(loaded_at)) + INTERVAL 1 MONTH,
+                                date_trunc('month', max(loaded_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS report_at
+  FROM order_lines),
+known AS (
+  SELECT report_at, parsed.* FROM reports JOIN parsed ON loaded_at < report_at
+  QUALIFY row_number() OVER (PARTITION BY report_at, {GRAIN}
+    ORDER BY order_date DESC NULLS LAST, loaded_at DESC NULLS LAST, final_price DESC NULLS LAST, {CURRENT_TIES}) = 1)
+SELECT report_at::DATE AS report_date, date_trunc('month', order_date)::DATE AS order_month, count(*) AS lines,
+       coalesce(sum(sales_quantity * final_price), 0)::DOUBLE AS sales
+FROM known WHERE order_date IS NOT NULL GROUP BY 1, 2"""
+
+STOCK_AT_ORDER = f"""WITH {CURRENT},
+snap AS (SELECT product_id, supplier_id, {_date('inventory_update_date')} AS stock_date, inventory_units,
+                inventory_carrying_cost FROM inventory_snapshots)
+SELECT sales_order_no, productid, supplierid, order_date, sales_quantity, stock_date, inventory_units,
+       order_date - stock_date AS stock_age_days, inventory_units >= sales_quantity AS covered
+FROM cur LEFT JOIN snap ON productid = product_id AND supplierid = supplier_id AND stock_date <= order_date
+WHERE order_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {GRAIN} ORDER BY stock_date DESC NULLS LAST, inventory_units DESC NULLS LAST,
+                           inventory_carrying_cost DESC NULLS LAST) = 1"""
+
+
+def _unread(c: str) -> str:
+    return f"CASE WHEN trim({c}) <> '' AND {_date(c)} IS NULL THEN '{c}' END"
+
+
+ORDER_QUALITY_GATE = f"""SELECT * FROM (
+  SELECT {GRAIN}, order_date, expected_delivery_date, actual_delivery_date, loaded_at,
+         list_filter([{_unread('actual_delivery_date')}, {_unread('expected_delivery_date')},
+                      CASE WHEN sales_order_no IS NULL OR productid IS NULL OR supplierid IS NULL THEN 'null_key' END,
+                      {_unread('order_date')}], lambda r: r IS NOT NULL) AS reasons
+  FROM order_lines) WHERE len(reasons) > 0"""
+
+
 def oracle_queries() -> dict[str, str]:
     return {
         "parse_order_dates": PARSE_ORDER_DATES,
@@ -632,4 +667,8 @@ def oracle_queries() -> dict[str, str]:
         "inventory_ts_dmy_first": INVENTORY_TS_DMY_FIRST,
         "dq_version_ties": DQ_VERSION_TIES,
         "load_freshness": LOAD_FRESHNESS,
+        "sales_as_reported": SALES_AS_REPORTED,
+        "stock_at_order": STOCK_AT_ORDER,
+        "order_quality_gate": ORDER_QUALITY_GATE,
+        "incremental_layer_refresh": SUPPLIER_PRODUCT_METRICS_AVG,
     }

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.functions.dates import ntz_literal
 from strata.operators import drift as D
-from strata.sources.tables import RawZone
+from strata.operators.warehouse import Warehouse
+from strata.sources.tables import CUSTOMERS, INVENTORY, ORDER_LINES, PRODUCTS, SUPPLIERS, RawZone, table_path
 
 
 def schema_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -32,3 +37,45 @@ def missing_tables(spark: SparkSession, base: str) -> DataFrame:
 def column_lifecycle(spark: SparkSession, base: str) -> DataFrame:
     """When each column was listed, how often retyped, whether still present."""
     return D.column_lifecycle(RawZone(spark, base).schema_snapshots)
+
+
+# Names under which catalog listings show the raw tables.
+LIVE_TABLES = {"ORDERS": ORDER_LINES, "INVENTORY": INVENTORY, "PRODUCT": PRODUCTS, "SUPPLIER": SUPPLIERS,
+               "CUSTOMER": CUSTOMERS}
+
+
+def accept_live_listing(wh: Warehouse, live: dict[str, DataFrame], snapshots: DataFrame, taken_at: dt.datetime) -> DataFrame:
+    """Drift of live tables from the listing accepted for each database; then accept theirs.
+
+    ``snapshots`` is the history to start from; the warehouse keeps it, with every accepted
+    listing, for later runs.  Tables that aren't live are carried over into the new listing.
+    """
+    table = wh.name("raw", "accepted_listings")
+    history = wh.read(table) if wh.exists(table) else snapshots
+    columns = D.snapshot_tables(wh.spark, live, "", 0, taken_at).collect()  # metadata, a row per column
+    listed = F.array(*[F.struct(F.lit(c.table_name).alias("table_name"), F.lit(c.ordinal).alias("ordinal"),
+                                F.lit(c.column_name).alias("column_name"), F.lit(c.data_type).alias("data_type"))
+                       for c in columns])
+    accepted = D.latest_listing(history)
+    is_live = F.col("table_name").isin([name.upper() for name in live])
+    now = accepted.select("database_name").distinct().select("database_name", F.inline(listed))
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.select("database_name", F.lower("table_name").alias("table_key"),
+                           F.lower("column_name").alias("column_name"), "data_type")
+
+    drift = D.compare_listings(keyed(accepted.filter(is_live)), keyed(now), ["database_name"]).checkpoint()
+    last_id, last_taken = history.agg(F.max("snapshot_id")).scalar(), history.agg(F.max("taken_at")).scalar()
+    listing = accepted.filter(~is_live).select(*now.columns).unionByName(now).select(
+        (last_id + 1).alias("snapshot_id"),
+        F.greatest(ntz_literal(taken_at), last_taken + F.expr("interval 1 second")).alias("taken_at"),
+        "database_name", F.lit("RAW").alias("schema_name"), "table_name", "ordinal", "column_name", "data_type")
+    wh.replace(table, history.select(*listing.columns).unionByName(listing))
+    return drift
+
+
+def live_schema_drift(spark: SparkSession, base: str, taken_at: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Drift of the raw tables as they are from every database's accepted listing."""
+    # read without the declared schemas, which would hide a drift
+    live = {name: spark.read.parquet(table_path(base, table)) for name, table in LIVE_TABLES.items()}
+    return accept_live_listing(Warehouse(spark), live, RawZone(spark, base).schema_snapshots, taken_at)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.dates import ntz_literal
+from strata.functions.dates import ntz_literal, parse_date
 from strata.operators.staging import INITIAL_MARK, StagingLoader
 from strata.operators.warehouse import Warehouse
-from strata.sources.tables import RawZone
+from strata.sources.csv_text import strip_value
+from strata.sources.tables import ORDER_GRAIN, RawZone
 
 # Control-table names of the five raw sources.
 SOURCE_NAMES = ("ORDERS", "INVENTORY", "PRODUCT", "SUPPLIER", "CUSTOMER")
@@ -87,3 +88,28 @@ def load_freshness(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_
         "source", "last_load_date", days.alias("days_since_load"),
         (F.col("last_load_date").isNull() | (days > stale_days)).alias("stale"),
         F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"))
+
+
+def held_back_reasons() -> Column:
+    """Why a landed order line can't be merged or dated, in ascending order; empty if it can."""
+    def unread(c: str) -> Column:
+        return F.when((strip_value(F.col(c)) != "") & parse_date(c).isNull(), F.lit(c))
+
+    null_key = F.when(F.greatest(*[F.col(c).isNull() for c in ORDER_GRAIN]), F.lit("null_key"))
+    return F.array_compact(F.array(unread("actual_delivery_date"), unread("expected_delivery_date"), null_key,
+                                   unread("order_date")))
+
+
+def gate_orders(wh: Warehouse, order_lines: DataFrame) -> DataFrame:
+    """Stage the order lines without a fault; the others go to quarantine, with the reasons."""
+    judged = order_lines.withColumn("reasons", held_back_reasons())
+    quarantine = wh.name("stg", "order_lines_quarantine")
+    wh.replace(wh.name("stg", "order_lines_accepted"), judged.filter(F.size("reasons") == 0).drop("reasons"))
+    wh.replace(quarantine, judged.filter(F.size("reasons") > 0))
+    return wh.read(quarantine)
+
+
+def order_quality_gate(spark: SparkSession, base: str) -> DataFrame:
+    """The order lines held back from staging, with the reasons."""
+    return gate_orders(Warehouse(spark), RawZone(spark, base).order_lines).select(
+        *ORDER_GRAIN, "order_date", "expected_delivery_date", "actual_delivery_date", "loaded_at", "reasons")

@@ -49,18 +49,21 @@ def _needed(order_lines: DataFrame, columns, order_cols) -> DataFrame:
     return order_lines.select(*keep)
 
 
+VERSION_ORDER = ["order_date", "loaded_at", "final_price"]
+
+
+def latest_versions(parsed: DataFrame) -> DataFrame:
+    """One row per grain of lines with parsed dates, by the version rule."""
+    return latest_by_key(parsed, ORDER_GRAIN, [F.col(c).desc_nulls_last() for c in VERSION_ORDER], VERSION_ORDER)
+
+
 def current_versions(order_lines: DataFrame, columns=None) -> DataFrame:
     """One current version per grain, dates parsed.
 
     ``columns`` limits the output (and the scan) to what the caller needs.
     """
-    parsed = parse_order_dates(_needed(order_lines, columns, ["order_date", "loaded_at", "final_price"]))
-    out = latest_by_key(
-        parsed, ORDER_GRAIN,
-        [F.col("order_date").desc_nulls_last(), F.col("loaded_at").desc_nulls_last(),
-         F.col("final_price").desc_nulls_last()],
-        ["order_date", "loaded_at", "final_price"])
-    return out.select(*(order_lines.columns if columns is None else columns))
+    parsed = parse_order_dates(_needed(order_lines, columns, VERSION_ORDER))
+    return latest_versions(parsed).select(*(order_lines.columns if columns is None else columns))
 
 
 def current_versions_two_keys(order_lines: DataFrame, columns=None) -> DataFrame:
@@ -82,13 +85,9 @@ INVENTORY_COLUMNS = ["product_id", "supplier_id", "inventory_units", "in_out_sto
                      "storage_cost", "inventory_carrying_cost", "inventory_update_date"]
 
 
-def inventory_latest(inventory: DataFrame, parse: str = "date") -> DataFrame:
-    """Latest inventory snapshot per (product_id, supplier_id).
-
-    ``parse`` selects how the update text is read: ``date`` (the order-date
-    rule), ``iso_first`` or ``dmy_first`` (timestamp layouts).  Order: latest
-    parsed update (NULL last), larger units (NULL last), larger carrying cost.
-    """
+def parsed_inventory(inventory: DataFrame, parse: str = "date") -> DataFrame:
+    """Inventory snapshots with the update text read as ``date`` (the order-date rule),
+    ``iso_first`` or ``dmy_first`` (timestamp layouts)."""
     if parse == "date":
         parsed_col = parse_date("inventory_update_date")
     elif parse == "iso_first":
@@ -97,12 +96,18 @@ def inventory_latest(inventory: DataFrame, parse: str = "date") -> DataFrame:
         parsed_col = parse_timestamp("inventory_update_date", DMY_FIRST)
     else:
         raise ValueError(f"unknown inventory date rule: {parse}")
-    parsed = inventory.select(*INVENTORY_COLUMNS).withColumn("inventory_update_date", parsed_col)
-    return latest_by_key(
-        parsed, ["product_id", "supplier_id"],
-        [F.col("inventory_update_date").desc_nulls_last(), F.col("inventory_units").desc_nulls_last(),
-         F.col("inventory_carrying_cost").desc_nulls_last()],
-        ["inventory_update_date", "inventory_units", "inventory_carrying_cost"])
+    return inventory.select(*INVENTORY_COLUMNS).withColumn("inventory_update_date", parsed_col)
+
+
+def latest_snapshot(parsed: DataFrame, keys) -> DataFrame:
+    """One snapshot per ``keys``: latest update (NULL last), larger units (NULL last), larger carrying cost."""
+    order = ["inventory_update_date", "inventory_units", "inventory_carrying_cost"]
+    return latest_by_key(parsed, keys, [F.col(c).desc_nulls_last() for c in order], order)
+
+
+def inventory_latest(inventory: DataFrame, parse: str = "date") -> DataFrame:
+    """Latest inventory snapshot per (product_id, supplier_id)."""
+    return latest_snapshot(parsed_inventory(inventory, parse), ["product_id", "supplier_id"])
 
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "product_component", "category", "unit_price",

@@ -85,10 +85,9 @@ def header_fields(recs: DataFrame) -> DataFrame:
 
 
 def _duplicate_headers(header: Column) -> Column:
-    """Header names whose normalised form occurs more than once, sorted."""
+    """Normalised names that more than one header has, each once, sorted."""
     names = F.transform(header, lambda h: normalize_identifier(h))
-    return F.array_sort(F.filter(header, lambda h: F.size(
-        F.filter(names, lambda n: n == normalize_identifier(h))) > 1))
+    return F.array_sort(F.array_distinct(F.filter(names, lambda n: F.size(F.filter(names, lambda m: m == n)) > 1)))
 
 
 def _reason(file_name: Column, empty: Column, header: Column, n_records: Column) -> Column:
@@ -107,7 +106,7 @@ def header_check(uploads: DataFrame, recs: DataFrame | None = None) -> DataFrame
     """Accept or reject each upload, first failing rule wins.
 
     not_csv, empty, no_header, blank_header, duplicate_columns (detail: the
-    header names that normalise alike, sorted, comma-joined), no_rows.
+    normalised names that several headers share, sorted, comma-joined), no_rows.
     """
     recs = records(uploads) if recs is None else recs
     heads = recs.filter(F.col("record_index") == 0).select("upload_id", "header", "n_records")
@@ -166,12 +165,21 @@ def column_profile(recs: DataFrame, sample_rows: int | None = SAMPLE_ROWS) -> Da
         lost.cast("bigint").alias("lost"))
 
 
-def raw_table_name(file_name: Column) -> Column:
-    """'CSV_' + the normalised file name without its last dot and extension."""
-    stem = F.regexp_replace(file_name, r"\.[^.]*$", "")
+def file_stem(file_name: Column) -> Column:
+    """The file name without its last dot and extension."""
+    return F.regexp_replace(file_name, r"\.[^.]*$", "")
+
+
+def table_name(stem: Column) -> Column:
+    """'CSV_' + the normalised stem."""
     return F.concat(F.lit("CSV_"), normalize_identifier(stem))
 
 
+def raw_table_name(file_name: Column) -> Column:
+    """The raw table that a file lands in."""
+    return table_name(file_stem(file_name))
+
+
 def raw_table_names(uploads: DataFrame) -> DataFrame:
     csv = uploads.filter(F.lower(F.col("file_name")).endswith(".csv"))
     return csv.select("upload_id", "file_name", raw_table_name(F.col("file_name")).alias("raw_table"))

@@ -10,7 +10,7 @@ record.
 
 Everything is row-local: ``json_object_keys`` keeps the text order of keys,
 ``from_json`` into ``array<string>`` / ``map<string,string>`` keeps each
-element or value as raw JSON text, and ``try_parse_json`` tests validity.  No
+element or value as raw JSON text, and ``json_array_length`` tests validity.  No
 payload is parsed on the driver and no Python runs per row.
 """
 
@@ -27,7 +27,7 @@ MAP_OF_TEXT = "map<string,string>"
 
 
 def _is_object_text(t: Column) -> Column:
-    return F.coalesce(F.ltrim(t).startswith("{") & F.try_parse_json(t).isNotNull(), F.lit(False))
+    return F.coalesce(F.ltrim(t).startswith("{") & F.json_object_keys(t).isNotNull(), F.lit(False))
 
 
 def _is_list_of_objects(t: Column) -> Column:
@@ -41,10 +41,15 @@ JSON_SPACE = " \t\r\n"
 
 
 def _valid_json(body: Column) -> Column:
-    b = F.btrim(body, F.lit(JSON_SPACE))
-    closed = ((b.startswith("{") & b.endswith("}")) | (b.startswith("[") & b.endswith("]"))
-              | ~(b.startswith("{") | b.startswith("[")))
-    return F.try_parse_json(body).isNotNull() & closed
+    """Whether a text is one JSON value and nothing else.
+
+    try_parse_json would refuse repeated keys and very long strings, which JSON allows; the other
+    functions stop after the first value.  So the text has to be the only element of a list and
+    the only member of an object.
+    """
+    element = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), body, F.lit("}"))))
+    return F.coalesce((element == 1) & (member == 1), F.lit(False))
 
 
 def classify(payloads: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def record_values(records: DataFrame) -> DataFrame:
 
     Adds ``column_name`` and ``value`` (JSON null -> NULL, strings unquoted,
     numbers and booleans as written, nested values as JSON text) and
-    ``key_pos``, the key's position in the record text.  Keys are parsed and
+    ``key_pos``, the position in the record text at which the name is first seen.  Keys are parsed and
     deduplicated inside the record's row (higher-order functions), so no
     shuffle is needed.
     """
@@ -109,7 +114,8 @@ def record_values(records: DataFrame) -> DataFrame:
     parsed = records.withColumns({"_keys": keys, "_members": members}).withColumn(
         "_names", F.transform("_keys", lambda k: normalize_identifier(k)))
     entries = F.transform("_keys", lambda k, i: F.struct(
-        F.col("_names")[i].alias("column_name"), i.alias("key_pos"), F.col("_members")[k].alias("value")))
+        F.col("_names")[i].alias("column_name"),
+        (F.array_position("_names", F.col("_names")[i]) - 1).cast("int").alias("key_pos"), F.col("_members")[k].alias("value")))
     kept = F.filter(entries, lambda e, i: ~F.exists(
         F.slice("_names", i + 2, F.greatest(F.size("_names"), F.lit(1))), lambda n: n == e["column_name"]))
     out = parsed.select(*records.columns, F.explode(kept).alias("_e"))
@@ -141,10 +147,11 @@ def infer_columns(records: DataFrame, group: list[str], sample: int | None = 200
         records.withColumn("_rec_no", F.row_number().over(w)).filter(F.col("_rec_no") <= sample).drop("_rec_no"))
     sampled = record_values(head).select(*group, "column_name", strip_text(F.col("value")).alias("v")) \
         .filter(F.col("v") != "")
-    flags = sampled.groupBy(*group, "column_name").agg(F.count(F.lit(1)).alias("_nb"), *I.fold_rules(F.col("v")))
+    flags = sampled.groupBy(*group, "column_name").agg(
+        F.count(F.lit(1)).alias("_nb"), F.bool_or(F.col("v").rlike(I.TOO_LONG)).alias("_long"), *I.fold_rules(F.col("v")))
     j = cols.join(flags, [*group, "column_name"], "left")
     t = I.base_type(I.choose_rule(F.col("_nb")))
-    t = F.when(t.isin("DATE", "TIMESTAMP_NTZ"), F.lit("VARCHAR")).otherwise(t)
+    t = F.when(t.isin("DATE", "TIMESTAMP_NTZ") | F.col("_long"), F.lit("VARCHAR")).otherwise(t)
     return j.select(*group, "position", "column_name", t.alias("data_type"))
 
 
@@ -168,11 +175,11 @@ def value_of(name: str) -> Column:
     return F.col("_members")[last["key"]]
 
 
-def typed(value: Column, data_type: str) -> Column:
-    """Text value as a warehouse type; values that do not fit become NULL."""
+def typed(value: Column, data_type: str, number: str = "bigint") -> Column:
+    """Text value as a warehouse type, whole numbers as ``number``; values that do not fit become NULL."""
     v = strip_text(value)
     if data_type == "NUMBER":
-        return F.when(v.rlike(I.INTEGER), v.try_cast("bigint"))
+        return F.when(v.rlike(I.INTEGER), v.try_cast(number))
     if data_type == "FLOAT":
         return F.when(v.rlike(I.DECIMAL), v.try_cast("double"))
     if data_type == "BOOLEAN":

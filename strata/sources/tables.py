@@ -16,6 +16,7 @@ CUSTOMERS = "customer_master"
 LOAD_CONTROL = "load_control"
 SCHEMA_SNAPSHOTS = "schema_snapshots"
 CSV_UPLOADS = "csv_uploads"
+CSV_REUPLOADS = "csv_reuploads"
 API_PAYLOADS = "api_payloads"
 
 # Grain of the order fact: one order line per order, product and supplier.
@@ -52,6 +53,7 @@ SCHEMAS = {
         "snapshot_id bigint, taken_at timestamp_ntz, database_name string, schema_name string, "
         "table_name string, ordinal int, column_name string, data_type string"),
     CSV_UPLOADS: "upload_id bigint, file_name string, uploaded_at timestamp_ntz, content string",
+    CSV_REUPLOADS: "upload_id bigint, file_name string, uploaded_at timestamp_ntz, content string",
     API_PAYLOADS: (
         "payload_id bigint, endpoint string, fetched_at timestamp_ntz, http_status int, body string"),
 }
@@ -69,13 +71,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class RawZone:
-    """The raw tables of one landing folder."""
+    """The raw tables of one landing folder.
 
-    def __init__(self, spark: SparkSession, base: str):
+    ``catalog`` maps a table to the catalog table (``database.schema.table``) to read in its place.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, catalog: dict[str, str] | None = None):
         self.spark = spark
         self.base = base
+        self.catalog = catalog or {}
 
     def table(self, name: str) -> DataFrame:
+        if name in self.catalog:
+            return self.spark.table(self.catalog[name])
         return read_table(self.spark, self.base, name)
 
     @property

@@ -46,7 +46,7 @@ def expected_check(upload_id, name, content):
     dups = sorted({n for n in norm if norm.count(n) > 1})
     if dups:
         return (upload_id, name, False, "duplicate_columns",
-                ",".join(sorted(h for h, n in zip(head, norm) if n in dups)))
+                ",".join(dups))
     if len(recs) < 2:
         return (upload_id, name, False, "no_rows", None)
     return (upload_id, name, True, None, None)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import business, facts, ingest, quality, reports, schema, staging, transform
+from strata.plans import business, facts, ingest, quality, refresh, reports, schema, staging, timeline, transform
 from strata.plans.oracle import oracle_queries
 from tests.conftest import assert_same_rows, duck
 
@@ -61,6 +61,10 @@ QUERIES = {
     "inventory_ts_dmy_first": transform.inventory_ts_dmy_first,
     "dq_version_ties": quality.dq_version_ties,
     "load_freshness": staging.load_freshness,
+    "sales_as_reported": timeline.sales_as_reported,
+    "stock_at_order": timeline.stock_at_order,
+    "order_quality_gate": staging.order_quality_gate,
+    "incremental_layer_refresh": refresh.incremental_layer_refresh,
 }
 
 
