@@ -103,7 +103,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
     share = min(1.0, max_labelled / max(known.count(), 1))
     part = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 20))
     chosen = known.where(part < int(share * (1 << 20)))
-    labelled = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
+    # an id and a label for each of at most about `max_labelled` documents: small enough to send to the texts
+    labelled = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
     measured = with_columns(labelled, "text", "statistics array<double>", lambda: _statistics, ["id", "label"])
     table = stored(measured.withColumn("calibrates", F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(4)) == 0), "statistics")
 
