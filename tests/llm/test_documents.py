@@ -138,6 +138,27 @@ def test_personal_data_equals_plain_patterns(spark):
     assert clean.first().text == "to [EMAIL] or [PHONE]."
 
 
+def test_numbers_side_by_side_are_told_apart(spark):
+    # Made-up texts with numbers that only resemble real ones.
+    cards, phone = ["4111111111111111", "5500000000000004", "4111 1111 1111 1111", "5500 0000 0000 0004"], "+1 (843) 555-7672"
+    texts = {f"to {cards[0]} {cards[1]} end": [("card", cards[0]), ("card", cards[1])],
+             f"é {cards[2]} {cards[3]}.": [("card", cards[2]), ("card", cards[3])],
+             f"call {phone} 170.106.47.218 now": [("phone", phone), ("ip", "170.106.47.218")],
+             f"{phone} {cards[0]}": [("phone", phone), ("card", cards[0])],
+             "4111111111111112 5500000000000005": [], "1 " * 20_000: []}
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    model = privacy.CandidateModel([], checks=True)
+    clean = {r.doc_id: r.text for r in privacy.redact(frame, model).collect()}
+    for r in privacy.find_personal_data(frame, model).collect():
+        text = list(texts)[r.doc_id]
+        spans = [s.split(":") for s in r.spans.split(",") if s]
+        expected = text
+        for kind, number in texts[text]:
+            expected = expected.replace(number, f"[{kind.upper()}]", 1)
+        assert [(kind, text[int(a):int(b)]) for kind, a, b in spans] == texts[text]
+        assert clean[r.doc_id] == expected
+
+
 def test_language_of_held_out_documents(docs, rows):
     model = language.fit_language(docs)
     found = language.identify_language(docs, model).collect()
