@@ -159,6 +159,22 @@ def test_numbers_side_by_side_are_told_apart(spark):
         assert clean[r.doc_id] == expected
 
 
+def test_trees_find_numbers_in_unknown_forms(spark):
+    rng = random.Random(8)  # made-up numbers and tokens
+
+    def number(form):
+        return "".join(str(rng.randrange(1, 10)) if c == "9" else c for c in form)
+
+    texts = [f"call {number('+1 (999) 999-9999')} or {number('+44 99 9999 9999')}, token a{number('99999999')}f{number('9999999')}b, "
+             f"card {rng.choice(['4111111111111111', '5500000000000004'])} order {number('99999999')}" for _ in range(300)]
+    model = privacy.fit_candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    asked = {"ring (020) 7946 0958 now": "ring [PHONE] now", "paid by 4111.1111.1111.1111 today": "paid by [CARD] today",
+             "on 2024-05-17 12 we sold 12345678 of a7654321b": "on 2024-05-17 12 we sold 12345678 of a7654321b"}
+    frame = spark.createDataFrame(list(enumerate(asked)), "doc_id int, text string")
+    assert [r.text for r in privacy.redact(frame, model).orderBy("doc_id").collect()] == list(asked.values())
+    assert [r.spans for r in privacy.find_personal_data(frame, model).orderBy("doc_id").collect()] == ["phone:5:20", "card:8:27", ""]
+
+
 def test_language_of_held_out_documents(docs, rows):
     model = language.fit_language(docs)
     found = language.identify_language(docs, model).collect()
