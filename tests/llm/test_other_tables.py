@@ -55,3 +55,12 @@ def test_published_twice_is_no_template(spark):
     rows = [(i, f"http://c.example/{i}", f"{html}<footer>{i}</footer>") for i in range(9)]
     found = webpages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.text for r in found} == {"One\n\nA long paragraph of the article"}
+
+
+def test_names_that_only_contain_a_mark_keep_their_text():
+    def texts(html):
+        return webpages.parse_page(html)[1]
+
+    assert texts('<article class="post category-social"><h2 id="search">Trees</h2><p class="ad">buy</p><p>They grow.</p></article>') == ["Trees", "They grow."]
+    assert texts('<div class="has-sidebar"><p>All of the page</p></div>') == ["All of the page"]
+    assert texts('<div class="widget"><p>Most of the page</p><div class="share">tell</div></div><p>rest</p>') == ["Most of the page", "rest"]
