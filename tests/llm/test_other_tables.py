@@ -64,3 +64,10 @@ def test_names_that_only_contain_a_mark_keep_their_text():
     assert texts('<article class="post category-social"><h2 id="search">Trees</h2><p class="ad">buy</p><p>They grow.</p></article>') == ["Trees", "They grow."]
     assert texts('<div class="has-sidebar"><p>All of the page</p></div>') == ["All of the page"]
     assert texts('<div class="widget"><p>Most of the page</p><div class="share">tell</div></div><p>rest</p>') == ["Most of the page", "rest"]
+
+
+def test_template_text_in_another_place_stays(spark):
+    rows = [(i, f"http://d.example/{i}", f"<ul><li>Summary<li>Contact</ul><div><h1>{'Summary' if i == 3 else f'Title {i}'}</h1><p>Text {i}</p></div>")
+            for i in range(8)]
+    found = {r.page_id: r.text for r in webpages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Summary\n\nText 3" and found[4] == "Title 4\n\nText 4"
