@@ -183,9 +183,9 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     groups = near_duplicate_groups(docs, doc_id, text, shingle)
     first = stored(groups.where(F.col(doc_id).eqNullSafe(F.col("component_id"))), "firsts")
-    # Only repeated ids, or several groups without ids, need the texts to be compared again.
+    # Only ids that several rows share, or several rows without one, need the texts to be compared again.
     row_id, hashed = free_name(docs.columns, "kept_id"), free_name(docs.columns, "print")
-    repeated = not first.groupBy(doc_id).count().where("count > 1").isEmpty()
+    repeated = not docs.groupBy(doc_id).count().where("count > 1").isEmpty()
     if not repeated:
         keep = first.select(F.col(doc_id).alias(row_id))
         return docs.join(keep, F.col(doc_id).eqNullSafe(F.col(row_id)), "left_semi")

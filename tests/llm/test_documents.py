@@ -73,6 +73,14 @@ def test_groups_equal_all_pairs_compared(docs, rows):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copy_without_id_is_dropped(spark):
+    rng = random.Random(6)
+    one, other = prose("en", 300, rng), prose("de", 300, rng)
+    frame = spark.createDataFrame([(3, one), (None, one + " "), (None, other)], "doc_id long, text string")
+    assert {r.component_id for r in simhash.near_duplicate_groups(frame).collect()} == {3, None}
+    assert sorted(r.text for r in simhash.keep_one_per_group(frame).collect()) == sorted([one, other])
+
+
 def test_prints_up_to_four_bits_apart_share_a_key():
     rng = np.random.default_rng(2)
     prints = rng.integers(-2**63, 2**63, 3000)
