@@ -173,7 +173,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """Keep the documents that the classifier accepts, with their columns."""
+    """Keep the documents that the classifier accepts, with their columns; all of them if it had no labels to learn from."""
+    if model.weights is None:
+        return docs
     accepted = free_name(docs.columns, "accepted")
 
     def compute():

@@ -49,6 +49,7 @@ def test_quality_learns_labels_it_has_not_seen(spark, docs):
     kept = quality.drop_low_quality(docs, model)
     assert kept.columns == docs.columns and 150 < kept.count() < docs.count()
     assert {r.score for r in quality.score_quality(docs, quality.fit_quality(docs, labels.limit(0))).collect()} == {0.5}
+    assert quality.drop_low_quality(docs, quality.fit_quality(docs, labels.limit(0))).count() == docs.count()
 
 
 def test_isotonic_is_the_closest_rising_sequence():
