@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from strata.functions import inference as I
 from strata.functions.identifiers import normalize_identifier
 from strata.operators.warehouse import Warehouse
+from strata.sources import csv_files as CF
 from strata.sources import csv_text as C
 from strata.sources import json_payloads as J
 from strata.sources.tables import CSV_REUPLOADS, CSV_UPLOADS, RawZone
 
 TABLES_AT_ONCE = 8
 CSV_STORE = "csv_upload_records"
+CSV_FILES = "files"  # the source of uploads that were read from storage
 UPLOAD = ["raw_table", "source", "upload_id"]
 COLUMN_SCHEMA = "raw_table string, column_name string, rule string"
 
@@ -52,9 +54,11 @@ def upload_records(uploads: DataFrame) -> DataFrame:
 
     ``uploads`` has a column ``source``; ids need to be unique only within one.
     """
-    keyed = uploads.select(F.struct("source", "upload_id").alias("upload_id"), "file_name", "content")
-    recs = C.accepted_records(keyed).filter(F.col("record_index") > 0)
-    return recs.select(
+    return _data_records(C.records(uploads.select(F.struct("source", "upload_id").alias("upload_id"), "file_name", "content")))
+
+
+def _data_records(recs: DataFrame) -> DataFrame:
+    return recs.filter("accepted AND record_index > 0").select(
         "file_name", F.col("record_index").cast("bigint").alias("row_number"),
         F.transform("header", lambda h: normalize_identifier(h)).alias("names"), "fields",
         C.raw_table_name(F.col("file_name")).alias("raw_table"), "upload_id.source",
@@ -94,12 +98,10 @@ def _store_records(wh: Warehouse, recs: DataFrame) -> DataFrame:
     return wh.read(store)
 
 
-def _land_csv(wh: Warehouse, uploads: DataFrame, if_exists: str) -> tuple[DataFrame, DataFrame]:
-    """Land uploads; what landed, and the columns of the tables written."""
+def _land_csv(wh: Warehouse, recs: DataFrame, if_exists: str) -> tuple[DataFrame, DataFrame]:
+    """Land data records; what landed, and the columns of the tables written."""
     spark = wh.spark
-    if "source" not in uploads.columns:
-        uploads = uploads.withColumn("source", F.lit(CSV_UPLOADS))
-    recs = upload_records(uploads).persist(StorageLevel.MEMORY_AND_DISK)
+    recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store = wh.name("raw", CSV_STORE)
         ours = {r.raw_table for r in wh.read(store).select("raw_table").distinct().collect()} if wh.exists(store) else set()
@@ -137,7 +139,19 @@ def land_csv_uploads(wh: Warehouse, uploads: DataFrame, if_exists: str = "append
     ``skip`` leaves it, ``error`` raises.  A table that came from elsewhere is never changed; its
     uploads don't land and aren't reported.
     """
-    return _land_csv(wh, uploads, if_exists)[0]
+    if "source" not in uploads.columns:
+        uploads = uploads.withColumn("source", F.lit(CSV_UPLOADS))
+    return _land_csv(wh, upload_records(uploads), if_exists)[0]
+
+
+def land_csv_files(wh: Warehouse, path: str, if_exists: str = "append") -> DataFrame:
+    """Land the CSV files at ``path``, as :func:`land_csv_uploads` does for uploads.
+
+    Files may have any size: large ones are read in pieces by many tasks.  A file that lands again
+    replaces its own rows.
+    """
+    recs = CF.records(CF.file_lines(wh.spark, path))
+    return _land_csv(wh, _data_records(recs.withColumn("upload_id", F.struct(F.lit(CSV_FILES).alias("source"), "upload_id"))), if_exists)[0]
 
 
 TYPES = ["VARCHAR", "BOOLEAN", "NUMBER", "FLOAT", "DATE", "TIMESTAMP_NTZ"]
@@ -170,7 +184,7 @@ def all_uploads(zone: RawZone) -> DataFrame:
 def csv_raw_tables(spark: SparkSession, base: str) -> DataFrame:
     """Land the files of both upload tables; every landed cell with its type."""
     wh = Warehouse(spark)
-    _, columns = _land_csv(wh, all_uploads(RawZone(spark, base)), "append")
+    _, columns = _land_csv(wh, upload_records(all_uploads(RawZone(spark, base))), "append")
     return typed_cells(wh.read(wh.name("raw", CSV_STORE)), columns)
 
 

@@ -20,19 +20,25 @@ from pyspark.sql import functions as F
 from strata.functions import inference as I
 from strata.functions.identifiers import normalize_identifier
 
-# A comma outside quotes: an even number of quotes follows it up to the end.
-# Possessive quantifiers keep the look-ahead linear on long quoted fields.
-FIELD_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# A field with the comma before it: plain text and quoted sections, whose commas belong to it.  The
+# last section may lack its closing quote.  Nothing is read twice, so long fields take linear time.
+FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 SAMPLE_ROWS = 200
 
 
 def unquote(field: Column) -> Column:
-    """``"a""b"`` -> ``a"b``; unquoted fields as they are."""
-    quoted = field.rlike(r'(?s)^".*"$')
-    inner = F.regexp_replace(F.regexp_replace(field, r'(?s)^"(.*)"$', "$1"), '""', '"')
+    """``"a""b"`` -> ``a"b``; unquoted fields as they are.  A file's last field may lack its closing quote."""
+    quoted = field.rlike(r'(?s)^".*"\z|^"[^"]*+(?:""[^"]*+)*+\z')
+    inner = F.replace(F.regexp_replace(field, r'(?s)^"(.*?)"?\z', "$1"), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
 
+def split_fields(record: Column) -> Column:
+    """The unquoted fields of a record's text, which may end with a carriage return."""
+    text = F.concat(F.lit(","), F.regexp_replace(record, "\r$", ""))
+    return F.transform(F.regexp_extract_all(text, F.lit(FIELD), 1), unquote)
+
+
 def strip_value(c: Column) -> Column:
     """Trim white space of every kind at both ends."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
@@ -59,10 +65,8 @@ def records(uploads: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
     joined = grouped.select(
         "upload_id", "file_name", "record_no",
-        F.regexp_replace(F.array_join(F.transform("_parts", lambda p: p["line"]), "\n"), "\r$", "")
-        .alias("text"))
-    non_blank = joined.filter(F.col("text") != "").withColumn(
-        "fields", F.transform(F.split("text", FIELD_SPLIT, -1), unquote))
+        F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"))
+    non_blank = joined.filter(~F.col("text").isin("", "\r")).withColumn("fields", split_fields(F.col("text")))
     rw = Window.partitionBy("upload_id").orderBy("record_no")
     whole = Window.partitionBy("upload_id")
     out = non_blank.select(
@@ -71,7 +75,7 @@ def records(uploads: DataFrame) -> DataFrame:
     # The upload rules are evaluated once, on the header record, and shared
     # with the upload's other records through the same partitioning.
     verdict = F.when(F.col("record_index") == 0,
-                     _reason(F.col("file_name"), F.lit(False), F.col("header"), F.col("n_records")))
+                     upload_rule(F.col("file_name"), F.lit(False), F.col("header"), F.col("n_records")))
     return out.withColumn("_verdict", F.first(verdict, ignorenulls=True).over(whole)) \
         .withColumn("accepted", F.col("_verdict").isNull()).drop("_verdict")
 
@@ -90,7 +94,7 @@ def _duplicate_headers(header: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(names, lambda n: F.size(F.filter(names, lambda m: m == n)) > 1)))
 
 
-def _reason(file_name: Column, empty: Column, header: Column, n_records: Column) -> Column:
+def upload_rule(file_name: Column, empty: Column, header: Column, n_records: Column) -> Column:
     """First failing upload rule, NULL when the upload is accepted."""
     n = F.coalesce(n_records, F.lit(0))
     blank = F.exists(header, lambda h: strip_value(h) == "")
@@ -111,7 +115,7 @@ def header_check(uploads: DataFrame, recs: DataFrame | None = None) -> DataFrame
     recs = records(uploads) if recs is None else recs
     heads = recs.filter(F.col("record_index") == 0).select("upload_id", "header", "n_records")
     j = uploads.select("upload_id", "file_name", "content").join(heads, "upload_id", "left")
-    reason = _reason(F.col("file_name"), F.col("content") == "", F.col("header"), F.col("n_records"))
+    reason = upload_rule(F.col("file_name"), F.col("content") == "", F.col("header"), F.col("n_records"))
     return j.select("upload_id", "file_name", reason.isNull().alias("accepted"), reason.alias("reason"),
                     F.when(reason == "duplicate_columns",
                            F.array_join(_duplicate_headers(F.col("header")), ",")).alias("detail"))
@@ -183,18 +187,3 @@ def raw_table_name(file_name: Column) -> Column:
 def raw_table_names(uploads: DataFrame) -> DataFrame:
     csv = uploads.filter(F.lower(F.col("file_name")).endswith(".csv"))
     return csv.select("upload_id", "file_name", raw_table_name(F.col("file_name")).alias("raw_table"))
-
-
-def uploads_from_files(spark, path: str) -> DataFrame:
-    """CSV files on storage as upload rows: upload_id, file_name, uploaded_at, content.
-
-    Files are read whole (``binaryFile``: one row per file, read by executors);
-    bytes that are not valid UTF-8 become U+FFFD.  ``upload_id`` is a stable
-    hash of the path, ``uploaded_at`` the file's modification time.
-    """
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.xxhash64("path").alias("upload_id"),
-        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"))

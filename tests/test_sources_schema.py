@@ -7,19 +7,6 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from strata.operators import drift as D
 from strata.operators.warehouse import Warehouse
 from strata.plans.landing import RawTableExists, land_csv_uploads
-from strata.sources import csv_text as C
-
-
-def test_csv_files_from_storage_round_trip(spark, tmp_path):
-    # made-up files for the test, one with bytes that are not UTF-8
-    (tmp_path / "good.csv").write_bytes("a,b\r\n1,x\r\n".encode())
-    (tmp_path / "bad.csv").write_bytes(b"a,b\r\n2,\xff\xfe\r\n")
-    uploads = C.uploads_from_files(spark, str(tmp_path / "*.csv"))
-    recs = {r.file_name: r for r in uploads.collect()}
-    assert recs["good.csv"].content == "a,b\r\n1,x\r\n"
-    assert "�" in recs["bad.csv"].content
-    checks = {r.file_name: r.accepted for r in C.header_check(uploads).collect()}
-    assert checks == {"good.csv": True, "bad.csv": True}
 
 
 def test_landing_collision_rule(spark):
