@@ -24,9 +24,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +67,33 @@ def unshared_columns(target: DataFrame, source: DataFrame) -> dict[str, list[str
             "source_only": [c for c in source.columns if c not in target.columns]}
 
 
+def report_unshared(warehouse, table: str, source: DataFrame) -> DataFrame:
+    """Keep a list of the columns that a merge source and its target ``table`` don't share.
+
+    The list is the warehouse table ``stg.unshared_columns`` (table_name, column_name, only_in:
+    ``source`` or ``target``); each finding stands there once.  Source-only columns aren't merged,
+    target-only ones become NULL in new rows.
+    """
+    found = unshared_columns(warehouse.read(table), source)
+    name = warehouse.name("stg", "unshared_columns")
+    warehouse.create_like(name, StructType([StructField(c, StringType()) for c in ("table_name", "column_name", "only_in")]))
+    rows = [(table, c, side.removesuffix("_only")) for side, columns in found.items() for c in columns]
+    known = set(map(tuple, warehouse.read(name).filter(F.col("table_name") == table).collect()))
+    if set(rows) - known:
+        log.warning("merge source and %s differ in columns: %s", table, found)
+        warehouse.spark.createDataFrame(sorted(set(rows) - known), warehouse.read(name).schema).write.insertInto(name)
+    return warehouse.read(name).filter(F.col("table_name") == table)
+
+
+def align_to(target: DataFrame, source: DataFrame) -> DataFrame:
+    """``source`` with the target's columns and types: missing ones are NULL, others are left out."""
+    return source.select(*[
+        (F.col(c) if source.schema[c].dataType == target.schema[c].dataType
+         else F.col(c).cast(target.schema[c].dataType)).alias(c) if c in source.columns
+        else F.lit(None).cast(target.schema[c].dataType).alias(c)
+        for c in target.columns])
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
                  update_cols: Sequence[str] | None = None,
                  null_safe: bool | Sequence[str] = False, check_unique: bool = True) -> DataFrame:
@@ -80,16 +107,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     if check_unique:
         assert_unique_keys(source, keys, null_safe)
     cols = target.columns
-    unshared = unshared_columns(target, source)
-    if any(unshared.values()):
-        log.warning("merge source and target differ in columns: %s", unshared)
-    # The target's columns and types are fixed: source columns are cast to them,
-    # missing ones become typed NULLs, extra ones are not merged.
-    src = source.select(*[
-        (F.col(c) if source.schema[c].dataType == target.schema[c].dataType
-         else F.col(c).cast(target.schema[c].dataType)).alias(c) if c in source.columns
-        else F.lit(None).cast(target.schema[c].dataType).alias(c)
-        for c in cols])
+    src = align_to(target, source)
     if update_cols is None:
         src_keys = src.select(*keys)
         kept = target.join(src_keys, key_condition(target, src_keys, keys, null_safe), "left_anti")
@@ -113,29 +131,3 @@ def conform(df: DataFrame, types: dict[str, str]) -> DataFrame:
     column would.
     """
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
-
-
-def write_or_merge(warehouse, table: str, df: DataFrame, keys: Sequence[str],
-                   update_cols: Sequence[str] | None = None, null_safe: bool | Sequence[str] = False,
-                   types: dict[str, str] | None = None, create: bool = True) -> DataFrame:
-    """Create ``table`` from ``df`` when absent, else merge ``df`` into it.
-
-    Running it twice with the same input leaves the table unchanged.
-    ``create=False`` is the existing-target mode: the table must exist.
-    """
-    # The source feeds the key check and the write: computed once, kept on
-    # executors (memory, spilling to disk) for the two uses, then released.
-    source = conform(df, types or {}).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if not warehouse.exists(table):
-            if not create:
-                raise ValueError(f"target table {table} does not exist")
-            assert_unique_keys(source, keys, null_safe)
-            warehouse.create(table, source)
-        else:
-            target = warehouse.read(table)
-            merged = merge_upsert(target, source, keys, update_cols, null_safe)
-            warehouse.replace(table, merged)
-    finally:
-        source.unpersist()
-    return warehouse.read(table)

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from strata.functions import metrics as M
 from strata.functions.dates import ntz_literal, parse_date
-from strata.operators.merge import merge_upsert, write_or_merge
+from strata.operators.merge import merge_upsert
+from strata.operators.mergetable import write_or_merge
 from strata.operators.warehouse import Warehouse
+from strata.plans import ordersums as S
 from strata.plans import transform as T
 from strata.sources.tables import ORDER_GRAIN, RawZone
 
@@ -42,15 +44,33 @@ def mode_summary(kpis: DataFrame) -> DataFrame:
         F.avg(F.col("otif_flag").cast("double")).alias("otif_rate"))
 
 
+def group_metrics(zone: RawZone, keys=S.PAIR, order_lines: DataFrame | None = None, two_keys: bool = False) -> DataFrame:
+    """Metrics per group of current order lines, summed before the masters are joined."""
+    lines = (T.current_versions_two_keys if two_keys else T.current_versions)(
+        zone.order_lines if order_lines is None else order_lines, T.CURRENT_VERSION_COLUMNS)
+    return S.with_group_metrics(S.line_sums(lines, keys), T.inventory_latest(zone.inventory), T.product_latest_by_eol(zone.products),
+                                T.supplier_dedup(zone.suppliers))
+
+
+def mode_summary_frame(zone: RawZone, order_lines: DataFrame | None = None) -> DataFrame:
+    """The mode summary, computed from sums per group; equal to :func:`mode_summary` of the row metrics."""
+    quantity = F.coalesce("quantity", F.lit(0)).cast("bigint")
+    return group_metrics(zone, MODE_SUMMARY_KEYS, order_lines).select(
+        "supplierid", "supplier_name", "productid", "product_name", "mode_of_shipping", quantity.alias("total_sales_quantity"),
+        F.col("landed_cost").alias("avg_landed_cost_per_unit"), F.col("last_mile_efficiency").alias("avg_last_mile_efficiency"),
+        F.col("stockout_risk").alias("avg_stockout_risk_score"), F.col("cycle").alias("avg_order_to_cash_cycle_days"),
+        (quantity.cast("double") * M.ship_factor_supplier_cost()).alias("total_carbon_footprint_est"), "otif_rate")
+
+
 def mode_summary_query(spark: SparkSession, base: str) -> DataFrame:
     """The mode summary as computed, without writing a target."""
-    return mode_summary(T.order_kpis_frame(RawZone(spark, base)))
+    return mode_summary_frame(RawZone(spark, base))
 
 
 def supplier_product_mode_summary(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse(spark)
     # computed once: the checkpoint feeds the key check, both merges and the result
-    summary = mode_summary(T.order_kpis_frame(RawZone(spark, base))).checkpoint()
+    summary = mode_summary_frame(RawZone(spark, base)).checkpoint()
     table = wh.name("br", "br_supplier_product_summary")
     for _ in range(2):  # the second run shows the rerun leaves the target unchanged
         write_or_merge(wh, table, summary, MODE_SUMMARY_KEYS, null_safe=True,
@@ -67,20 +87,11 @@ def merge_null_mode_key(spark: SparkSession, base: str, cut: dt.datetime = dt.da
     zone = RawZone(spark, base)
     cols = ["supplierid", "productid", "mode_of_shipping", "total_sales_quantity", "otif_rate"]
     early_lines = zone.order_lines.filter(F.col("loaded_at") < ntz_literal(cut))
-    target = mode_summary(T.order_kpis_frame(zone, early_lines)).select(*cols)
-    source = mode_summary(T.order_kpis_frame(zone)).select(*cols)
+    target = mode_summary_frame(zone, early_lines).select(*cols)
+    source = mode_summary_frame(zone).select(*cols)
     return merge_upsert(target, source, MODE_SUMMARY_KEYS, null_safe=True)
 
 
-def _kpi_rows(zone: RawZone, two_keys: bool = False) -> DataFrame:
-    return T.with_kpis(T.enriched_current(zone, "date", two_keys=two_keys, with_customers=False))
-
-
-def _ratio_of_sums(num, den):
-    n, d = F.sum(num), F.sum(den)
-    return F.when(d.isNotNull() & (d != 0), n.cast("double") / d.cast("double"))
-
-
 AVG_TYPES = {c: "decimal(38,6)" for c in [
     "avg_inventory_units", "avg_landed_cost_per_unit", "avg_otif_rate", "avg_last_mile_efficiency",
     "avg_carbon_footprint_est", "avg_stockout_risk_score", "avg_order_to_cash_cycle_days",
@@ -88,26 +99,21 @@ AVG_TYPES = {c: "decimal(38,6)" for c in [
 AVG_TYPES["total_sales_quantity"] = "decimal(38,0)"
 
 
-def pair_averages(kpis: DataFrame) -> DataFrame:
+def pair_averages(groups: DataFrame) -> DataFrame:
     """Averages per supplier and product with a guarded ratio of sums."""
-    return kpis.groupBy("supplierid", "productid").agg(
-        F.sum("sales_quantity").cast("bigint").alias("total_sales_quantity"),
-        F.avg("inventory_units").alias("avg_inventory_units"),
-        F.avg("landed_cost_per_unit").alias("avg_landed_cost_per_unit"),
-        F.avg(F.col("otif_flag").cast("double")).alias("avg_otif_rate"),
-        F.avg("last_mile_efficiency").alias("avg_last_mile_efficiency"),
-        F.avg("carbon_fallback_zero").alias("avg_carbon_footprint_est"),
-        F.avg("stockout_risk_score").alias("avg_stockout_risk_score"),
-        F.avg("order_to_cash_cycle_days").alias("avg_order_to_cash_cycle_days"),
-        F.avg("carrier_lead_time_variance").alias("avg_carrier_lead_time_variance"),
-        _ratio_of_sums("return_indicator", "sales_quantity").alias("return_to_sales_ratio"),
-        F.avg("gmroi").alias("avg_gmroi"))
+    return groups.select(
+        "supplierid", "productid", F.col("quantity").alias("total_sales_quantity"),
+        F.col("inventory_units").cast("double").alias("avg_inventory_units"), F.col("landed_cost").alias("avg_landed_cost_per_unit"),
+        F.col("otif_rate").alias("avg_otif_rate"), F.col("last_mile_efficiency").alias("avg_last_mile_efficiency"),
+        F.col("carbon_fallback").alias("avg_carbon_footprint_est"), F.col("stockout_risk").alias("avg_stockout_risk_score"),
+        F.col("cycle").alias("avg_order_to_cash_cycle_days"), F.col("variance").alias("avg_carrier_lead_time_variance"),
+        M.safe_ratio("returns", "quantity").alias("return_to_sales_ratio"), F.col("gmroi").alias("avg_gmroi"))
 
 
 def supplier_product_metrics_avg(spark: SparkSession, base: str) -> DataFrame:
     """Averages per supplier and product, merged into their target."""
     wh = Warehouse(spark)
-    out = pair_averages(_kpi_rows(RawZone(spark, base))).checkpoint()
+    out = pair_averages(group_metrics(RawZone(spark, base))).checkpoint()
     write_or_merge(wh, wh.name("br", "br_supplier_product_metrics"), out, ["supplierid", "productid"],
                    null_safe=True, types=AVG_TYPES)
     return out
@@ -122,16 +128,11 @@ TOTAL_TYPES["total_sales_quantity"] = "decimal(18,0)"
 def supplier_product_metrics_totals(spark: SparkSession, base: str) -> DataFrame:
     """Totals and averages per supplier and product over the two-key version order."""
     wh = Warehouse(spark)
-    k = _kpi_rows(RawZone(spark, base), two_keys=True)
-    out = k.groupBy("supplierid", "productid").agg(
-        F.sum("sales_quantity").cast("bigint").alias("total_sales_quantity"),
-        F.avg(F.col("otif_flag").cast("double")).alias("average_otif_rate"),
-        F.avg("landed_cost_per_unit").alias("avg_landed_cost_per_unit"),
-        F.avg("order_to_cash_cycle_days").alias("avg_order_to_cash_cycle_days"),
-        F.sum("carbon_constant_zero").alias("total_carbon_footprint"),
-        F.sum("shipping_cost").alias("total_shipping_cost"),
-        F.sum("stockout_risk_null").alias("total_stockout_risk_score"),
-        F.avg("gmroi").alias("avg_gmroi")).checkpoint()
+    out = group_metrics(RawZone(spark, base), two_keys=True).select(
+        "supplierid", "productid", F.col("quantity").alias("total_sales_quantity"), F.col("otif_rate").alias("average_otif_rate"),
+        F.col("landed_cost").alias("avg_landed_cost_per_unit"), F.col("cycle").alias("avg_order_to_cash_cycle_days"),
+        F.col("carbon_constant").alias("total_carbon_footprint"), F.col("shipping").alias("total_shipping_cost"),
+        F.col("stockout_risk_total").alias("total_stockout_risk_score"), F.col("gmroi").alias("avg_gmroi")).checkpoint()
     write_or_merge(wh, wh.name("br", "br_supplier_product_totals"), out, ["supplierid", "productid"],
                    null_safe=True, types=TOTAL_TYPES)
     return out

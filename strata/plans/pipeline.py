@@ -14,7 +14,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.merge import write_or_merge
+from strata.operators.mergetable import write_or_merge
 from strata.operators.staging import StagingLoader
 from strata.operators.warehouse import Warehouse
 from strata.plans import business as B

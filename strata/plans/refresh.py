@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import ntz_literal
+from strata.operators.merge import align_to, report_unshared
+from strata.operators.mergetable import MergeTable, write_or_merge
 from strata.operators.staging import StagingLoader
 from strata.operators.warehouse import Warehouse
 from strata.plans import business as B
+from strata.plans import ordersums as S
 from strata.plans import transform as T
 from strata.session import run_folder
-from strata.sources.tables import RawZone
+from strata.sources.tables import ORDER_GRAIN, ORDER_LINES, SCHEMAS, RawZone
 
 SOURCE = "ORDERS"
 
@@ -23,26 +26,41 @@ def refresh_layers(wh: Warehouse, zone: RawZone, order_lines: DataFrame | None =
     """Stage the order lines landed after the mark and bring fact and summary up to date; the summary.
 
     The fact keeps the current version of every line seen so far, whatever order versions land
-    in.  The mark moves last, so a run that fails is repeated whole by the next one.  If nothing
+    in.  Only the groups of new or replaced lines are summed again, and a write leaves the files of
+    other rows as they were.  ``order_lines`` may lack columns or have others: both are listed in the
+    table of unshared columns, and missing values are NULL.
+
+    The mark moves last, so a run that fails is repeated whole by the next one.  If nothing
     has landed, mark, fact and summary stay as they are.
     """
     loader = StagingLoader(wh)
-    fact, summary = wh.name("wi", "order_current"), wh.name("br", "supplier_product_averages")
+    fact = MergeTable(wh, wh.name("wi", "order_current"), ORDER_GRAIN, S.PAIR, null_safe=True)
+    sums = wh.name("br", "supplier_product_sums")
+    summary = wh.name("br", "supplier_product_averages")
     lines = zone.order_lines if order_lines is None else order_lines
-    staged, mark = loader.stage_new(SOURCE, lines.select(*T.CURRENT_VERSION_COLUMNS), "loaded_at")
+    staged, mark = loader.stage_new(SOURCE, lines, "loaded_at")
     if mark is None and wh.exists(summary):
         return wh.read(summary)
-    versions = T.parse_order_dates(staged)
-    if wh.exists(fact):
-        versions = wh.read(fact).unionByName(versions)
-    wh.replace(fact, T.latest_versions(versions))
-    enriched = T.enrich(wh.read(fact), T.inventory_latest(zone.inventory), T.product_latest_by_eol(zone.products),
-                        T.supplier_dedup(zone.suppliers), None)
-    wh.replace(summary, B.pair_averages(T.with_kpis(enriched)))
+    if fact.exists():
+        report_unshared(wh, fact.name, staged)
+    versions = T.parse_order_dates(align_to(order_line_columns(wh.spark), staged))
+    if fact.exists():
+        fact.merge(T.latest_versions(fact.matching(versions, ORDER_GRAIN).unionByName(versions)))
+    else:
+        fact.write(T.latest_versions(versions))
+    changed = S.line_sums(fact.matching(staged, S.PAIR))
+    groups = S.with_group_metrics(write_or_merge(wh, sums, changed, S.PAIR, null_safe=True), T.inventory_latest(zone.inventory),
+                                  T.product_latest_by_eol(zone.products), T.supplier_dedup(zone.suppliers))
+    write_or_merge(wh, summary, B.pair_averages(groups), S.PAIR, null_safe=True)
     loader.advance(SOURCE, mark)
     return wh.read(summary)
 
 
+def order_line_columns(spark: SparkSession) -> DataFrame:
+    """An empty table with the columns of the fact, dates still as text."""
+    return spark.createDataFrame([], SCHEMAS[ORDER_LINES]).select(*T.CURRENT_VERSION_COLUMNS)
+
+
 def incremental_layer_refresh(spark: SparkSession, base: str, cut: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
     """Refresh with the lines landed before ``cut``, then twice with all, each time in a new session."""
     root, prefix = run_folder(spark, "refresh"), f"refresh_{uuid.uuid4().hex[:8]}"

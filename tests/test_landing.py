@@ -103,7 +103,7 @@ def test_named_warehouse_outlives_a_session(spark, sf0001, tmp_path):
 def test_failed_refresh_keeps_the_mark(spark, sf0001, monkeypatch):
     wh, zone = Warehouse(spark), RawZone(spark, sf0001)
     with monkeypatch.context() as m:
-        m.setattr(refresh.B, "pair_averages", lambda kpis: 1 / 0)
+        m.setattr(refresh.B, "pair_averages", lambda groups: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             refresh.refresh_layers(wh, zone)
     assert StagingLoader(wh).control().count() == 0

@@ -3,7 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.merge import AmbiguousMergeError, merge_upsert, write_or_merge
+from strata.operators.merge import AmbiguousMergeError, merge_upsert
+from strata.operators.mergetable import write_or_merge
 from strata.operators.staging import StagingLoader, seed_control, stamp_control
 from strata.operators.warehouse import Warehouse
 
