@@ -51,6 +51,8 @@ def key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 def assert_unique_keys(source: DataFrame, keys: Sequence[str],
                        null_safe: bool | Sequence[str] = False) -> None:
+    if not keys:
+        return
     safe = set(keys) if null_safe is True else set(null_safe or ())
     rows = source
     for k in keys:
@@ -67,17 +69,18 @@ def unshared_columns(target: DataFrame, source: DataFrame) -> dict[str, list[str
             "source_only": [c for c in source.columns if c not in target.columns]}
 
 
-def report_unshared(warehouse, table: str, source: DataFrame) -> DataFrame:
+def report_unshared(warehouse, table: str, source: DataFrame, source_name: str = "",
+                    target: DataFrame | None = None) -> DataFrame:
     """Keep a list of the columns that a merge source and its target ``table`` don't share.
 
-    The list is the warehouse table ``stg.unshared_columns`` (table_name, column_name, only_in:
-    ``source`` or ``target``); each finding stands there once.  Source-only columns aren't merged,
+    The list is the warehouse table ``stg.unshared_columns`` (table_name, source_name, column_name, only_in:
+    ``source`` or ``target``); each finding stands there once.  ``target`` stands for a table that is yet to be made.  Source-only columns aren't merged,
     target-only ones become NULL in new rows.
     """
-    found = unshared_columns(warehouse.read(table), source)
+    found = unshared_columns(warehouse.read(table) if target is None else target, source)
     name = warehouse.name("stg", "unshared_columns")
-    warehouse.create_like(name, StructType([StructField(c, StringType()) for c in ("table_name", "column_name", "only_in")]))
-    rows = [(table, c, side.removesuffix("_only")) for side, columns in found.items() for c in columns]
+    warehouse.create_like(name, StructType([StructField(c, StringType()) for c in ("table_name", "source_name", "column_name", "only_in")]))
+    rows = [(table, source_name, c, side.removesuffix("_only")) for side, columns in found.items() for c in columns]
     known = set(map(tuple, warehouse.read(name).filter(F.col("table_name") == table).collect()))
     if set(rows) - known:
         log.warning("merge source and %s differ in columns: %s", table, found)

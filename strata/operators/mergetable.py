@@ -106,9 +106,9 @@ class MergeTable:
             if changed is not None:
                 changed.unpersist()
 
-    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def matching(self, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> DataFrame:
         """The table's rows whose ``keys``, which include those that decide the bucket, are in ``rows``; NULL matches NULL."""
-        version = self.version()
+        version = version or self.version()
         wanted = rows.select(*(F.col(k).alias(f"_key_{k}") for k in keys)).distinct()
         own = rows.select(*keys).withColumn(BUCKET, self._bucket(self._buckets(version)))
         same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]

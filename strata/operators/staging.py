@@ -15,6 +15,7 @@ operator, so reruns are reproducible.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,12 +24,18 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from strata.functions.dates import ntz_literal
 from strata.operators.warehouse import Warehouse
+from strata.sources.names import SourceTable, existing_sources
 
 INITIAL_MARK = dt.datetime(1900, 1, 1)
 CONTROL_SCHEMA = StructType([StructField("table_name", StringType()),
                              StructField("last_load_date", TimestampNTZType())])
 
 
+def normalized(part: str) -> str:
+    """A part of a table name in letters, digits and underscores."""
+    return re.sub(r"\W", "_", part).lower()
+
+
 def _ts(value) -> F.Column:
     return ntz_literal(value)
 
@@ -61,6 +68,18 @@ def advance_control(control: DataFrame, source: str, new_mark) -> DataFrame:
     return stamp_control(seeded, [source], new_mark)
 
 
+def stage_whole(warehouse: Warehouse, source: SourceTable) -> DataFrame:
+    """Copy a source table into the staging schema of its own database, columns as they are; the copy."""
+    spark, copy = warehouse.spark, source.staging
+    namespace = copy.namespace(spark)
+    if "." in namespace:  # a catalog of its own says where its tables lie
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{warehouse.root}/{namespace.strip('`')}'")
+    source.read(spark).write.mode("overwrite").saveAsTable(copy.identifier(spark))
+    return copy.read(spark)
+
+
 class StagingLoader:
     """Full-refresh and incremental staging into a warehouse, with its control table."""
 
@@ -82,7 +101,11 @@ class StagingLoader:
         return self.wh.read(self.control_name)
 
     def staging_name(self, source: str) -> str:
-        return self.wh.name("stg", f"stg_{source}")
+        """The staging table of a source; one named database.schema.table has its own, apart from namesakes."""
+        if "." not in source:
+            return self.wh.name("stg", f"stg_{source}")
+        named = SourceTable.parse(source)
+        return self.wh.name("stg", "_".join(normalized(p) for p in ("stg", named.database, named.schema, named.table)))
 
     def full_refresh(self, sources: dict[str, DataFrame], as_of) -> DataFrame:
         """Copy every source whole into its staging table, then stamp the control rows."""
@@ -95,19 +118,26 @@ class StagingLoader:
         self.wh.replace(self.control_name, stamp_control(self.control(), list(sources), as_of))
         return self.control()
 
-    def stage_new(self, source: str, df: DataFrame, ts_col: str, upper=None) -> tuple[DataFrame, object]:
+    def stage_new(self, source: str, df: DataFrame | None, ts_col: str, upper=None) -> tuple[DataFrame, object]:
         """Stage rows with ``mark < ts_col`` (and ``ts_col < upper`` when given).
 
+        ``source`` may be the name of a table, database.schema.table, which is then read if ``df`` is None.
+
         Returns the staged rows as written and the mark to ``advance`` to once
         they are processed; it is None when nothing was staged.
         """
+        if df is None:
+            df = existing_sources(self.wh.spark, [source])[0].read(self.wh.spark)
         self.init_control()
         cond = F.col(ts_col) > _ts(read_mark(self.control(), source))
         if upper is not None:
             cond = cond & (F.col(ts_col) < _ts(upper))
         stg = self.staging_name(source)
-        self.wh.create_like(stg, df.schema)
-        df.filter(cond).write.insertInto(stg, overwrite=True)
+        if self.wh.exists(stg) and self.wh.read(stg).dtypes != df.dtypes:  # the source has changed its columns
+            df.filter(cond).write.mode("overwrite").saveAsTable(stg)
+        else:
+            self.wh.create_like(stg, df.schema)
+            df.filter(cond).write.insertInto(stg, overwrite=True)
         staged = self.wh.read(stg)
         return staged, staged.agg(F.max(ts_col).alias("m")).collect()[0]["m"]
 
@@ -116,7 +146,7 @@ class StagingLoader:
         if new_mark is not None:
             self.wh.replace(self.control_name, advance_control(self.control(), source, new_mark))
 
-    def incremental(self, source: str, df: DataFrame, ts_col: str, upper=None) -> DataFrame:
+    def incremental(self, source: str, df: DataFrame | None, ts_col: str, upper=None) -> DataFrame:
         """Stage the rows landed after the mark, then advance it; the staged rows."""
         staged, new_mark = self.stage_new(source, df, ts_col, upper)
         self.advance(source, new_mark)

@@ -611,8 +611,60 @@ ORDER_QUALITY_GATE = f"""SELECT * FROM (
   FROM order_lines) WHERE len(reasons) > 0"""
 
 
+STOCK_ALLOCATION = f"""WITH {DIMENSIONS},
+judged AS (SELECT * REPLACE ({_date("order_date")} AS order_date),
+             NOT coalesce(lower(trim(actual_delivery_date, ' \t\n\r')) IN ('', 'n/a'), TRUE) AS delivered FROM order_lines),
+lines AS (SELECT * FROM judged QUALIFY row_number() OVER (PARTITION BY {GRAIN} ORDER BY order_date DESC NULLS LAST,
+            loaded_at DESC NULLS LAST, final_price DESC NULLS LAST, delivered DESC, sales_quantity DESC NULLS LAST) = 1),
+needs AS (SELECT l.*, greatest(coalesce(l.sales_quantity, 0), 0) AS need, greatest(coalesce(i.inventory_units, 0), 0) AS stock
+          FROM lines l LEFT JOIN inv i ON i.product_id = l.productid AND i.supplier_id = l.supplierid WHERE NOT delivered),
+served AS (SELECT *, sum(need) OVER (PARTITION BY productid, supplierid ORDER BY order_date ASC NULLS LAST, sales_order_no
+                                     ROWS UNBOUNDED PRECEDING) AS total FROM needs)
+SELECT {GRAIN}, order_date, sales_quantity, least(need, greatest(stock - total + need, 0))::BIGINT AS allocated,
+       (need - least(need, greatest(stock - total + need, 0)))::BIGINT AS short, greatest(stock - total, 0)::BIGINT AS stock_left FROM served"""
+
+STOCK_RECONCILIATION = f"""WITH counts AS (
+  SELECT product_id, supplier_id, day, max(inventory_units) AS units
+  FROM (SELECT *, {_date("inventory_update_date")} AS day FROM inventory_snapshots) WHERE day IS NOT NULL GROUP BY ALL),
+lines AS (SELECT * FROM (SELECT * REPLACE ({_date("order_date")} AS order_date) FROM order_lines)
+          QUALIFY row_number() OVER (PARTITION BY {GRAIN} ORDER BY order_date DESC NULLS LAST, loaded_at DESC NULLS LAST,
+                                     final_price DESC NULLS LAST, sales_quantity DESC NULLS LAST) = 1),
+pairs AS (SELECT *, lag(day) OVER w AS previous_date, lag(units) OVER w AS previous_units FROM counts
+          WINDOW w AS (PARTITION BY product_id, supplier_id ORDER BY day)),
+sold AS (SELECT p.*, coalesce((SELECT sum(l.sales_quantity) FROM lines l WHERE l.productid = p.product_id AND l.supplierid = p.supplier_id
+                               AND l.order_date >= p.previous_date AND l.order_date < p.day), 0)::BIGINT AS sold
+         FROM pairs p WHERE previous_date IS NOT NULL)
+SELECT product_id, supplier_id, day AS count_date, units, previous_date, previous_units, sold, units - (previous_units - sold) AS difference FROM sold"""
+
+
+# Which metrics use each source column; a metric also needs the columns by which its tables' rows are found.
+METRIC_COLUMNS = """uses(metric, tables, inputs) AS (VALUES
+  ('otif_flag', [], ['ORDERS.ON_TIME_DELIVERY', 'ORDERS.ACCURATE_ORDER']),
+  ('landed_cost_per_unit', ['PRODUCT', 'INVENTORY'], ['PRODUCT.UNIT_PRICE', 'ORDERS.SHIPPING_COST', 'INVENTORY.INVENTORY_SERVICE_COSTS', 'INVENTORY.STORAGE_COST']),
+  ('dsi_estimate', ['INVENTORY'], ['INVENTORY.INVENTORY_UNITS', 'ORDERS.SALES_QUANTITY']),
+  ('return_to_sales_ratio', [], ['ORDERS.RETURN', 'ORDERS.SALES_QUANTITY']),
+  ('last_mile_efficiency', [], ['ORDERS.SHIPPING_COST', 'ORDERS.SALES_QUANTITY']),
+  ('stockout_risk_score', ['INVENTORY'], ['INVENTORY.NO_OF_DAYS_OUT_OF_STOCK', 'ORDERS.SALES_QUANTITY']),
+  ('carbon_footprint_est', ['SUPPLIER'], ['ORDERS.SALES_QUANTITY', 'ORDERS.MODE_OF_SHIPPING', 'SUPPLIER.ROAD_TRANSPORT_COST', 'SUPPLIER.SEA_TRANSPORT_COST', 'SUPPLIER.AIR_TRANSPORT_COST']),
+  ('order_to_cash_cycle_days', [], ['ORDERS.ACTUAL_DELIVERY_DATE']),
+  ('carrier_lead_time_variance', [], ['ORDERS.EXPECTED_DELIVERY_DATE', 'ORDERS.ACTUAL_DELIVERY_DATE']),
+  ('gmroi', ['PRODUCT', 'INVENTORY'], ['ORDERS.FINAL_PRICE', 'ORDERS.SALES_QUANTITY', 'PRODUCT.UNIT_PRICE', 'INVENTORY.INVENTORY_UNITS'])),
+finds(source, input) AS (VALUES ('ORDERS', 'SALES_ORDER_NO'), ('ORDERS', 'PRODUCTID'), ('ORDERS', 'SUPPLIERID'), ('ORDERS', 'DATE'),
+  ('INVENTORY', 'PRODUCT_ID'), ('INVENTORY', 'SUPPLIER_ID'), ('INVENTORY', 'INVENTORY_UPDATE_DATE'), ('PRODUCT', 'PRODUCT_ID'),
+  ('PRODUCT', 'EOL_DATE'), ('SUPPLIER', 'SUPPLIER_ID'), ('SUPPLIER', 'SUPPLIER_NAME')),
+depends AS (SELECT metric, unnest(inputs) AS input FROM uses
+            UNION SELECT metric, source || '.' || input FROM uses, finds WHERE source = 'ORDERS' OR list_contains(tables, source))"""
+
+DRIFT_IMPACT = f"""WITH d AS ({SCHEMA_DRIFT}), {METRIC_COLUMNS}
+SELECT database_name, snapshot_id, metric, list_sort(list_distinct(list(input))) AS changed_columns
+FROM d JOIN depends ON input = upper(table_name || '.' || column_name) GROUP BY ALL"""
+
+
 def oracle_queries() -> dict[str, str]:
     return {
+        "drift_impact": DRIFT_IMPACT,
+        "stock_allocation": STOCK_ALLOCATION,
+        "stock_reconciliation": STOCK_RECONCILIATION,
         "parse_order_dates": PARSE_ORDER_DATES,
         "order_latest_version": ORDER_LATEST_VERSION,
         "order_latest_two_keys": ORDER_LATEST_TWO_KEYS,

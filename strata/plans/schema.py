@@ -39,6 +39,49 @@ def column_lifecycle(spark: SparkSession, base: str) -> DataFrame:
     return D.column_lifecycle(RawZone(spark, base).schema_snapshots)
 
 
+# The source columns in the formula of each order metric.
+METRIC_INPUTS = {
+    "otif_flag": ["ORDERS.ON_TIME_DELIVERY", "ORDERS.ACCURATE_ORDER"],
+    "landed_cost_per_unit": ["PRODUCT.UNIT_PRICE", "ORDERS.SHIPPING_COST", "INVENTORY.INVENTORY_SERVICE_COSTS", "INVENTORY.STORAGE_COST"],
+    "dsi_estimate": ["INVENTORY.INVENTORY_UNITS", "ORDERS.SALES_QUANTITY"],
+    "return_to_sales_ratio": ["ORDERS.RETURN", "ORDERS.SALES_QUANTITY"],
+    "last_mile_efficiency": ["ORDERS.SHIPPING_COST", "ORDERS.SALES_QUANTITY"],
+    "stockout_risk_score": ["INVENTORY.NO_OF_DAYS_OUT_OF_STOCK", "ORDERS.SALES_QUANTITY"],
+    "carbon_footprint_est": ["ORDERS.SALES_QUANTITY", "ORDERS.MODE_OF_SHIPPING", "SUPPLIER.ROAD_TRANSPORT_COST",
+                             "SUPPLIER.SEA_TRANSPORT_COST", "SUPPLIER.AIR_TRANSPORT_COST"],
+    "order_to_cash_cycle_days": ["ORDERS.DATE", "ORDERS.ACTUAL_DELIVERY_DATE"],
+    "carrier_lead_time_variance": ["ORDERS.EXPECTED_DELIVERY_DATE", "ORDERS.ACTUAL_DELIVERY_DATE"],
+    "gmroi": ["ORDERS.FINAL_PRICE", "ORDERS.SALES_QUANTITY", "PRODUCT.UNIT_PRICE", "INVENTORY.INVENTORY_UNITS"],
+}
+# The columns by which a table's row is found; those of the orders count for every metric.
+ROW_INPUTS = {
+    "ORDERS": ["SALES_ORDER_NO", "PRODUCTID", "SUPPLIERID", "DATE"],
+    "INVENTORY": ["PRODUCT_ID", "SUPPLIER_ID", "INVENTORY_UPDATE_DATE"],
+    "PRODUCT": ["PRODUCT_ID", "EOL_DATE"],
+    "SUPPLIER": ["SUPPLIER_ID", "SUPPLIER_NAME"],
+}
+
+
+def metric_inputs(metric: str) -> list[str]:
+    """All source columns on which a metric depends, as TABLE.COLUMN."""
+    formula = METRIC_INPUTS[metric]
+    tables = {"ORDERS", *(c.split(".")[0] for c in formula)}
+    return sorted({*formula, *(f"{t}.{c}" for t in tables for c in ROW_INPUTS[t])})
+
+
+def affected_metrics(drift: DataFrame) -> DataFrame:
+    """Per database and listing, the order metrics whose source columns drifted, and which of them did."""
+    column = F.upper(F.concat_ws(".", "table_name", "column_name"))
+    metrics = F.array(*[F.when(column.isin(metric_inputs(m)), F.lit(m)) for m in METRIC_INPUTS])
+    return drift.select("database_name", "snapshot_id", column.alias("column"), F.explode(F.array_compact(metrics)).alias("metric")).groupBy(
+        "database_name", "snapshot_id", "metric").agg(F.array_sort(F.collect_set("column")).alias("changed_columns"))
+
+
+def drift_impact(spark: SparkSession, base: str) -> DataFrame:
+    """The order metrics that each schema drift affects."""
+    return affected_metrics(D.detect_drift(RawZone(spark, base).schema_snapshots))
+
+
 # Names under which catalog listings show the raw tables.
 LIVE_TABLES = {"ORDERS": ORDER_LINES, "INVENTORY": INVENTORY, "PRODUCT": PRODUCTS, "SUPPLIER": SUPPLIERS,
                "CUSTOMER": CUSTOMERS}

@@ -2,11 +2,14 @@
 
 import pytest
 
-from strata.plans import business, facts, ingest, quality, refresh, reports, schema, staging, timeline, transform
+from strata.plans import business, facts, ingest, quality, refresh, reports, schema, staging, stock, timeline, transform
 from strata.plans.oracle import oracle_queries
 from tests.conftest import assert_same_rows, duck
 
 QUERIES = {
+    "drift_impact": schema.drift_impact,
+    "stock_allocation": stock.stock_allocation,
+    "stock_reconciliation": stock.stock_reconciliation,
     "parse_order_dates": transform.parse_order_dates_query,
     "order_latest_version": transform.order_latest_version,
     "order_latest_two_keys": transform.order_latest_two_keys,
