@@ -152,10 +152,8 @@ def warehouse_type(dtype) -> str:
         return "BOOLEAN"
     if isinstance(dtype, T.DateType):
         return "DATE"
-    if isinstance(dtype, T.TimestampNTZType):
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
         return "TIMESTAMP_NTZ"
-    if isinstance(dtype, T.TimestampType):
-        return "TIMESTAMP_LTZ"
     return "VARIANT"
 
 

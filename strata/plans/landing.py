@@ -235,7 +235,7 @@ def land_api_records(wh: Warehouse, payloads: DataFrame, if_exists: str = "repla
 
 
 def _land_api(wh: Warehouse, recs: DataFrame, if_exists: str) -> DataFrame:
-    cols = J.infer_columns(recs, ["raw_table"], sample=None)
+    cols = J.infer_columns(recs, ["raw_table"], sample=None, fits_number=True)
     by_table: dict[str, list] = defaultdict(list)
     for r in cols.orderBy("raw_table", "position").collect():
         by_table[r.raw_table].append((r.column_name, r.data_type))

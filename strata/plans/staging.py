@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import ntz_literal, parse_date
+from strata.operators.journal import RunJournal
 from strata.operators.staging import INITIAL_MARK, StagingLoader
 from strata.operators.warehouse import Warehouse
 from strata.sources.csv_text import strip_value
@@ -43,7 +44,7 @@ def orders_incremental_stage(spark: SparkSession, base: str) -> DataFrame:
     return staged.select(*STAGE_COLUMNS)
 
 
-def incremental_mark_replay(spark: SparkSession, base: str) -> DataFrame:
+def replayed_runs(order_lines: DataFrame) -> DataFrame:
     """What a daily incremental staging run would stage, and where its mark would move.
 
     One run per calendar day d from the first to the last landing day stages
@@ -55,8 +56,7 @@ def incremental_mark_replay(spark: SparkSession, base: str) -> DataFrame:
     aggregation and one window over days, not one Spark job per day.
     ``StagingLoader.incremental`` is the operator that performs such a run.
     """
-    lines = RawZone(spark, base).order_lines.select("loaded_at")
-    daily = lines.groupBy(F.col("loaded_at").cast("date").alias("run_date")).agg(
+    daily = order_lines.groupBy(F.col("loaded_at").cast("date").alias("run_date")).agg(
         F.count(F.lit(1)).alias("staged_rows"), F.max("loaded_at").alias("day_max"))
     span = daily.agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("run_date"))
@@ -68,6 +68,15 @@ def incremental_mark_replay(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(F.max("day_max").over(w), ntz_literal(INITIAL_MARK)).alias("mark_after"))
 
 
+def incremental_mark_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the daily staging runs and keep each one's mark in the journal of runs; the report of the runs."""
+    journal = RunJournal(Warehouse(spark))
+    journal.record_all(replayed_runs(RawZone(spark, base).order_lines).select(
+        F.lit("ORDERS").alias("source"), F.col("run_date").cast("string").alias("run"), "staged_rows", F.lit(True).alias("committed"),
+        F.col("mark_after").alias("mark"), F.lit(None).cast("string").alias("reason")))
+    return journal.runs("ORDERS").select(F.col("run").cast("date").alias("run_date"), "staged_rows", F.col("mark").alias("mark_after"))
+
+
 def load_freshness(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF,
                    stale_days: int = 30) -> DataFrame:
     """Freshness of every control-table source as of ``as_of``.

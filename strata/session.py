@@ -12,6 +12,7 @@ live under the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -62,14 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster it must be set: a machine-local temporary folder would not
-    survive the loss of an executor.  Only in local mode (one machine, as in
-    tests) is a new scratch folder taken when none is named.
+    survive the loss of an executor.  Only in local mode (one process, as in
+    tests) is a new scratch folder taken when none is named; the executors of a
+    local cluster are processes with folders of their own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="strata-checkpoint-")

@@ -123,13 +123,14 @@ def record_values(records: DataFrame) -> DataFrame:
                       F.col("_e.key_pos").alias("key_pos"), F.col("_e.value").alias("value"))
 
 
-def infer_columns(records: DataFrame, group: list[str], sample: int | None = 200) -> DataFrame:
+def infer_columns(records: DataFrame, group: list[str], sample: int | None = 200, fits_number: bool = False) -> DataFrame:
     """Columns and types per group of records (e.g. per endpoint).
 
     Records are ordered by fetched_at, payload_id, record_index within the
     group; columns take the first-seen order of their normalised names; types
     come from the first ``sample`` records (None: all), NULL or absent values are blank,
-    and DATE / TIMESTAMP_NTZ are reported as VARCHAR.
+    and DATE / TIMESTAMP_NTZ are reported as VARCHAR.  With ``fits_number`` so are whole numbers of
+    more than 38 digits, which a table's number column can't hold.
 
     A group may hold most of the records, so no step ranks a whole group:
     first-seen order is a ``min`` aggregation (combined map-side), and only the
@@ -151,7 +152,8 @@ def infer_columns(records: DataFrame, group: list[str], sample: int | None = 200
         F.count(F.lit(1)).alias("_nb"), F.bool_or(F.col("v").rlike(I.TOO_LONG)).alias("_long"), *I.fold_rules(F.col("v")))
     j = cols.join(flags, [*group, "column_name"], "left")
     t = I.base_type(I.choose_rule(F.col("_nb")))
-    t = F.when(t.isin("DATE", "TIMESTAMP_NTZ") | F.col("_long"), F.lit("VARCHAR")).otherwise(t)
+    as_text = t.isin("DATE", "TIMESTAMP_NTZ") | (F.col("_long") if fits_number else F.lit(False))
+    t = F.when(as_text, F.lit("VARCHAR")).otherwise(t)
     return j.select(*group, "position", "column_name", t.alias("data_type"))
 
 

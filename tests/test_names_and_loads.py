@@ -6,9 +6,13 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import drift as D
+from strata.operators.dedup import latest_by_key
+from strata.operators.journal import RunJournal
 from strata.operators.staging import StagingLoader
 from strata.operators.warehouse import Warehouse
-from strata.plans import databases, refresh, rollback
+from strata.plans import databases, refresh, rollback, staging
+from strata.sources import json_payloads as J
 from strata.sources.names import MissingSources, SourceTable
 from strata.sources.tables import RawZone
 
@@ -90,3 +94,29 @@ def test_failed_run_leaves_no_trace(spark, tmp_path):
     assert load.state() == (T3, 2, 2, 13)
     runs = {r.run: (r.staged_rows, r.committed, r.reason) for r in load.journal.runs("ORDERS").collect()}
     assert runs == {"empty": (0, True, None), "first": (1, True, None), "second": (2, False, "RunStopped: no power"), "third": (2, True, None)}
+
+
+def test_replayed_runs_keep_their_marks(spark):
+    # made-up landing times for the test
+    lines = spark.createDataFrame([(T1,), (T1,), (T3,)], "loaded_at timestamp_ntz")
+    journal = RunJournal(Warehouse(spark))
+    journal.record_all(staging.replayed_runs(lines).selectExpr("'S' AS source", "string(run_date) AS run", "staged_rows", "true AS committed",
+                                                               "mark_after AS mark", "CAST(NULL AS string) AS reason"))
+    assert [(r.staged_rows, r.mark) for r in journal.runs("S").orderBy("run").collect()] == [(2, T1), (0, T1), (1, T3)]
+    journal.record("S", "late", 4, dt.datetime(2030, 1, 1), reason="lost")
+    assert journal.mark("S", T1) == T3 and journal.mark("other", T1) == T1
+
+
+def test_types_in_listings_and_long_numbers(spark):
+    zoned = spark.createDataFrame([], "t timestamp, n timestamp_ntz")
+    assert {r.data_type for r in D.snapshot_tables(spark, {"x": zoned}, "DB", 1, T1).collect()} == {"TIMESTAMP_NTZ"}
+    record = spark.createDataFrame([(1, 0, T1, '{"n":' + "1" * 39 + "}", "e")],
+                                   "payload_id bigint, record_index int, fetched_at timestamp_ntz, record string, endpoint string")
+    assert [J.infer_columns(record, ["endpoint"], fits_number=f).first().data_type for f in (False, True)] == ["NUMBER", "VARCHAR"]
+
+
+def test_latest_rows_with_nulls_first(spark):
+    """Databases whose descending order starts with NULL take the undated row."""
+    rows = spark.createDataFrame([("k", T1), ("k", None), ("k", T2)], "k string, t timestamp_ntz")
+    assert latest_by_key(rows, ["k"], [F.col("t").desc_nulls_first()], ["t"]).first().t is None
+    assert latest_by_key(rows, ["k"], [F.col("t").desc_nulls_last()], ["t"]).first().t == T2
