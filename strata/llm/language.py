@@ -10,8 +10,6 @@ Long texts are read in windows that follow each other without gaps.  Arrays are
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,8 +26,6 @@ STEPS = 300
 BATCH = 96
 SNIPPET = 64  # characters of a training snippet
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 class Reader:
     """Gated recurrent unit for one direction; the first two thirds of its rows are the gates."""
@@ -193,7 +189,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text: str =
     """
     def run(texts):
         values = byte_values(texts)
-        usable = [bool(model and _LETTER.search(v.decode())) for v in values]
+        usable = [bool(model) and any(map(str.isalpha, v.decode())) for v in values]
         if not any(usable):
             return [pa.array(["und"] * len(values)), np.zeros(len(values))]
         scores = model.document_scores(values)

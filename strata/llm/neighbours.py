@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by cosine, with a stopping rule of known error.
 
-Unit vectors are projected to a few dimensions with normal random weights.  A projected squared
-distance, divided by the true one, then follows a chi-square distribution.  A kd-tree over the
-projections hands out candidates in order of projected distance; each is verified on the
-original vectors.  The search stops when a neighbour closer than those found would show so
-large a projected distance with at most the accepted probability.
+Unit vectors are projected to fewer dimensions with normal random weights, made orthogonal.  A projected
+squared distance, divided by the true one, then exceeds a border at most as often as a chi-square variable.  A kd-tree over the
+projections hands out candidates, nearer leaves first; those whose own projected distance is small
+enough are verified on the original vectors.  A candidate is passed over, and the search stops, when a
+neighbour closer than those found would show so large a projected distance with at most the accepted
+probability.
 
 The top of the tree cuts the table into cells, one task each.  A query first searches its own
 cell and then only the cells that its stopping rule doesn't exclude.
@@ -21,16 +22,24 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import read_table, stored
 
-DIMENSIONS = 8  # an even number, for which the chi-square distribution has a closed form
-MISS = 0.01  # accepted probability of passing over a true neighbour
+DIMENSIONS = 32  # of the projection, if vectors have more
+MISS = 0.2  # accepted probability of passing over a true neighbour
 CELL_ROWS = 8192
 LEAF_ROWS = 64
-SAMPLE_ROWS = 20_000  # vectors from which the cells' borders are fitted
+SAMPLE_ROWS = 20_000  # vectors from which the cells' borders are fitted,
+SAMPLE_SHARE = 8  # or so many for each cell, if that is more
 QUERY_BLOCK = 50_000  # queries that search one cell together
 SEED = 5
 
 
-def chi_square_quantile(share: float, dimensions: int = DIMENSIONS) -> float:
+def projection_for(width: int) -> tuple[np.ndarray, float]:
+    """The projection of vectors of this length, and the chi-square border for projected distances."""
+    kept = min(DIMENSIONS, width)
+    directions = np.linalg.qr(np.random.default_rng(SEED).normal(size=(width, kept)))[0]
+    return directions * np.sqrt(width), chi_square_quantile(1 - MISS, kept + kept % 2)
+
+
+def chi_square_quantile(share: float, dimensions: int) -> float:
     """Value that a chi-square variable of an even number of dimensions stays below with this probability."""
     low, high = 0.0, 1000.0
     for _ in range(60):
@@ -64,9 +73,9 @@ def cell_of(points: np.ndarray, dims: np.ndarray, borders: np.ndarray) -> np.nda
     return node - len(dims)
 
 
-def cell_boxes(dims: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cell_boxes(dims: np.ndarray, borders: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """Lowest and highest coordinates of each cell."""
-    boxes = [(np.full(DIMENSIONS, -np.inf), np.full(DIMENSIONS, np.inf))]
+    boxes = [(np.full(dimensions, -np.inf), np.full(dimensions, np.inf))]
     for node, (dim, border) in enumerate(zip(dims, borders, strict=True)):
         low, high = boxes[node]
         cut_high, cut_low = high.copy(), low.copy()
@@ -78,9 +87,11 @@ def cell_boxes(dims: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def box_distance(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Squared distance of each point to each box."""
-    p = points[:, None]
-    gap = np.maximum(np.maximum(low - p, p - high), 0)
-    return (gap * gap).sum(axis=2)
+    total = np.zeros((len(points), len(low)))
+    for p, a, b in zip(points.T, low.T, high.T, strict=True):  # a dimension at a time, for less memory
+        gap = np.maximum(np.maximum(a - p[:, None], p[:, None] - b), 0)
+        total += gap * gap
+    return total
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -88,9 +99,9 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def search(data: np.ndarray, queries: np.ndarray, radius: np.ndarray, wanted: int, projection: np.ndarray,
-           quantile: float) -> list[tuple[np.ndarray, np.ndarray]]:
+           quantile: float) -> tuple[list[tuple[np.ndarray, np.ndarray]], int]:
     """Rows of `data` nearest to each query and their cosines, the best `wanted` at least as far as
-    they lie within the query's squared `radius`."""
+    they lie within the query's squared `radius`; and how many vectors were verified in all."""
     norms, lengths = np.sqrt((data * data).sum(axis=1)), np.sqrt((queries * queries).sum(axis=1))
     points, targets = unit(data) @ projection, unit(queries) @ projection
     depth = max(0, ceil(log2(max(len(data), 1) / LEAF_ROWS)))
@@ -99,7 +110,7 @@ def search(data: np.ndarray, queries: np.ndarray, radius: np.ndarray, wanted: in
     edges = np.flatnonzero(np.diff(leaf[order], prepend=-1))
     low, high = np.minimum.reduceat(points[order], edges), np.maximum.reduceat(points[order], edges)
     edges = np.append(edges, len(order))
-    results = []
+    results, verified = [], 0
     for query, target, length, bound in zip(queries, targets, lengths, radius, strict=True):
         distance = box_distance(target[None], low, high)[0]
         rows, cosines = np.zeros(0, np.int64), np.zeros(0)
@@ -107,6 +118,9 @@ def search(data: np.ndarray, queries: np.ndarray, radius: np.ndarray, wanted: in
             if distance[box] > quantile * bound:
                 break
             new = order[edges[box]:edges[box + 1]]
+            gap = points[new] - target
+            new = new[np.einsum("ij,ij->i", gap, gap) <= quantile * bound]
+            verified += len(new)
             rows = np.append(rows, new)
             cosines = np.append(cosines, (data[new] * query).sum(axis=1) / (norms[new] * length))
             if len(rows) > wanted:
@@ -115,7 +129,7 @@ def search(data: np.ndarray, queries: np.ndarray, radius: np.ndarray, wanted: in
             if len(rows) >= wanted:
                 bound = min(bound, max(2 - 2 * cosines.min(), 1e-12))
         results.append((rows, cosines))
-    return results
+    return results, verified
 
 
 def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 5, vec_id: str = "vec_id",
@@ -141,14 +155,19 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 5, vec_id: str
     if not count:
         return spark.createDataFrame([], empty)
 
-    share = min(1.0, SAMPLE_ROWS / count)
-    sample = distinct.where(F.pmod(F.xxhash64("v"), F.lit(1 << 20)) < max(int(share * (1 << 20)), 1)).select("v").toPandas()["v"]
-    width = len(sample.iloc[0] if len(sample) else distinct.first()["v"])
-    projection = np.random.default_rng(SEED).normal(size=(width, DIMENSIONS))
-    known = np.array(sample.tolist()).reshape(-1, width)
-    dims, borders = split_cells(unit(known) @ projection, max(0, ceil(log2(count / CELL_ROWS))))
-    low, high = cell_boxes(dims, borders)
-    quantile = chi_square_quantile(1 - MISS)
+    depth = max(0, ceil(log2(count / CELL_ROWS)))
+    width = len(distinct.first()["v"])
+    projection, quantile = projection_for(width)
+
+    def projected(frames):
+        for f in frames:
+            yield pd.DataFrame({"p": list((unit(np.array(f["v"].tolist()).reshape(-1, width)) @ projection).astype(np.float32))})
+
+    share = min(1.0, max(SAMPLE_ROWS, SAMPLE_SHARE << depth) / count)
+    sample = distinct.where(F.pmod(F.xxhash64("v"), F.lit(1 << 20)) < max(int(share * (1 << 20)), 1)).select("v")
+    known = sample.mapInPandas(projected, "p array<float>").toPandas()["p"] if depth else []
+    dims, borders = split_cells(np.array(list(known), np.float64).reshape(-1, projection.shape[1]), depth)
+    low, high = cell_boxes(dims, borders, projection.shape[1])
 
     def placed(frames):
         for f in frames:
@@ -158,12 +177,11 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 5, vec_id: str
     cells = stored(distinct.select("v", "ids").mapInPandas(placed, "v array<double>, ids array<long>, cell long"), "cells")
     targets = cells.join(asking.select("group").distinct(), F.col("ids")[0] == F.col("group"), "left_semi")
     targets = stored(targets.select(F.col("ids")[0].alias("group"), "v", "cell", F.lit(4.0).alias("radius")), "targets")
-    blocks = ceil(max(targets.count(), 1) / QUERY_BLOCK)
 
     def in_cell(data, asked):
         found = []
         if len(data) and len(asked):
-            results = search(np.array(data["v"].tolist()), np.array(asked["v"].tolist()), asked["radius"].to_numpy(), k + 1,
+            results, _ = search(np.array(data["v"].tolist()), np.array(asked["v"].tolist()), asked["radius"].to_numpy(), k + 1,
                              projection, quantile)
             ids = data["ids"].tolist()
             for group, (near, cosines) in zip(asked["group"], results, strict=True):
@@ -172,8 +190,10 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 5, vec_id: str
         return pd.DataFrame(found, columns=["group", "near", "score"]).astype({"group": "int64", "near": "int64", "score": "float64"})
 
     def searched(asked):
-        spread = cells.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        asked = asked.withColumn("block", F.pmod(F.xxhash64("group"), F.lit(blocks)).cast("int"))
+        # only a cell that very many queries search is copied, so that several tasks share them
+        blocks = asked.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("blocks"))
+        spread = cells.join(blocks, "cell").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+        asked = asked.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("group"), "blocks").cast("int")).drop("blocks")
         return spread.groupBy("cell", "block").cogroup(asked.groupBy("cell", "block")).applyInPandas(
             in_cell, "group long, near long, score double")
 
@@ -181,9 +201,9 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 5, vec_id: str
         """The other cells that the stopping rule leaves to a query."""
         for f in frames:
             points = unit(np.array(f["v"].tolist()).reshape(-1, width)) @ projection
-            for start in range(0, len(f), 256):
-                part = f.iloc[start:start + 256]
-                reach = box_distance(points[start:start + 256], low, high) <= quantile * part["radius"].to_numpy()[:, None]
+            for start in range(0, len(f), 32):
+                part = f.iloc[start:start + 32]
+                reach = box_distance(points[start:start + 32], low, high) <= quantile * part["radius"].to_numpy()[:, None]
                 reach[np.arange(len(part)), part["cell"]] = False
                 row, cell = np.nonzero(reach)
                 yield part.iloc[row].assign(cell=cell)
@@ -192,7 +212,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 5, vec_id: str
     reached = home.groupBy("group").agg(F.count("*").alias("n"), F.min("score").alias("worst"))
     bound = F.when(F.col("n") > k, F.greatest(2 - 2 * F.col("worst"), F.lit(1e-12))).otherwise(4.0)
     further = targets.drop("radius").join(reached, "group", "left").select("group", "v", "cell", F.coalesce(bound, F.lit(4.0)).alias("radius"))
-    away = searched(further.mapInPandas(onward, "group long, v array<double>, cell long, radius double"))
+    away = searched(stored(further.mapInPandas(onward, "group long, v array<double>, cell long, radius double"), "further"))
     best = Window.partitionBy("group").orderBy(F.desc("score"), "near")
     top = home.unionByName(away).withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
     own = Window.partitionBy("id").orderBy(F.desc("score"), "near")

@@ -1,5 +1,7 @@
 """Corpus operators on conversations, vectors and web pages built here."""
 
+import os
+
 import numpy as np
 
 from strata.llm import chat, neighbours, webpages
@@ -71,3 +73,14 @@ def test_template_text_in_another_place_stays(spark):
             for i in range(8)]
     found = {r.page_id: r.text for r in webpages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "Summary\n\nText 3" and found[4] == "Title 4\n\nText 4"
+
+
+def test_neighbours_are_found_without_comparing_all(spark):
+    frame = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet")).toPandas().sort_values("vec_id")
+    vectors, asks = np.array(frame["embedding"].tolist(), float), np.flatnonzero(frame["vec_id"] % 50 == 0)
+    projection, quantile = neighbours.projection_for(vectors.shape[1])
+    results, verified = neighbours.search(vectors, vectors[asks], np.full(len(asks), 4.0), 6, projection, quantile)
+    units = neighbours.unit(vectors)
+    best = np.argsort(-units[asks] @ units.T, axis=1)[:, 1:6]
+    found = sum(len(set(rows[np.argsort(-cosines)][:6]) & set(near)) for (rows, cosines), near in zip(results, best, strict=True))
+    assert found >= 0.9 * best.size and verified < 0.3 * len(asks) * len(vectors)
