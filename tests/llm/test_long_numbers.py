@@ -1,8 +1,8 @@
-"""Texts full of numbers take linear time."""
+"""Texts full of numbers take linear time, and those without letters have no language."""
 
 import time
 
-from strata.llm import privacy
+from strata.llm import language, privacy
 
 
 def test_many_phone_numbers_in_one_text(spark):
@@ -17,3 +17,9 @@ def test_many_phone_numbers_in_one_text(spark):
     assert found[1].n_phone >= 30_000 and found[2].spans == "" and clean[2] == "none"
     assert clean[1].count("[PHONE]") >= 30_000 and "[CARD]" in clean[1] and "+49" not in clean[1]
     assert time.monotonic() - start < 60
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(1, "½ ² 3"), (2, "a"), (3, None)], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.identify_language(docs, language.LanguageModel(["en", "de"])).collect()}
+    assert found[1] == found[3] == "und" and found[2] in ("en", "de")
