@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from strata.operators.journal import RunJournal
 from strata.operators.staging import StagingLoader
 from strata.operators.warehouse import Warehouse
 from strata.plans import databases, refresh, rollback, staging
+from strata.session import checkpoint_root
 from strata.sources import json_payloads as J
 from strata.sources.names import MissingSources, SourceTable
 from strata.sources.tables import RawZone
@@ -120,3 +122,14 @@ def test_latest_rows_with_nulls_first(spark):
     rows = spark.createDataFrame([("k", T1), ("k", None), ("k", T2)], "k string, t timestamp_ntz")
     assert latest_by_key(rows, ["k"], [F.col("t").desc_nulls_first()], ["t"]).first().t is None
     assert latest_by_key(rows, ["k"], [F.col("t").desc_nulls_last()], ["t"]).first().t == T2
+
+
+def test_a_local_cluster_needs_a_shared_folder():
+    """Its executors are processes of their own, so no scratch folder of Spark's driver will do."""
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda name, default: default), sparkContext=context)
+
+    with pytest.raises(RuntimeError):
+        checkpoint_root(session("local-cluster[2,1,1024]"))
+    assert checkpoint_root(session("local[4]"))
