@@ -74,14 +74,16 @@ class MergeTable:
 
     def prepare_write(self, df: DataFrame) -> int:
         """Write ``df`` as a new version that readers don't see yet."""
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)  # for the key check, the count and the write
+        cached = df.is_cached
+        df.persist(StorageLevel.MEMORY_AND_DISK)  # for the key check, the count and the write
         try:
             assert_unique_keys(df, self.keys, self.null_safe)
             buckets = min(max(df.count() // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
             rows = df.withColumn(BUCKET, self._bucket(buckets))
             return self._commit(df, rows, [r[0] for r in rows.select(BUCKET).distinct().collect()], [], buckets)
         finally:
-            df.unpersist()
+            if not cached:
+                df.unpersist()
 
     def prepare_merge(self, source: DataFrame, update_cols: Sequence[str] | None = None) -> int:
         """Merge into a new version that readers don't see yet; the present one if nothing changes."""
@@ -89,7 +91,9 @@ class MergeTable:
         version = self.version()
         stored, buckets = self._stored(version), self._buckets(version)
         target = stored.drop(BATCH, BUCKET)
-        aligned = align_to(target, source).withColumn(BUCKET, self._bucket(buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+        aligned = align_to(target, source).withColumn(BUCKET, self._bucket(buckets))
+        if not source.is_cached:  # else this takes a projection of what is kept already
+            aligned.persist(StorageLevel.MEMORY_AND_DISK)
         changed = None
         try:
             assert_unique_keys(aligned, self.keys, self.null_safe)
@@ -102,7 +106,8 @@ class MergeTable:
             kept = [p for p in self._partitions(version) if p[1] not in rewritten]
             return self._commit(target, merged.withColumn(BUCKET, self._bucket(buckets)), rewritten, kept, buckets)
         finally:
-            aligned.unpersist()
+            if aligned.is_cached:
+                aligned.unpersist()
             if changed is not None:
                 changed.unpersist()
 
@@ -190,7 +195,7 @@ def write_or_merge(warehouse, table: str, df: DataFrame, keys: Sequence[str], up
     is rewritten whole.  ``create=False`` is the existing-target mode: the table must exist.
     """
     merged = MergeTable(warehouse, table, keys, bucket_by, null_safe)
-    source = conform(df, types or {})
+    source = conform(df, types) if types else df
     if merged.versions():
         merged.merge(source, update_cols)
     elif merged.exists():
