@@ -14,7 +14,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Each round lets every node follow its smallest smaller neighbour, shortens these chains by
     doubling, and rewrites the links between the roots that remain.  Rounds end when no link
     joins two roots; a graph of n nodes needs about log n of them.  All steps are joins and
-    grouped minima, so a node with very many links needs no task of its own.
+    grouped minima, so a node with very many links needs no task of its own.  The joins are never
+    broadcast, so Spark's driver needs no memory for the graph.
     Null ends are ignored; an empty table gives an empty result.
     """
     rest = stored(_ordered(links.select(F.col(a).alias("high"), F.col(b).alias("low"))), "links")
@@ -39,7 +40,7 @@ def _ordered(links: DataFrame) -> DataFrame:
 def _followed(links: DataFrame, step: DataFrame) -> DataFrame:
     """Replace each `low` by the node that `step` leads to."""
     onward = step.select(F.col("high").alias("at"), F.col("low").alias("next"))
-    return links.join(onward, F.col("low") == F.col("at"), "left").select(
+    return links.join(onward.hint("merge"), F.col("low") == F.col("at"), "left").select(
         "high", F.coalesce("next", "low").alias("low"))
 
 
@@ -47,6 +48,6 @@ def _shortened(step: DataFrame) -> DataFrame:
     """Let every node point at the end of its chain."""
     while True:
         ends = step.select(F.col("high").alias("low"))
-        if step.join(ends, "low", "left_semi").isEmpty():
+        if step.join(ends.hint("merge"), "low", "left_semi").isEmpty():
             return step
         step = stored(_followed(step, step), "parents")

@@ -13,6 +13,9 @@ either one segment untouched or two segments with exactly one error each.
 
 So every link shares a key, and a join on the keys followed by counting the differing bits
 finds exactly the links.
+
+A fingerprint has dozens of keys, far more than Spark's estimate of the table's size shows.  Joins of
+fingerprints are therefore merge joins, whatever the estimate; a broadcast could fill the driver.
 """
 
 from __future__ import annotations
@@ -147,12 +150,12 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     `prints` has one column `print` of distinct signed longs.
     """
     first = stored(connected_components(_neighbour_links(prints), "print", "other"), "roots")
-    placed = stored(prints.join(first.withColumnRenamed("node", "print"), "print", "left")
+    placed = stored(prints.join(first.withColumnRenamed("node", "print").hint("merge"), "print", "left")
                     .select("print", F.coalesce("root", "print").alias("root")), "placed")
     left, right = (_keyed(placed).toDF("key", f"print_{s}", f"root_{s}") for s in "ab")
-    links = left.join(right, "key").where("root_a < root_b AND bit_count(print_a ^ print_b) <= " + str(MAX_BITS))
+    links = left.join(right.hint("merge"), "key").where("root_a < root_b AND bit_count(print_a ^ print_b) <= " + str(MAX_BITS))
     second = connected_components(links.select("root_a", "root_b").distinct(), "root_a", "root_b")
-    return placed.join(second.toDF("root", "last"), "root", "left").select(
+    return placed.join(second.toDF("root", "last").hint("merge"), "root", "left").select(
         "print", F.coalesce("last", "root").alias("root"))
 
 
@@ -168,9 +171,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     printed = stored(fingerprints(docs.select(doc_id, text), text, "__print", [doc_id], shingle).toDF("id", "print"), "fingerprints")
     distinct = stored(printed.groupBy("print").agg(F.min("id").alias("first")), "distinct")
     roots = stored(link_fingerprints(distinct.select("print")), "groups")
-    firsts = roots.join(distinct, "print")
-    named = stored(firsts.join(firsts.groupBy("root").agg(F.min("first").alias("smallest")), "root"), "named")
-    return printed.join(named.select("print", "root", "smallest"), "print").select(
+    firsts = roots.join(distinct.hint("merge"), "print")
+    named = stored(firsts.join(firsts.groupBy("root").agg(F.min("first").alias("smallest")).hint("merge"), "root"), "named")
+    return printed.join(named.select("print", "root", "smallest").hint("merge"), "print").select(
         F.col("id").alias(doc_id), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.col("smallest").alias("component_id"), F.col("root").alias("component_print"))
 
