@@ -191,11 +191,11 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     repeated = not docs.groupBy(doc_id).count().where("count > 1").isEmpty()
     if not repeated:
         keep = first.select(F.col(doc_id).alias(row_id))
-        return docs.join(keep, F.col(doc_id).eqNullSafe(F.col(row_id)), "left_semi")
+        return docs.join(keep.hint("merge"), F.col(doc_id).eqNullSafe(F.col(row_id)), "left_semi")
     printed = fingerprints(docs, text, hashed, docs.columns, shingle)
     keep = first.select(F.col(doc_id).alias(row_id), F.conv("fingerprint", 16, -10).cast("long").alias("kept_print"),
                         "component_print").distinct()
-    matched = printed.join(keep, F.col(doc_id).eqNullSafe(F.col(row_id)) & (F.col(hashed) == F.col("kept_print")))
+    matched = printed.join(keep.hint("merge"), F.col(doc_id).eqNullSafe(F.col(row_id)) & (F.col(hashed) == F.col("kept_print")))
     return matched.dropDuplicates(["component_print"]).select(*docs.columns)
 
 

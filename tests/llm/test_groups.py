@@ -26,3 +26,8 @@ def test_fingerprints_are_never_broadcast(spark, docs, monkeypatch):
     groups = simhash.near_duplicate_groups(docs)
     assert groups.count() == 60 and len(plans) == 2
     assert not any("Broadcast" in plan for plan in [*plans, _plan(groups)])
+
+
+def test_ids_of_kept_documents_are_never_broadcast(docs):
+    kept = simhash.keep_one_per_group(docs)
+    assert 0 < kept.count() <= 60 and "Broadcast" not in _plan(kept)
