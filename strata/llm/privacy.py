@@ -40,7 +40,6 @@ NO_PHONE = (r"^(?:(?:19|20)[0-9]{2}[ .-][0-9]{1,2}[ .-][0-9]{1,2}(?![0-9]).*|[0-
             r"|[0-9]+\.[0-9]+|[1-9][0-9]{0,2}(?:\.[0-9]{1,3})+|[1-9][0-9]?(?:[ ().-]+[0-9]{1,2})+)$")
 MAX_RUN = 64  # characters of a run of numbers that the trees learn from
 CONTEXT = 16  # characters before a candidate that its features look at
-MAX_SAMPLE = 20_000  # about so many candidates train and calibrate the trees
 PRECISION = 0.99
 TREES, DEPTH = 8, 3
 FEATURES = ("digits", "letters", "others", "groups", "dots", "plus", "at", "bracket", "quoted", "follows_word", "card")
@@ -251,31 +250,29 @@ def _examples(text: Column) -> Column:
     return F.flatten(F.concat(F.transform(_matches(text, PROPOSALS["email"], _useful(text, "email")), of_email), F.transform(numbers, of_number)))
 
 
-def fit_candidates(docs: DataFrame, text: str = "text", max_sample: int = MAX_SAMPLE, seed: int = 3) -> CandidateModel:
+def fit_candidates(docs: DataFrame, text: str = "text", seed: int = 3) -> CandidateModel:
     """Train the trees on candidates from `docs`, half of which calibrate the threshold.
 
-    The labels are checks of the candidates themselves, not what the rules find in the text.  Of
-    more than `max_sample` candidates a sample by hash is used.  Without candidates of both kinds
-    the trees accept none.
+    The labels are checks of the candidates themselves, not what the rules find in the text.  All
+    candidates take part: those with equal features are one row that weighs as much as they are.  Without
+    candidates of both kinds the trees accept none.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
 
     m = F.col("m")
     rows = docs.select(F.explode(_examples(F.col(text))).alias("m")).select(
-        m["label"].alias("label"), F.pmod(F.xxhash64("m", F.lit(seed)), F.lit(1 << 20)).alias("draw"),
+        m["label"].alias("label"), F.pmod(F.xxhash64("m", F.lit(seed)), F.lit(2)).alias("half"),
         *(value.alias(name) for name, value in _features(m).items()))
-    rows = stored(rows, "candidates")
-    share = min(1.0, max_sample / max(rows.count(), 1))
-    rows = rows.where(F.col("draw") < int(share * (1 << 20)))
-    learned = rows.where("draw % 2 = 0")
+    rows = stored(rows.groupBy("label", "half", *FEATURES).agg(F.count("*").cast("double").alias("weight")), "candidates")
+    learned = rows.where("half = 0")
     if learned.select("label").distinct().count() < 2:
         return CandidateModel([], checks=True)
     data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(learned)
-    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=seed).fit(data)
+    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=seed, weightCol="weight").fit(data)
     model = CandidateModel([(w, t.toDebugString) for w, t in zip(fitted.treeWeights, fitted.trees, strict=True)], checks=True)
-    scored = rows.where("draw % 2 = 1").select("label", F.round(model.score({n: F.col(n) for n in FEATURES}), 3).alias("score"))
-    steps = scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect()
+    scored = rows.where("half = 1").select("label", "weight", F.round(model.score({n: F.col(n) for n in FEATURES}), 3).alias("score"))
+    steps = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).orderBy(F.desc("score")).collect()
     right = total = 0.0
     for step in steps:
         right, total = right + step.right, total + step["all"]
