@@ -9,18 +9,19 @@ text on any site, such as menus, forms or scripts, are left out before.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from functools import lru_cache
 from html import unescape
+from math import isqrt
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import read_table, stored
 
 MIN_PAGES = 3  # different pages that must show a text in one place before it counts as template
-MATCH_WORK = 40_000  # pairs of nodes up to which differing parts of two pages are matched exactly
 MIN_SHARE = 0.5  # and their share among the host's different pages that have this place
 
 # Elements that start a new block of text.
@@ -162,85 +163,114 @@ class Tree:
             self.shapes[node] = shapes.setdefault((self.labels[node], *(self.shapes[c] for c in own)), len(shapes))
 
 
-def _in_order(left: list, right: list) -> list[tuple[int, int]]:
-    """Places of equal values: the first of a value with the first on the other side, the second with the
-    second and so on, and of these the longest sequence that rises on both sides."""
-    places: dict[tuple, int] = {}
-    seen: Counter = Counter()
-    for j, value in enumerate(right):
-        places[value, seen[value]] = j
-        seen[value] += 1
-    seen.clear()
-    ends: list[int] = []
-    tails: list[tuple[int, int, tuple | None]] = []
-    for i, value in enumerate(left):
-        j = places.get((value, seen[value]))
-        seen[value] += 1
-        if j is not None:
-            at = bisect_left(ends, j)
-            entry = (i, j, tails[at - 1] if at else None)
-            ends[at:at + 1], tails[at:at + 1] = [j], [entry]
-    found, entry = [], tails[-1] if tails else None
-    while entry:
-        found.append(entry[:2])
-        entry = entry[2]
-    return found[::-1]
+def _best_order(n: int, m: int, gains: Callable[[int], np.ndarray]) -> tuple[int, list[tuple[int, int]]]:
+    """The largest sum of gains from pairs of places that rise on both sides, and these pairs from last to first.
+
+    `gains(i)` has the gain of place i on the left with each of the m places on the right.  Only
+    some of the n rows of sums are kept; those between are made again on the way back.
+    """
+    def after(row, i):
+        return np.maximum.accumulate(np.concatenate([row[:1], np.maximum(row[1:], row[:-1] + gains(i))]))
+
+    step, row = isqrt(n) + 1, np.zeros(m + 1, np.int32)
+    kept = [row]
+    for i in range(n):
+        row = after(row, i)
+        if (i + 1) % step == 0:
+            kept.append(row)
+    pairs, i, j = [], n, m
+    while i and j:
+        start = (i - 1) // step * step
+        rows = [kept[start // step]]
+        for k in range(start, i):
+            rows.append(after(rows[-1], k))
+        while i > start and j:
+            if rows[i - start][j] == rows[i - start - 1][j]:
+                i -= 1
+            elif rows[i - start][j] == rows[i - start][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((i, j))
+    return int(row[-1]), pairs
+
+
+def _differing(a: Tree, b: Tree, left: list[int], right: list[int]) -> tuple[int, int, int]:
+    """Where two lists of subtrees begin to differ in shape, and where each of them ends to."""
+    start, stop, halt = 0, len(left), len(right)
+    while start < min(stop, halt) and a.shapes[left[start]] == b.shapes[right[start]]:
+        start += 1
+    while min(stop, halt) > start and a.shapes[left[stop - 1]] == b.shapes[right[halt - 1]]:
+        stop, halt = stop - 1, halt - 1
+    return start, stop, halt
 
 
 def _best_pairs(a: Tree, b: Tree, left: list[int], right: list[int], known: dict) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching of two short lists of subtrees: the number of matched nodes, and which of the lists match."""
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            if a.labels[x] == b.labels[y] and (x, y) not in known:
-                known[x, y] = 1 + _best_pairs(a, b, a.children[x], b.children[y], known)[0]
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + known.get((x, y), 0))
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((left[i], right[j]))
-    return best[-1][-1], pairs
+    """Simple tree matching of two lists of subtrees: the number of matched nodes, and which of the lists match.
+
+    `known` keeps the number of matched nodes for each two shapes, as subtrees of equal shape match alike.
+    """
+    def alike(some, others):
+        """Two nodes for each two shapes with equal labels."""
+        by_label = defaultdict(list)
+        for y in {b.shapes[y]: y for y in others}.values():
+            by_label[b.labels[y]].append(y)
+        return [(x, y) for x in {a.shapes[x]: x for x in some}.values() for y in by_label.get(a.labels[x], ())]
+
+    def unknown(some, others):
+        return [(x, y) for x, y in alike(some, others) if (a.shapes[x], b.shapes[y]) not in known]
+
+    def ordered(some, others):
+        numbers = {shape: k for k, shape in enumerate(dict.fromkeys(b.shapes[y] for y in others))}
+        places = np.array([numbers[b.shapes[y]] for y in others], np.int64)
+        matches = defaultdict(list)
+        for x, y in alike(some, others):
+            matches[a.shapes[x]].append((numbers[b.shapes[y]], known[a.shapes[x], b.shapes[y]]))
+
+        def gains(i):
+            values = np.zeros(len(numbers), np.int32)
+            for number, value in matches.get(a.shapes[some[i]], ()):
+                values[number] = value
+            return values[places]
+
+        return _best_order(len(some), len(others), gains)
+
+    waiting = unknown(left, right)
+    while waiting:
+        x, y = waiting[-1]
+        shapes = a.shapes[x], b.shapes[y]
+        start, stop, halt = _differing(a, b, a.children[x], b.children[y])
+        some, others = a.children[x][start:stop], b.children[y][start:halt]
+        deeper = [] if shapes in known else unknown(some, others)
+        if not deeper:
+            if shapes not in known:
+                same = a.children[x][:start] + a.children[x][stop:]
+                known[shapes] = 1 + sum(a.sizes[c] for c in same) + (ordered(some, others)[0] if some and others else 0)
+            waiting.pop()
+        waiting += deeper
+    most, pairs = ordered(left, right)
+    return most, [(left[i], right[j]) for i, j in pairs]
 
 
 def match_trees(a: Tree, b: Tree) -> list[tuple[int, int]]:
     """Nodes of two trees that are in the same place: in order, and children only under matched parents.
 
-    Children of equal shape at both ends are matched first.  What is left between them goes by simple
-    tree matching, which finds the largest number of node pairs, if it is small (`MATCH_WORK`).  Of
-    longer lists, children of equal shape are matched in order, then those of equal label between them.
+    Simple tree matching finds the largest number of node pairs.  Children of equal shape at both ends
+    belong to such a largest match, so only what lies between them has to be compared.
     """
     pairs, stack, known = [], [(0, 0)], {}
     while stack:
         x, y = stack.pop()
         pairs.append((x, y))
         left, right = a.children[x], b.children[y]
-        start, stop, halt = 0, len(left), len(right)
-        while start < min(stop, halt) and a.shapes[left[start]] == b.shapes[right[start]]:
-            start += 1
-        while min(stop, halt) > start and a.shapes[left[stop - 1]] == b.shapes[right[halt - 1]]:
-            stop, halt = stop - 1, halt - 1
+        start, stop, halt = _differing(a, b, left, right)
         stack += zip(left[:start], right[:start], strict=True)
         stack += zip(left[stop:], right[halt:], strict=True)
         left, right = left[start:stop], right[start:halt]
-        if not left or not right:
-            continue
         if len(left) == len(right) == 1:
             stack += [(left[0], right[0])] if a.labels[left[0]] == b.labels[right[0]] else []
-        elif sum(a.sizes[c] for c in left) * sum(b.sizes[c] for c in right) <= MATCH_WORK:
+        elif left and right:
             stack += _best_pairs(a, b, left, right, known)[1]
-        else:
-            fixed = _in_order([a.shapes[c] for c in left], [b.shapes[c] for c in right])
-            stack += ((left[i], right[j]) for i, j in fixed)
-            i = j = 0
-            for next_i, next_j in [*fixed, (len(left), len(right))]:
-                some, others = left[i:next_i], right[j:next_j]
-                stack += ((some[m], others[n]) for m, n in _in_order([a.labels[c] for c in some], [b.labels[c] for c in others]))
-                i, j = next_i + 1, next_j + 1
     return pairs
 
 
@@ -263,7 +293,8 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     repeated ones too.  Pages without a host are compared with each other.  Copies of a page count as one
     page when the template is found, so an article isn't taken for template because it was
     published twice.  Headings and paragraphs of an article stay even if all pages have them.  Pages may be
-    long and deeply nested: time grows about with their length.
+    long and deeply nested; where two pages of a host differ in long lists, time grows with the product of
+    the lists' lengths.
     """
     source = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"),
                           F.coalesce(F.lower(F.regexp_extract(F.col(url), "^[a-zA-Z]+://([^/?#]*)", 1)), F.lit("")).alias("host"))

@@ -36,6 +36,14 @@ def test_small_trees_match_as_well_as_possible(x, y):
     assert all(a.labels[i] == b.labels[j] for i, j in pairs) and set(i for i, _ in pairs) <= set(every)
 
 
+def test_long_lists_match_as_well_as_possible():
+    # few distinct items, in lists that differ all over
+    x, y = ([("a", (("b", ()),) * (i * k % 5)) for i in range(150)] for k in (2, 3))
+    shapes = {}
+    a, b = webpages.Tree(tuple(_entries(x)), shapes), webpages.Tree(tuple(_entries(y)), shapes)
+    assert len(webpages.match_trees(a, b)) == 1 + _most_pairs(x, y)
+
+
 def test_headings_that_recur_in_articles_stay(spark):
     # made-up recipes for the test
     rows = [(i, f"http://r.example/{i}", f"<nav>Home</nav><article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>{i} eggs</ul><h2>Method</h2>"
