@@ -6,8 +6,7 @@ date, then latest landing time, then larger final price, NULLs last, then the
 remaining columns), not simply the newer batch.  The result is therefore the
 same for any split of the stream into micro-batches, for any arrival order
 (versions landing months late included), and for a micro-batch replayed after
-a restart.  Only grains present in the batch are compared; the rest of the
-fact is carried over unchanged.
+a restart.  A grain that the batch doesn't hold keeps its row.
 
 ``daily_volume`` is a stateful streaming aggregation without a watermark:
 late rows of any age update their day's totals, and the totals of the days
@@ -23,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.dates import parse_date
 from strata.operators.dedup import latest_by_key
-from strata.operators.merge import key_condition, merge_upsert
+from strata.operators.merge import merge_upsert
 from strata.operators.warehouse import Warehouse
 from strata.plans.transform import CURRENT_VERSION_COLUMNS, current_versions
 
@@ -55,19 +54,17 @@ def upsert_current(wh: Warehouse, table: str, batch: DataFrame, buckets: int = 6
     touched.  Within them, each grain keeps the better of its stored row and
     the batch's rows under the version rule.
     """
-    incoming = _best(batch.select(*CURRENT_VERSION_COLUMNS)).withColumn(BUCKET, grain_bucket(buckets))
+    bucket = grain_bucket(buckets)
+    incoming = _best(batch.select(*CURRENT_VERSION_COLUMNS)).withColumn(BUCKET, bucket)
     if not wh.exists(table):
-        wh.create_partitioned(table, incoming, [BUCKET])
+        wh.create_partitioned(table, incoming.repartition(BUCKET), [BUCKET])
         return
-    touched_buckets = incoming.select(BUCKET).distinct()
-    stored = wh.read(table).join(touched_buckets, BUCKET, "left_semi")
-    keys = incoming.select(*ORDER_GRAIN)
-    contenders = stored.join(keys, key_condition(stored, keys, ORDER_GRAIN, True), "left_semi") \
-        .unionByName(incoming)
-    winners = latest_by_key(contenders, ORDER_GRAIN,
-                            [F.col(c).desc_nulls_last() for c in VERSION_ORDER], VERSION_ORDER + [BUCKET])
-    kept = stored.join(keys, key_condition(stored, keys, ORDER_GRAIN, True), "left_anti")
-    wh.replace_partitions(table, kept.unionByName(winners))
+    touched_buckets = batch.select(bucket.alias(BUCKET)).distinct()
+    contenders = wh.read(table).join(touched_buckets, BUCKET, "left_semi").unionByName(incoming)
+    # dealt by bucket once, for the ranking and for the files
+    winners = latest_by_key(contenders.repartition(BUCKET), [BUCKET, *ORDER_GRAIN],
+                            [F.col(c).desc_nulls_last() for c in VERSION_ORDER], VERSION_ORDER)
+    wh.replace_partitions(table, winners)
 
 
 def keep_current_versions(stream: DataFrame, wh: Warehouse, table: str, checkpoint: str,
