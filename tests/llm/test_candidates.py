@@ -23,4 +23,8 @@ def docs(spark):
 
 def test_copies_of_all_texts_teach_the_same(spark, docs):
     one, many = (privacy.fit_candidates(d) for d in (docs, docs.crossJoin(spark.range(COPIES).select()).repartition(4)))
-    assert one.trees == many.trees and one.threshold == many.threshold
+
+    def trees(model):  # the first line has a random name
+        return [(weight, tree.splitlines()[1:]) for weight, tree in model.trees]
+
+    assert trees(one) == trees(many) and one.threshold == many.threshold
