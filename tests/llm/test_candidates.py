@@ -3,11 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import privacy
 
-COPIES = 64  # a power of two scales all sums without rounding
-
 
 @pytest.fixture
 def docs(spark):
@@ -21,10 +20,9 @@ def docs(spark):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
 
 
-def test_copies_of_all_texts_teach_the_same(spark, docs):
-    one, many = (privacy.fit_candidates(d) for d in (docs, docs.crossJoin(spark.range(COPIES).select()).repartition(4)))
-
-    def trees(model):  # the first line has a random name
-        return [(weight, tree.splitlines()[1:]) for weight, tree in model.trees]
-
-    assert trees(one) == trees(many) and one.threshold == many.threshold
+def test_every_candidate_is_learned_from(docs, monkeypatch):
+    tables, stored = [], privacy.stored
+    monkeypatch.setattr(privacy, "stored", lambda df, name: tables.append(stored(df, name)) or tables[-1])
+    privacy.fit_candidates(docs)
+    rows, weight = tables[0].agg(F.count("*"), F.sum("weight")).first()
+    assert rows < weight == docs.select(F.explode(privacy._examples(F.col("text")))).count()
