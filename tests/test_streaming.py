@@ -103,3 +103,18 @@ def test_upload_stream_lands_each_upload_once(spark, sf001, tmp_path):
     got = wh.read(report).select("raw_table", "source_id", "source", "columns", "rows_landed")
     want = land_csv_uploads(Warehouse(spark, root=str(tmp_path / "wh2")), uploads)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "uploads")
+
+
+def test_state_of_few_keys_has_no_more_partitions_than_cores(spark, sf0001, tmp_path):
+    snaps = spark.read.parquet(f"{sf0001}/schema_snapshots.parquet")
+    landing, before = str(tmp_path / "landing"), spark.conf.get("spark.sql.shuffle.partitions")
+    snaps.coalesce(1).write.parquet(landing)
+    wh = Warehouse(spark, root=str(tmp_path / "wh"))
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = DS.drift_stream(_stream(spark, landing, snaps.schema), wh, wh.name("wi", "drift"), str(tmp_path / "ckpt"))
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
