@@ -25,6 +25,7 @@ from strata.operators.dedup import latest_by_key
 from strata.operators.merge import merge_upsert
 from strata.operators.warehouse import Warehouse
 from strata.plans.transform import CURRENT_VERSION_COLUMNS, current_versions
+from strata.session import one_state_partition_per_core
 
 VERSION_ORDER = ["order_date", "loaded_at", "final_price"]
 from strata.sources.tables import ORDER_GRAIN
@@ -93,6 +94,7 @@ def upsert_day_totals(wh: Warehouse, table: str, updates: DataFrame) -> None:
 def daily_volume(stream: DataFrame, wh: Warehouse, table: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     trigger = trigger or {"availableNow": True}
-    return (daily_volume_updates(stream).writeStream.outputMode("update")
-            .foreachBatch(lambda b, _id: upsert_day_totals(wh, table, b))
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    with one_state_partition_per_core(stream.sparkSession):  # a key is a day
+        return (daily_volume_updates(stream).writeStream.outputMode("update")
+                .foreachBatch(lambda b, _id: upsert_day_totals(wh, table, b))
+                .option("checkpointLocation", checkpoint).trigger(**trigger).start())
