@@ -38,7 +38,6 @@ CARD_FORM = (r"^(?:[0-9]{12,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,4}(?:\
 # Dates, decimals and versions, and rows of short numbers; a leading zero may begin a phone number.
 NO_PHONE = (r"^(?:(?:19|20)[0-9]{2}[ .-][0-9]{1,2}[ .-][0-9]{1,2}(?![0-9]).*|[0-9]{1,2}[ .-][0-9]{1,2}[ .-](?:19|20)[0-9]{2}(?![0-9]).*"
             r"|[0-9]+\.[0-9]+|[1-9][0-9]{0,2}(?:\.[0-9]{1,3})+|[1-9][0-9]?(?:[ ().-]+[0-9]{1,2})+)$")
-MAX_RUN = 64  # characters of a run of numbers that the trees learn from
 CONTEXT = 16  # characters before a candidate that its features look at
 PRECISION = 0.99
 TREES, DEPTH = 8, 3
@@ -246,16 +245,17 @@ def _examples(text: Column) -> Column:
         return F.when(match.rlike(f"^{PATTERNS['ip']}$"), F.array()).when(
             _confirmed(match), F.transform(known, lambda x: example(x["label"], x["match"], m))).otherwise(parts)
 
-    numbers = F.filter(_matches(text, PROPOSALS["number"], _useful(text, "ip")), lambda m: F.length(m["match"]) <= MAX_RUN)
+    numbers = _matches(text, PROPOSALS["number"], _useful(text, "ip"))
     return F.flatten(F.concat(F.transform(_matches(text, PROPOSALS["email"], _useful(text, "email")), of_email), F.transform(numbers, of_number)))
 
 
 def fit_candidates(docs: DataFrame, text: str = "text", seed: int = 3) -> CandidateModel:
-    """Train the trees on candidates from `docs`, half of which calibrate the threshold.
+    """Train the trees and calibrate their threshold on all candidates from `docs`.
 
-    The labels are checks of the candidates themselves, not what the rules find in the text.  All
-    candidates take part: those with equal features are one row that weighs as much as they are.  Without
-    candidates of both kinds the trees accept none.
+    The labels are checks of the candidates themselves, not what the rules find in the text.
+    Candidates with equal features are one row that weighs as much as they are.  For the threshold,
+    each half of the candidates is scored by trees that learned from the other half; the trees of
+    the model learn from both.  Unless both halves have candidates of both kinds, none are accepted.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
@@ -265,14 +265,20 @@ def fit_candidates(docs: DataFrame, text: str = "text", seed: int = 3) -> Candid
         m["label"].alias("label"), F.pmod(F.xxhash64("m", F.lit(seed)), F.lit(2)).alias("half"),
         *(value.alias(name) for name, value in _features(m).items()))
     rows = stored(rows.groupBy("label", "half", *FEATURES).agg(F.count("*").cast("double").alias("weight")), "candidates")
-    learned = rows.where("half = 0")
-    if learned.select("label").distinct().count() < 2:
+    if rows.select("label", "half").distinct().count() < 4:
         return CandidateModel([], checks=True)
-    data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(learned)
-    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=seed, weightCol="weight").fit(data)
-    model = CandidateModel([(w, t.toDebugString) for w, t in zip(fitted.treeWeights, fitted.trees, strict=True)], checks=True)
-    scored = rows.where("half = 1").select("label", "weight", F.round(model.score({n: F.col(n) for n in FEATURES}), 3).alias("score"))
+    data = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+
+    def learned(examples: DataFrame) -> CandidateModel:
+        fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=seed, weightCol="weight").fit(examples)
+        return CandidateModel([(w, t.toDebugString) for w, t in zip(fitted.treeWeights, fitted.trees, strict=True)], checks=True)
+
+    features = {n: F.col(n) for n in FEATURES}
+    first, second = (learned(data.where(F.col("half") == half)) for half in (0, 1))
+    score = F.when(F.col("half") == 0, second.score(features)).otherwise(first.score(features))
+    scored = rows.select("label", "weight", F.round(score, 3).alias("score"))
     steps = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).orderBy(F.desc("score")).collect()
+    model = learned(data)
     right = total = 0.0
     for step in steps:
         right, total = right + step.right, total + step["all"]

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from strata.llm import privacy
@@ -26,3 +27,16 @@ def test_every_candidate_is_learned_from(docs, monkeypatch):
     privacy.fit_candidates(docs)
     rows, weight = tables[0].agg(F.count("*"), F.sum("weight")).first()
     assert rows < weight == docs.select(F.explode(privacy._examples(F.col("text")))).count()
+
+
+def test_trees_learn_from_every_candidate(docs, monkeypatch):
+    weights, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, data: weights.append(data.agg(F.sum("weight")).first()[0]) or fit(self, data))
+    assert privacy.fit_candidates(docs).trees
+    assert weights[-1] == docs.select(F.explode(privacy._examples(F.col("text")))).count()
+
+
+def test_long_runs_of_numbers_are_learned_from(spark):
+    numbers = " ".join(["4111 1111 1111 1111"] * 6)  # a well-known test number
+    examples = spark.createDataFrame([(numbers,)], "text string").select(F.explode(privacy._examples(F.col("text"))).alias("m"))
+    assert examples.where("m.label = 1").count() >= 6
