@@ -15,14 +15,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.dedup import latest_by_key
 from strata.operators.merge import align_to, assert_unique_keys, conform, merge_upsert, report_unshared
 
-BUCKET, BATCH = "strata_bucket", "strata_batch"
+BUCKET, BATCH, TASK = "strata_bucket", "strata_batch", "strata_task"
 ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 8192
 
@@ -78,9 +80,9 @@ class MergeTable:
         df.persist(StorageLevel.MEMORY_AND_DISK)  # for the key check, the count and the write
         try:
             assert_unique_keys(df, self.keys, self.null_safe)
-            buckets = min(max(df.count() // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+            buckets = self._count_buckets(df.count())
             rows = df.withColumn(BUCKET, self._bucket(buckets))
-            return self._commit(df, rows, [r[0] for r in rows.select(BUCKET).distinct().collect()], [], buckets)
+            return self._commit(df, self._spread(rows), [r[0] for r in rows.select(BUCKET).distinct().collect()], [], buckets)
         finally:
             if not cached:
                 df.unpersist()
@@ -104,20 +106,50 @@ class MergeTable:
             old = stored.filter(F.col(BUCKET).isin(rewritten)).drop(BATCH, BUCKET)
             merged = merge_upsert(old, changed.drop(BUCKET), self.keys, update_cols, self.null_safe, check_unique=False)
             kept = [p for p in self._partitions(version) if p[1] not in rewritten]
-            return self._commit(target, merged.withColumn(BUCKET, self._bucket(buckets)), rewritten, kept, buckets)
+            return self._commit(target, self._spread(merged.withColumn(BUCKET, self._bucket(buckets))), rewritten, kept, buckets)
         finally:
             if aligned.is_cached:
                 aligned.unpersist()
             if changed is not None:
                 changed.unpersist()
 
+    def prepare_latest(self, source: DataFrame, order: Sequence[str] = ()) -> int:
+        """Add rows to a new version that readers don't see yet and keep one row of each key there.
+
+        That is the greatest by ``order``, NULL last, or without an order the one of ``source``.  NULL keys match
+        NULL.  ``source`` may hold a key more than once if there is an order.  Other than :meth:`prepare_merge`,
+        this doesn't look for rows that stay the same: the buckets of all source rows are rewritten, and their
+        rows are shuffled and sorted once for the choice and the write.
+        """
+        version = self.version()
+        buckets = self._buckets(version) if version else self._count_buckets(source.count())
+        if version:
+            source = align_to(self.read(version), source)
+        rows = source.withColumn(BUCKET, self._bucket(buckets))
+        sizes = dict(map(tuple, rows.groupBy(BUCKET).count().collect()))
+        if version and not sizes:
+            return version
+        touched, added = list(sizes), "strata_added"
+        rows = rows.withColumn(added, F.lit(True))
+        if version:
+            old = self._stored(version).filter(F.col(BUCKET).isin(touched)).drop(BATCH).withColumn(added, F.lit(False))
+            rows = old.unionByName(rows)
+            for bucket, n in old.groupBy(BUCKET).count().collect():
+                sizes[bucket] += n
+        rows = self._arranged(rows.drop(added) if order else rows, sizes)
+        by = list(order) or [added]
+        latest = latest_by_key(rows, [BUCKET, TASK, *self.keys], [F.col(c).desc_nulls_last() for c in by], by)
+        kept = [p for p in self._partitions(version) if p[1] not in touched] if version else []
+        return self._commit(source, latest.drop(TASK, added), touched, kept, buckets)
+
     def matching(self, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> DataFrame:
         """The table's rows whose ``keys``, which include those that decide the bucket, are in ``rows``; NULL matches NULL."""
         version = version or self.version()
         wanted = rows.select(*(F.col(k).alias(f"_key_{k}") for k in keys)).distinct()
         own = rows.select(*keys).withColumn(BUCKET, self._bucket(self._buckets(version)))
         same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
-        return self._in_buckets(self._stored(version), own).join(wanted, same, "left_semi").drop(BATCH, BUCKET)
+        # a table of the wanted keys in memory spares sorting the rows
+        return self._in_buckets(self._stored(version), own).join(wanted.hint("shuffle_hash"), same, "left_semi").drop(BATCH, BUCKET)
 
     def clean(self, keep: int = 2) -> None:
         """Forget all but the newest ``keep`` versions and the one that readers see.
@@ -154,6 +186,23 @@ class MergeTable:
             same &= (F.col(c) == F.col(f"_old_{c}")) if plain else F.col(c).eqNullSafe(F.col(f"_old_{c}"))
         return source.join(old, same, "left_anti")
 
+    @staticmethod
+    def _count_buckets(rows: int) -> int:
+        return min(max(rows // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+
+    @staticmethod
+    def _spread(rows: DataFrame) -> DataFrame:
+        """Rows for a write in which several tasks share an uneven bucket and small ones have one."""
+        return rows.hint("rebalance", F.col(BUCKET))
+
+    def _arranged(self, rows: DataFrame, sizes: dict[int, int]) -> DataFrame:
+        """Rows with each key in one task and each task's rows in one bucket; large buckets have several tasks."""
+        shares = [-(-sizes.get(b, 1) // ROWS_PER_BUCKET) for b in range(max(sizes, default=0) + 1)]
+        first = list(accumulate(shares, initial=0))
+        number = F.col(BUCKET) + 1
+        task = F.element_at(F.lit(first), number) + F.pmod(F.hash(*self.keys), F.element_at(F.lit(shares), number))
+        return rows.withColumn(TASK, task.cast("int")).repartitionById(first[-1], TASK)
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)).cast("int")
 
@@ -173,9 +222,7 @@ class MergeTable:
         """Write the rows of the ``new`` buckets as a batch, and a version of it and the kept buckets."""
         batch = uuid.uuid4().hex[:12]
         self.written.add(batch)
-        # an uneven bucket is written by several tasks, small ones by one
-        spread = rows.hint("rebalance", F.col(BUCKET)).withColumn(BATCH, F.lit(batch))
-        spread.write.partitionBy(BATCH, BUCKET).mode("append").parquet(self.folder)
+        rows.write.partitionBy(BUCKET).parquet(f"{self.folder}/{BATCH}={batch}")
         parts = kept + [(batch, b) for b in new]
         version = max(self.versions(), default=0) + 1
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema)

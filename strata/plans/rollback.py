@@ -13,13 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.dates import ntz_literal
-from strata.operators.dedup import latest_by_key
+from strata.functions.dates import ntz_literal, parse_date
 from strata.operators.journal import RunJournal
 from strata.operators.mergetable import MergeTable
 from strata.operators.staging import INITIAL_MARK
 from strata.operators.warehouse import Warehouse
-from strata.plans.stock import current_lines
 from strata.plans.transform import VERSION_ORDER
 from strata.sources.tables import ORDER_GRAIN, RawZone
 
@@ -56,15 +54,14 @@ class LayeredLoad:
         try:
             staged = self.staging.read(keep(self.staging, self.staging.prepare_write(new)))
             n, mark = staged.agg(F.count(F.lit(1)), F.max("loaded_at")).first()
-            lines = current_lines(staged)
-            if self.fact.exists():
-                both = self.fact.matching(lines, ORDER_GRAIN).unionByName(lines)
-                order = [*VERSION_ORDER, "sales_quantity"]
-                lines = latest_by_key(both, ORDER_GRAIN, [F.col(c).desc_nulls_last() for c in order], order)
-            fact = keep(self.fact, self._written(self.fact, lines))
+            lines = staged.withColumn("order_date", parse_date("order_date"))
+            fact = keep(self.fact, self.fact.prepare_latest(lines, [*VERSION_ORDER, "sales_quantity"]))
             before_summary()
-            sums = self.fact.matching(staged, PAIR, fact).groupBy(*PAIR).agg(F.sum("sales_quantity").alias("sales_quantity"))
-            keep(self.summary, self._written(self.summary, sums))
+            sums = self.fact.matching(staged, PAIR, fact).groupBy(*PAIR).agg(F.sum("sales_quantity").alias("sales_quantity")).persist()
+            try:
+                keep(self.summary, self.summary.prepare_latest(sums))
+            finally:
+                sums.unpersist()
             for table, version in prepared:
                 table.publish(version)
             self.journal.record(SOURCE, name, n, mark)
@@ -74,10 +71,6 @@ class LayeredLoad:
                     table.discard(version)
             self.journal.record(SOURCE, name, n, None, f"{type(error).__name__}: {error}")
 
-    @staticmethod
-    def _written(table: MergeTable, rows: DataFrame) -> int:
-        return table.prepare_merge(rows) if table.exists() else table.prepare_write(rows)
-
     def state(self) -> tuple:
         """The mark, the rows of fact and summary, and the summary's total quantity."""
         if not self.fact.exists():

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import mergetable
 from strata.operators.merge import AmbiguousMergeError, merge_upsert
 from strata.operators.mergetable import MergeTable, write_or_merge
 from strata.operators.warehouse import Warehouse
@@ -94,3 +95,19 @@ def test_rows_that_match_a_part_of_the_key(spark):
     table, df = _table(spark, 100, null_safe=True, bucket_by=["part"])
     wanted = spark.createDataFrame([(None,), (3,), (3,)], "part long")
     assert table.matching(wanted, ["part"]).count() == df.filter("part IS NULL OR part = 3").count()
+
+
+def test_latest_rows_are_chosen_and_written_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(mergetable, "ROWS_PER_BUCKET", 100)
+    wh = Warehouse(spark)
+    table = MergeTable(wh, wh.name("wi", "latest"), ["id", "part"], ["part"], null_safe=True)
+    rows = spark.range(3000).selectExpr("id % 1000 AS id", "CAST(NULL AS string) AS part", "id AS at")
+    table.publish(table.prepare_latest(rows, ["at"]))
+    assert table.read().agg(F.count("*"), F.min("at")).first() == (1000, 2000)
+    assert len(_files(table.read())) > 1, "several tasks share a bucket that holds all rows"
+    late = spark.createDataFrame([(1, None, 5), (2, None, 9000), (2, None, 8000), (-1, "x", None)], "id long, part string, at long")
+    assert table.read(table.prepare_latest(late, ["at"])).filter("id < 3").orderBy("id").collect() == [
+        (-1, "x", None), (0, None, 2000), (1, None, 2001), (2, None, 9000)]
+    assert table.read().count() == 1000 and table.prepare_latest(late.limit(0), ["at"]) == table.version()
+    table.publish(table.prepare_latest(late.filter("at = 5")))
+    assert table.read().filter("id = 1").collect() == [(1, None, 5)], "without an order the new row wins"
