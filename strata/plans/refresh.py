@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ def refresh_layers(wh: Warehouse, zone: RawZone, order_lines: DataFrame | None =
     """
     loader = StagingLoader(wh)
     fact = MergeTable(wh, wh.name("wi", "order_current"), ORDER_GRAIN, S.PAIR, null_safe=True)
-    sums = wh.name("br", "supplier_product_sums")
+    sums = MergeTable(wh, wh.name("br", "supplier_product_sums"), S.PAIR, null_safe=True)
     summary = wh.name("br", "supplier_product_averages")
     lines = zone.order_lines if order_lines is None else order_lines
     staged, mark = loader.stage_new(SOURCE, lines, "loaded_at")
@@ -44,12 +45,13 @@ def refresh_layers(wh: Warehouse, zone: RawZone, order_lines: DataFrame | None =
     if fact.exists():
         report_unshared(wh, fact.name, staged)
     versions = T.parse_order_dates(align_to(order_line_columns(wh.spark), staged))
-    if fact.exists():
-        fact.merge(T.latest_versions(fact.matching(versions, ORDER_GRAIN).unionByName(versions)))
-    else:
-        fact.write(T.latest_versions(versions))
-    changed = S.line_sums(fact.matching(staged, S.PAIR))
-    groups = S.with_group_metrics(write_or_merge(wh, sums, changed, S.PAIR, null_safe=True), T.inventory_latest(zone.inventory),
+    fact.publish(fact.prepare_latest(versions, T.VERSION_ORDER))
+    changed = S.line_sums(fact.matching(staged, S.PAIR)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sums.publish(sums.prepare_latest(changed))
+    finally:
+        changed.unpersist()
+    groups = S.with_group_metrics(sums.read(), T.inventory_latest(zone.inventory),
                                   T.product_latest_by_eol(zone.products), T.supplier_dedup(zone.suppliers))
     write_or_merge(wh, summary, B.pair_averages(groups), S.PAIR, null_safe=True)
     loader.advance(SOURCE, mark)
