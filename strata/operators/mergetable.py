@@ -96,22 +96,19 @@ class MergeTable:
         aligned = align_to(target, source).withColumn(BUCKET, self._bucket(buckets))
         if not source.is_cached:  # else this takes a projection of what is kept already
             aligned.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = None
         try:
             assert_unique_keys(aligned, self.keys, self.null_safe)
-            changed = self._changed(aligned, self._in_buckets(stored, aligned), update_cols).persist(StorageLevel.MEMORY_AND_DISK)
-            rewritten = [r[0] for r in changed.select(BUCKET).distinct().collect()]
+            changed = self._changed(aligned, self._in_buckets(stored, aligned), update_cols)
+            rewritten = [r[0] for r in changed.distinct().collect()]
             if not rewritten:
                 return version
-            old = stored.filter(F.col(BUCKET).isin(rewritten)).drop(BATCH, BUCKET)
-            merged = merge_upsert(old, changed.drop(BUCKET), self.keys, update_cols, self.null_safe, check_unique=False)
+            old, new = (df.filter(F.col(BUCKET).isin(rewritten)).select(*target.columns) for df in (stored, aligned))
+            merged = merge_upsert(old, new, self.keys, update_cols, self.null_safe, check_unique=False)
             kept = [p for p in self._partitions(version) if p[1] not in rewritten]
             return self._commit(target, self._spread(merged.withColumn(BUCKET, self._bucket(buckets))), rewritten, kept, buckets)
         finally:
             if aligned.is_cached:
                 aligned.unpersist()
-            if changed is not None:
-                changed.unpersist()
 
     def prepare_latest(self, source: DataFrame, order: Sequence[str] = ()) -> int:
         """Add rows to a new version that readers don't see yet and keep one row of each key there.
@@ -177,14 +174,18 @@ class MergeTable:
         return stored.filter(F.col(BUCKET).isin([r[0] for r in rows.select(BUCKET).distinct().collect()]))
 
     def _changed(self, source: DataFrame, target: DataFrame, update_cols: Sequence[str] | None) -> DataFrame:
-        """Source rows that the table doesn't hold as they are.  A key that matches nothing always counts."""
-        compared = [c for c in source.columns if c == BUCKET or update_cols is None or c in self.keys or c in update_cols]
-        old = target.select(*(F.col(c).alias(f"_old_{c}") for c in compared))
-        same = F.lit(True)
-        for c in compared:
-            plain = c == BUCKET or (c in self.keys and c not in self.null_safe)
-            same &= (F.col(c) == F.col(f"_old_{c}")) if plain else F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-        return source.join(old, same, "left_anti")
+        """Buckets of source rows that the table doesn't hold as they are.  A key that matches nothing always counts.
+
+        Rows are compared by two hashes of 64 bits, so that their columns needn't be shuffled.
+        """
+        compared = [c for c in source.columns if c != BUCKET and (update_cols is None or c in self.keys or c in update_cols)]
+        values = [v for c in compared for v in (F.col(c), F.col(c).isNull())]  # a hash alone passes over NULL
+        matches = F.lit(True)
+        for k in self.keys:
+            if k not in self.null_safe:
+                matches &= F.col(k).isNotNull()
+        marks = [F.when(matches, F.xxhash64(*values)).alias("_mark"), F.xxhash64(F.lit(1), *reversed(values)).alias("_mark2")]
+        return source.select(BUCKET, *marks).join(target.select(*marks), ["_mark", "_mark2"], "left_anti").select(BUCKET)
 
     @staticmethod
     def _count_buckets(rows: int) -> int:

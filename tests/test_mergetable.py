@@ -111,3 +111,12 @@ def test_latest_rows_are_chosen_and_written_in_one_pass(spark, monkeypatch):
     assert table.read().count() == 1000 and table.prepare_latest(late.limit(0), ["at"]) == table.version()
     table.publish(table.prepare_latest(late.filter("at = 5")))
     assert table.read().filter("id = 1").collect() == [(1, None, 5)], "without an order the new row wins"
+
+
+def test_merges_compare_rows_without_shuffling_their_columns(spark):
+    table, df = _table(spark, 100, null_safe=True)
+    stored = table._stored(1)
+    changes = df.withColumn(mergetable.BUCKET, table._bucket(8)).withColumn("note", F.when(F.col("id") != 8, F.lit("old")))
+    found = table._changed(changes, stored, None)
+    assert found.columns == [mergetable.BUCKET] and found.count() == 1, "a value that became NULL is a change"
+    assert table._changed(changes, stored, []).isEmpty(), "columns that aren't updated don't count"
