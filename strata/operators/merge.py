@@ -58,9 +58,9 @@ def assert_unique_keys(source: DataFrame, keys: Sequence[str],
     for k in keys:
         if k not in safe:  # a NULL part never matches, so it cannot be ambiguous
             rows = rows.filter(F.col(k).isNotNull())
-    dup = rows.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise AmbiguousMergeError(f"merge source holds key {dup[0].asDict()} on more than one row")
+    dup = rows.groupBy(*keys).count().filter(F.col("count") > 1).agg(F.first(F.struct(*keys))).first()[0]
+    if dup is not None:
+        raise AmbiguousMergeError(f"merge source holds key {dup.asDict()} on more than one row")
 
 
 def unshared_columns(target: DataFrame, source: DataFrame) -> dict[str, list[str]]:

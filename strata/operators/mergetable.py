@@ -13,9 +13,9 @@ writer at a time may change a table.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_by_key
 from strata.operators.merge import align_to, assert_unique_keys, conform, merge_upsert, report_unshared
+from strata.operators.placement import BUCKET, TASK, Placement, bucket_of, placed
 
-BUCKET, BATCH, TASK = "strata_bucket", "strata_batch", "strata_task"
+BATCH = "strata_batch"
 ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 8192
 
 
 class MergeTable:
-    """A merge table of a warehouse; ``bucket_by`` are the merge keys that decide a row's bucket (default: all)."""
+    """A merge table of a warehouse; in a new one, the merge keys ``bucket_by`` decide a row's bucket (default: all)."""
 
     def __init__(self, warehouse, name: str, keys: Sequence[str], bucket_by: Sequence[str] | None = None,
                  null_safe: bool | Sequence[str] = False):
@@ -66,38 +67,49 @@ class MergeTable:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} TBLPROPERTIES ('strata.version' = '{version}') "
                            f"AS SELECT {columns} FROM {self.name}__v{version}")
 
-    def write(self, df: DataFrame) -> None:
+    def write(self, df: DataFrame, placement: Placement | None = None) -> None:
         """Make ``df``, which has each key once, the contents of the table."""
-        self.publish(self.prepare_write(df))
+        self.publish(self.prepare_write(df, placement))
 
     def merge(self, source: DataFrame, update_cols: Sequence[str] | None = None) -> None:
         """Update the rows whose keys ``source`` has and insert its others."""
         self.publish(self.prepare_merge(source, update_cols))
 
-    def prepare_write(self, df: DataFrame) -> int:
-        """Write ``df`` as a new version that readers don't see yet."""
+    def placement(self, rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Placement:
+        """Tasks for ``rows`` that suit this table: what they hold in the end is written without another shuffle.
+
+        A bucket has several tasks if it has twice the usual rows.
+        """
+        version = self.version()
+        buckets = self._buckets(version) if version else self._count_buckets(rows.count(), rows_per_bucket)
+        sizes = dict(map(tuple, rows.groupBy(self._bucket(buckets)).count().collect()))
+        return Placement(self.bucket_by, self.keys, sizes, buckets, 2 * rows_per_bucket)
+
+    def prepare_write(self, df: DataFrame, placement: Placement | None = None) -> int:
+        """Write ``df`` as a new version that readers don't see yet; ``placement`` is what dealt its rows."""
         cached = df.is_cached
         df.persist(StorageLevel.MEMORY_AND_DISK)  # for the key check, the count and the write
         try:
-            assert_unique_keys(df, self.keys, self.null_safe)
-            buckets = self._count_buckets(df.count())
-            rows = df.withColumn(BUCKET, self._bucket(buckets))
-            return self._commit(df, self._spread(rows), [r[0] for r in rows.select(BUCKET).distinct().collect()], [], buckets)
+            assert_unique_keys(df, placed(df) + self.keys, placed(df) + self.null_safe)
+            buckets = placement.buckets if placement else self._count_buckets(df.count())
+            rows = df.drop(TASK).withColumn(BUCKET, self._bucket(buckets))
+            found = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+            return self._commit(df.drop(TASK), rows if placement else self._spread(rows), found, [], buckets)
         finally:
             if not cached:
                 df.unpersist()
 
     def prepare_merge(self, source: DataFrame, update_cols: Sequence[str] | None = None) -> int:
         """Merge into a new version that readers don't see yet; the present one if nothing changes."""
-        report_unshared(self.wh, self.name, source)
+        report_unshared(self.wh, self.name, source.drop(TASK))
         version = self.version()
         stored, buckets = self._stored(version), self._buckets(version)
         target = stored.drop(BATCH, BUCKET)
-        aligned = align_to(target, source).withColumn(BUCKET, self._bucket(buckets))
+        aligned = align_to(target.withColumns({c: F.lit(0) for c in placed(source)}), source).withColumn(BUCKET, self._bucket(buckets))
         if not source.is_cached:  # else this takes a projection of what is kept already
             aligned.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            assert_unique_keys(aligned, self.keys, self.null_safe)
+            assert_unique_keys(aligned, placed(source) + self.keys, placed(source) + self.null_safe)
             changed = self._changed(aligned, self._in_buckets(stored, aligned), update_cols)
             rewritten = [r[0] for r in changed.distinct().collect()]
             if not rewritten:
@@ -133,7 +145,7 @@ class MergeTable:
             rows = old.unionByName(rows)
             for bucket, n in old.groupBy(BUCKET).count().collect():
                 sizes[bucket] += n
-        rows = self._arranged(rows.drop(added) if order else rows, sizes)
+        rows = Placement(self.bucket_by, self.keys, sizes, buckets, ROWS_PER_BUCKET).deal(rows.drop(added) if order else rows)
         by = list(order) or [added]
         latest = latest_by_key(rows, [BUCKET, TASK, *self.keys], [F.col(c).desc_nulls_last() for c in by], by)
         kept = [p for p in self._partitions(version) if p[1] not in touched] if version else []
@@ -176,42 +188,47 @@ class MergeTable:
     def _changed(self, source: DataFrame, target: DataFrame, update_cols: Sequence[str] | None) -> DataFrame:
         """Buckets of source rows that the table doesn't hold as they are.  A key that matches nothing always counts.
 
-        Rows are compared by two hashes of 64 bits, so that their columns needn't be shuffled.
+        Rows are compared by two hashes of 64 bits, so that their columns needn't be shuffled.  Buckets whose sums of
+        hashes are equal hold the same rows, and aren't looked at any closer.
         """
-        compared = [c for c in source.columns if c != BUCKET and (update_cols is None or c in self.keys or c in update_cols)]
+        compared = [c for c in source.columns if c not in (BUCKET, TASK) and (update_cols is None or c in self.keys or c in update_cols)]
         values = [v for c in compared for v in (F.col(c), F.col(c).isNull())]  # a hash alone passes over NULL
         matches = F.lit(True)
         for k in self.keys:
             if k not in self.null_safe:
                 matches &= F.col(k).isNotNull()
         marks = [F.when(matches, F.xxhash64(*values)).alias("_mark"), F.xxhash64(F.lit(1), *reversed(values)).alias("_mark2")]
-        return source.select(BUCKET, *marks).join(target.select(*marks), ["_mark", "_mark2"], "left_anti").select(BUCKET)
+        source, target = source.select(BUCKET, *marks), target.select(BUCKET, *marks)
+        sums = [F.count("_mark"), F.count(F.lit(1)), *(F.sum(F.col(m).cast("decimal(20,0)")) for m in ("_mark", "_mark2"))]
+        stored = {r[0]: r[1:] for r in target.groupBy(BUCKET).agg(*sums).collect()}
+        other = [r[0] for r in source.groupBy(BUCKET).agg(*sums).collect() if r[1] < r[2] or r[1:] != stored.get(r[0])]
+        source, target = (df.filter(F.col(BUCKET).isin(other)) for df in (source, target))
+        return source.join(target.drop(BUCKET), ["_mark", "_mark2"], "left_anti").select(BUCKET)
 
     @staticmethod
-    def _count_buckets(rows: int) -> int:
-        return min(max(rows // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+    def _count_buckets(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+        return min(max(rows // rows_per_bucket, MIN_BUCKETS), MAX_BUCKETS)
 
     @staticmethod
     def _spread(rows: DataFrame) -> DataFrame:
         """Rows for a write in which several tasks share an uneven bucket and small ones have one."""
         return rows.hint("rebalance", F.col(BUCKET))
 
-    def _arranged(self, rows: DataFrame, sizes: dict[int, int]) -> DataFrame:
-        """Rows with each key in one task and each task's rows in one bucket; large buckets have several tasks."""
-        shares = [-(-sizes.get(b, 1) // ROWS_PER_BUCKET) for b in range(max(sizes, default=0) + 1)]
-        first = list(accumulate(shares, initial=0))
-        number = F.col(BUCKET) + 1
-        task = F.element_at(F.lit(first), number) + F.pmod(F.hash(*self.keys), F.element_at(F.lit(shares), number))
-        return rows.withColumn(TASK, task.cast("int")).repartitionById(first[-1], TASK)
-
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)).cast("int")
+        return bucket_of(self.bucket_by, buckets)
 
     def _stored(self, version: int) -> DataFrame:
         return self.spark.table(f"{self.name}__v{version}")
 
     def _buckets(self, version: int) -> int:
-        return int(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}__v{version} ('strata.buckets')").first().value)
+        """The number of a version's buckets; from now on, its own columns decide a row's bucket."""
+        found = dict(map(tuple, self.spark.sql(f"SHOW TBLPROPERTIES {self.name}__v{version}").collect()))
+        buckets = int(found["strata.buckets"])
+        if "strata.bucket_by" in found:
+            self.bucket_by = json.loads(found["strata.bucket_by"])
+        elif not self._stored(version).filter(F.col(BUCKET) != self._bucket(buckets)).isEmpty():  # an older table, which doesn't say
+            self.bucket_by = self.keys
+        return buckets
 
     def _partitions(self, version: int) -> list[tuple[str, int]]:
         """Batch and number of each bucket of a version."""
@@ -228,7 +245,8 @@ class MergeTable:
         version = max(self.versions(), default=0) + 1
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema)
         self.spark.sql(f"CREATE TABLE {self.name}__v{version} ({columns}, {BATCH} string, {BUCKET} int) USING parquet "
-                       f"PARTITIONED BY ({BATCH}, {BUCKET}) LOCATION '{self.folder}' TBLPROPERTIES ('strata.buckets' = '{buckets}')")
+                       f"PARTITIONED BY ({BATCH}, {BUCKET}) LOCATION '{self.folder}' "
+                       f"TBLPROPERTIES ('strata.buckets' = '{buckets}', 'strata.bucket_by' = '{json.dumps(self.bucket_by)}')")
         if parts:
             self.spark.sql(f"ALTER TABLE {self.name}__v{version} ADD " + " ".join(f"PARTITION ({BATCH}='{a}', {BUCKET}={b})" for a, b in parts))
         return version
@@ -236,21 +254,23 @@ class MergeTable:
 
 def write_or_merge(warehouse, table: str, df: DataFrame, keys: Sequence[str], update_cols: Sequence[str] | None = None,
                    null_safe: bool | Sequence[str] = False, types: dict[str, str] | None = None, create: bool = True,
-                   bucket_by: Sequence[str] | None = None) -> DataFrame:
+                   bucket_by: Sequence[str] | None = None, placement: Placement | None = None) -> DataFrame:
     """Create the merge table ``table`` from ``df`` when absent, else merge ``df`` into it.
 
     Running it twice with the same input leaves the table unchanged.  A plain table made elsewhere
     is rewritten whole.  ``create=False`` is the existing-target mode: the table must exist.
+    ``placement`` is what dealt the rows of ``df``, if anything did.
     """
     merged = MergeTable(warehouse, table, keys, bucket_by, null_safe)
     source = conform(df, types) if types else df
     if merged.versions():
         merged.merge(source, update_cols)
     elif merged.exists():
+        source = source.drop(TASK)
         report_unshared(warehouse, table, source)
         warehouse.replace(table, merge_upsert(warehouse.read(table), source, keys, update_cols, null_safe))
     elif not create:
         raise ValueError(f"target table {table} does not exist")
     else:
-        merged.write(source)
+        merged.write(source, placement)
     return merged.read()

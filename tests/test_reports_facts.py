@@ -1,10 +1,13 @@
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.placement import Placement, bucket_of
+from strata.operators.warehouse import Warehouse
 from strata.plans import facts, reports, transform
-from strata.sources.tables import ORDER_GRAIN
+from strata.sources.tables import ORDER_GRAIN, RawZone
 
 
 def test_distinct_customers_estimate_is_within_bounds(spark, sf001):
@@ -75,3 +78,30 @@ def test_order_facts_have_one_row_per_grain_and_rerun_unchanged(spark, sf0001):
     out = facts.fact_merge_rerun(spark, sf0001)
     assert out.count() == out.select(*ORDER_GRAIN).distinct().count()
     assert out.count() == transform.order_latest_version(spark, sf0001).count()
+
+
+FRAMES = {"trf_order_inventory_fact": facts.order_inventory_fact_frame}
+
+
+@pytest.mark.parametrize("table", FRAMES)
+def test_fact_moves_its_order_lines_once(spark, sf0001, table):
+    zone, frame = RawZone(spark, sf0001), FRAMES[table]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large masters
+    try:
+        placement = facts.fact_placement(Warehouse(spark), table, zone)
+        plan = frame(zone, placement)._jdf.queryExecution().executedPlan().toString().splitlines()
+        after = [next(x for x in plan[i + 1:] if "Project" in x or "Sort" in x or "Window" in x or "Join" in x or "Scan" in x)
+                 for i, line in enumerate(plan) if " Exchange " in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64m")
+    assert sum("selling_price" in x for x in after) == 1
+
+
+@pytest.mark.parametrize("table", FRAMES)
+def test_fact_is_the_same_with_several_tasks_for_a_bucket(spark, sf0001, table):
+    zone, frame = RawZone(spark, sf0001), FRAMES[table]
+    sizes = dict(map(tuple, zone.order_lines.groupBy(bucket_of(["productid"], 3)).count().collect()))
+    dealt = frame(zone, Placement(["productid"], ORDER_GRAIN, sizes, 3, 300)).drop("strata_task")
+    plain = frame(zone)
+    assert dealt.columns == plain.columns and dealt.count() == plain.count() > 0
+    assert dealt.exceptAll(plain).isEmpty()
