@@ -18,6 +18,7 @@ from strata.functions import metrics as M
 from strata.functions.dates import ntz_literal, parse_date
 from strata.operators.merge import merge_upsert
 from strata.operators.mergetable import write_or_merge
+from strata.operators.placement import placed
 from strata.operators.warehouse import Warehouse
 from strata.plans import ordersums as S
 from strata.plans import transform as T
@@ -34,7 +35,7 @@ MODE_SUMMARY_TYPES = {
 
 def mode_summary(kpis: DataFrame) -> DataFrame:
     """Per supplier, product and shipping mode as stored (NULL and each spelling a group)."""
-    return kpis.groupBy("supplierid", "supplier_name", "productid", "product_name", "mode_of_shipping").agg(
+    return kpis.groupBy(*placed(kpis), "supplierid", "supplier_name", "productid", "product_name", "mode_of_shipping").agg(
         F.sum(F.coalesce("sales_quantity", F.lit(0))).cast("bigint").alias("total_sales_quantity"),
         F.avg("landed_cost_per_unit").alias("avg_landed_cost_per_unit"),
         F.avg("last_mile_efficiency").alias("avg_last_mile_efficiency"),

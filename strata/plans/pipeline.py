@@ -14,7 +14,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.mergetable import write_or_merge
+from strata.operators.mergetable import MergeTable, write_or_merge
 from strata.operators.staging import StagingLoader
 from strata.operators.warehouse import Warehouse
 from strata.plans import business as B
@@ -70,13 +70,13 @@ def run_layers(spark: SparkSession, base: str, wh: Warehouse | None = None,
         return sum(wh.read(loader.staging_name(s)).count() for s in raw_sources(zone))
 
     def transform() -> int:
-        return FX.write_fact(wh, "trf_order_inventory_fact",
-                             FX.order_inventory_fact_frame(StagedZone(loader))).count()
+        return FX.build_fact(wh, "trf_order_inventory_fact", StagedZone(loader), FX.order_inventory_fact_frame).count()
 
     def business() -> int:
-        summary = B.mode_summary(wh.read(fact_table))
-        return write_or_merge(wh, summary_table, summary, B.MODE_SUMMARY_KEYS,
-                              null_safe=True, types=B.MODE_SUMMARY_TYPES).count()
+        fact = wh.read(fact_table)
+        placement = MergeTable(wh, summary_table, B.MODE_SUMMARY_KEYS, null_safe=True).placement(fact)
+        return write_or_merge(wh, summary_table, B.mode_summary(placement.deal(fact)), B.MODE_SUMMARY_KEYS,
+                              null_safe=True, types=B.MODE_SUMMARY_TYPES, placement=placement).count()
 
     report, failed = [], False
     for step, (name, fn) in enumerate([("staging", staging), ("transform", transform),
