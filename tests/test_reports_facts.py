@@ -80,7 +80,8 @@ def test_order_facts_have_one_row_per_grain_and_rerun_unchanged(spark, sf0001):
     assert out.count() == transform.order_latest_version(spark, sf0001).count()
 
 
-FRAMES = {"trf_order_inventory_fact": facts.order_inventory_fact_frame}
+FRAMES = {"trf_order_inventory_fact": facts.order_inventory_fact_frame,
+          "trf_order_supply_metrics": facts.supply_metrics_fallback_frame}
 
 
 @pytest.mark.parametrize("table", FRAMES)
