@@ -81,7 +81,8 @@ def test_order_facts_have_one_row_per_grain_and_rerun_unchanged(spark, sf0001):
 
 
 FRAMES = {"trf_order_inventory_fact": facts.order_inventory_fact_frame,
-          "trf_order_supply_metrics": facts.supply_metrics_fallback_frame}
+          "trf_order_supply_metrics": facts.supply_metrics_fallback_frame,
+          "trf_order_supply_metrics_const": facts.supply_metrics_constant_frame}
 
 
 @pytest.mark.parametrize("table", FRAMES)
